@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.berthings import current_berthings, parse_berthings
+from quayside.operators.cargo import current_cargo, with_tons
 from quayside.sources.tables import read_table
 
 
@@ -12,6 +13,15 @@ def raw_berthings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "berthings")
 
 
+def raw_cargo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "cargo")
+
+
 def parsed_current_berthings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current berthings (one per port call) with parsed timestamps and duration seconds."""
     return parse_berthings(current_berthings(raw_berthings(spark, tables_dir)))
+
+
+def current_cargo_tons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current cargo (one row per ``IDCarga``) with parsed ``tons``."""
+    return with_tons(current_cargo(raw_cargo(spark, tables_dir)))
