@@ -98,3 +98,16 @@ dated_cargo AS (
     b.IDAtracacao IS NOT NULL AS has_current_berthing
   FROM cargo_tons c LEFT JOIN current_parsed b ON c.IDAtracacao = b.IDAtracacao
 )"""
+
+# Every berthings export row (repeats included) with parsed timestamps and source_year.
+PARSED_ROWS_SQL = f"""
+parsed_rows AS (
+  SELECT * REPLACE (
+    {_PARSED_TIMESTAMPS}),
+    {FILE_YEAR_SQL.format(c='source_file')} AS source_year
+  FROM berthings
+)"""
+
+# The vessel number when valid: seven digits after trimming, not all zeros.
+VESSEL_SQL = ("CASE WHEN regexp_full_match(trim(No_do_IMO), '[0-9]{7}') "
+              "AND trim(No_do_IMO) <> '0000000' THEN trim(No_do_IMO) END")
