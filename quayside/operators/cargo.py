@@ -77,13 +77,17 @@ def sum_of(name: str, default_zero: bool = True) -> Column:
     return (F.coalesce(total, F.lit(0)) if default_zero else total).alias(name)
 
 
-def enrich_cargo(cargo: DataFrame, berthings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def enrich_cargo(cargo: DataFrame, berthings: DataFrame,
+                 berthing_years: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Tag cargo with the year and month its berthing's operation began, same file year only.
 
-    Returns ``(enriched, dropped)``. Cargo of a file year that has no berthing rows at all is
-    dropped and counted in ``dropped`` (``source_year``, ``n_rows``). Every other line is
-    matched to all berthing rows of the same ``IDAtracacao`` and file year, so a repeated
-    berthing row multiplies its cargo; unmatched lines and NULL ids stay once with NULLs.
+    Returns ``(enriched, dropped)``. Cargo of a file year without berthings is dropped and
+    counted in ``dropped`` (``source_year``, ``n_rows``). The berthing years are those of
+    ``berthing_years`` (one ``source_year`` column, e.g. from the list of delivered files, so
+    a header-only file still counts) or, when not given, those of the berthing rows. Every
+    other line is matched to all berthing rows of the same ``IDAtracacao`` and file year, so a
+    repeated berthing row multiplies its cargo; unmatched lines and NULL ids stay once with
+    NULLs.
     """
     cargo = with_source_year(cargo)
     parents = (with_source_year(berthings)
@@ -93,7 +97,8 @@ def enrich_cargo(cargo: DataFrame, berthings: DataFrame) -> tuple[DataFrame, Dat
                        F.month(parse_export_timestamp("Data_Inicio_Operacao")).cast("int")
                        .alias("Mes_Inicio_Operacao")))
     # File years are four-digit values, so this list is bounded and safe to broadcast.
-    berthing_years = F.broadcast(parents.select("source_year").distinct())
+    years = parents if berthing_years is None else berthing_years
+    berthing_years = F.broadcast(years.select("source_year").distinct())
     kept = cargo.join(berthing_years, "source_year", "left_semi")
     dropped = (cargo.join(berthing_years, "source_year", "left_anti")
                .groupBy("source_year").agg(F.count(F.lit(1)).alias("n_rows")))

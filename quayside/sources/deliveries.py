@@ -64,7 +64,7 @@ def discover_files(file_lines: DataFrame) -> DataFrame:
                          dataset.alias("dataset"), "received_at", "n_lines")
     return (found.where(F.col("dataset").isNotNull())
             .select("path", "batch", "delivery", "file_name", "dataset",
-                    F.substring("file_name", 1, 4).cast("int").alias("source_year"),
+                    F.substring("file_name", 1, 4).try_cast("int").alias("source_year"),
                     F.col("received_at").cast("timestamp_ntz"), "n_lines"))
 
 
