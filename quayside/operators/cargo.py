@@ -77,6 +77,18 @@ def sum_of(name: str, default_zero: bool = True) -> Column:
     return (F.coalesce(total, F.lit(0)) if default_zero else total).alias(name)
 
 
+def operation_starts(berthings: DataFrame) -> DataFrame:
+    """Per berthing row: id, file year and the year and month its operation began."""
+    parsed = "Data_Inicio_Operacao" in dict(berthings.dtypes) and \
+        dict(berthings.dtypes)["Data_Inicio_Operacao"] != "string"
+    start = F.col("Data_Inicio_Operacao") if parsed else parse_export_timestamp(
+        "Data_Inicio_Operacao")
+    return (with_source_year(berthings)
+            .select("IDAtracacao", "source_year",
+                    F.year(start).cast("int").alias("Ano_Inicio_Operacao"),
+                    F.month(start).cast("int").alias("Mes_Inicio_Operacao")))
+
+
 def enrich_cargo(cargo: DataFrame, berthings: DataFrame,
                  berthing_years: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Tag cargo with the year and month its berthing's operation began, same file year only.

@@ -64,27 +64,25 @@ def monthly_report(current: DataFrame, localities: Sequence[str] = REPORT_LOCALI
     return _finish(_same_month_baseline(_grouped(rows, F.col("Localidade")), base_year, years))
 
 
-def literal_baseline_count(current: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
-    """One-row count of base-year berthings with any non-null ``Localidade``."""
-    return (current.where(F.col("Localidade").isNotNull()
-                          & in_calendar_years("Data_Atracacao", [base_year]))
-            .agg(F.count("IDAtracacao").alias("baseline")))
-
-
 def monthly_report_literal(current: DataFrame, localities: Sequence[str] = REPORT_LOCALITIES,
                            years: Sequence[int] = REPORT_YEARS,
                            base_year: int = BASE_YEAR) -> DataFrame:
     """The report with one base-year total subtracted from every row.
 
     The total counts every base-year berthing with a non-null locality, whatever the
-    locality. It is a scalar subquery, evaluated once and not joined.
+    locality. One grouping by (locality, year, month) over all localities feeds both the
+    report rows and the total, so current berthings are derived once; the total is a scalar
+    subquery over that small grouped result.
     """
-    rows = current.where(F.col("Localidade").isin(list(localities))
-                         & in_calendar_years("Data_Atracacao", years))
-    baseline = literal_baseline_count(current, base_year).scalar()
-    grouped = _grouped(rows, F.col("Localidade")).withColumn(
-        "Variacao_Numero_Atracacao", F.col("Numero_Atracoes") - baseline)
-    return _finish(grouped)
+    scan_years = sorted(set(years) | {base_year})
+    grouped = _grouped(current.where(in_calendar_years("Data_Atracacao", scan_years)),
+                       F.col("Localidade"))
+    baseline = (grouped.where((F.col("Ano") == base_year) & F.col("Localidade").isNotNull())
+                .agg(F.coalesce(F.sum("Numero_Atracoes"), F.lit(0))).scalar())
+    rows = grouped.where(F.col("Localidade").isin(list(localities))
+                         & F.col("Ano").isin(list(years)))
+    return _finish(rows.withColumn("Variacao_Numero_Atracacao",
+                                   F.col("Numero_Atracoes") - baseline))
 
 
 # The nested reading of the report's localities: (column to test, label). A NULL column means

@@ -15,13 +15,14 @@ joined by path.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import (BERTHING_FILE_PATTERN, CARGO_FILE_PATTERN,
-                                     header_to_column)
+                                     header_to_column, header_to_column_py)
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -103,8 +104,16 @@ def _max_fields(lines: DataFrame, sep: str) -> int:
     return int(widest or 1)
 
 
+def parse_header(line: str, sep: str = ";") -> list[str]:
+    """Mapped column names of one header line (byte-order mark dropped, quotes respected)."""
+    fields = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)], delimiter=sep,
+                             quotechar='"', doublequote=True), [])
+    return [header_to_column_py(f) for f in fields]
+
+
 def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict[str, str],
-                      required: Sequence[str], sep: str = ";") -> tuple[DataFrame, DataFrame]:
+                      required: Sequence[str], sep: str = ";",
+                      files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows of the latest delivery of each export file of ``dataset``, aligned by header name.
 
     Returns ``(rows, rejected)``. ``rows`` has ``path``, ``line_no``, ``source_file``,
@@ -113,24 +122,32 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
     untrimmed, except ``integer_columns``. ``rejected`` lists files whose header cannot be
     matched by name (a ``required`` column missing or a name repeated), with the reason;
     their lines are not read.
+
+    One small job fetches the header line of each chosen file (one short line per file);
+    the mapped names then travel back to the executors as a per-file table joined by path.
+    ``files`` may pass the already discovered file table (one row per delivered file).
     """
-    files = latest_deliveries(discover_files(file_lines).where(F.col("dataset") == dataset))
-    chosen = files.select("path", F.col("file_name").alias("source_file"), "source_year")
-    lines = file_lines.join(chosen, "path", "inner")
-    n_fields = _max_fields(lines, sep)
-    headers = header_names(lines, n_fields, sep)
-    problems = F.array(
-        *[F.when(~F.array_contains("names", c), F.lit(f"missing {c}")) for c in required],
-        F.when(F.size(F.array_distinct("names")) < F.size("names"), F.lit("repeated name")))
-    checked = headers.withColumn("reasons", F.filter(problems, lambda x: x.isNotNull()))
-    good = checked.where(F.size("reasons") == 0).select("path", "names")
-    rejected = checked.where(F.size("reasons") > 0).select("path", "reasons")
-
-    # The union of column names over the chosen files' headers: a short list.
-    names = sorted(r["n"] for r in
-                   good.select(F.explode("names").alias("n")).distinct().collect())
+    spark = file_lines.sparkSession
+    discovered = discover_files(file_lines) if files is None else files
+    latest = latest_deliveries(discovered.where(F.col("dataset") == dataset))
+    chosen = latest.select("path", F.col("file_name").alias("source_file"), "source_year")
+    # one row per delivered file: small, broadcast to the line scan
+    lines = file_lines.join(F.broadcast(chosen), "path", "inner")
+    headers = {r["path"]: parse_header(r["line"], sep)
+               for r in lines.where(F.col("line_no") == 1).select("path", "line").collect()}
+    good, rejected = [], []
+    for path, names in sorted(headers.items()):
+        reasons = [f"missing {c}" for c in required if c not in names]
+        if len(set(names)) < len(names):
+            reasons.append("repeated name")
+        (rejected if reasons else good).append((path, reasons if reasons else names))
+    n_fields = max([len(names) for _, names in good] or [1])
+    columns = sorted({n for _, names in good for n in names})
+    good_df = spark.createDataFrame(good, "path string, names array<string>")
+    rejected_df = spark.createDataFrame(rejected, "path string, reasons array<string>")
     data = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-            .join(good, "path")
+            # one row per delivered file, built from a list held by the driver: bounded
+            .join(F.broadcast(good_df), "path")
             .select("path", "line_no", "source_file", "source_year", "names",
                     split_fields("line", n_fields, sep).alias("_fields")))
 
@@ -141,19 +158,22 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
         return (value.try_cast(kind) if kind else value).alias(name)
 
     rows = data.select("path", "line_no", "source_file",
-                       F.col("source_year").cast("int"), *[field(n) for n in names])
-    return rows, rejected
+                       F.col("source_year").cast("int"), *[field(n) for n in columns])
+    return rows, rejected_df
 
 
-def read_berthing_files(file_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_berthing_files(file_lines: DataFrame,
+                        files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Berthing export files (``202?Atracacao.txt``), latest delivery per batch and name."""
     return read_export_files(file_lines, "Atracacao", BERTHING_INTEGER_COLUMNS,
-                             ["IDAtracacao"])
+                             ["IDAtracacao"], files=files)
 
 
-def read_cargo_files(file_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_cargo_files(file_lines: DataFrame,
+                     files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Cargo export files (``202?Carga.txt``), latest delivery per batch and name."""
-    return read_export_files(file_lines, "Carga", CARGO_INTEGER_COLUMNS, ["IDCarga"])
+    return read_export_files(file_lines, "Carga", CARGO_INTEGER_COLUMNS, ["IDCarga"],
+                             files=files)
 
 
 def with_columns(rows: DataFrame, columns: Sequence[str], types: dict[str, str]) -> DataFrame:
