@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.berthings import current_berthings, parse_berthings
+from quayside.operators.berthings import (ANALYSIS_COLUMNS, current_berthings_projected,
+                                          parse_berthings)
 from quayside.operators.cargo import current_cargo, with_tons
 from quayside.sources.tables import read_table
 
@@ -17,9 +18,12 @@ def raw_cargo(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cargo")
 
 
-def parsed_current_berthings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current berthings (one per port call) with parsed timestamps and duration seconds."""
-    return parse_berthings(current_berthings(raw_berthings(spark, tables_dir)))
+def parsed_current_berthings(spark: SparkSession, tables_dir: str,
+                             columns: list[str] = ANALYSIS_COLUMNS) -> DataFrame:
+    """Current berthings (one per port call) with parsed timestamps and duration seconds,
+    restricted to ``columns`` (the analysis columns by default)."""
+    return parse_berthings(current_berthings_projected(raw_berthings(spark, tables_dir),
+                                                       list(columns)))
 
 
 def current_cargo_tons(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import file_year
@@ -40,6 +40,42 @@ def with_source_year(df: DataFrame) -> DataFrame:
     return df.withColumn("source_year", file_year("source_file"))
 
 
+# Columns the analytics read from current berthings. Choosing versions on these alone keeps
+# the long descriptive texts out of the scan and the shuffles.
+ANALYSIS_COLUMNS = ["IDAtracacao", "source_file", "CDTUP", "IDBerco", "Localidade", "UF",
+                    "Regiao_Geografica", "Tipo_de_Navegacao_da_Atracacao", "No_do_IMO",
+                    *TIMESTAMP_COLUMNS]
+
+
+def _version_key() -> Column:
+    return F.struct(file_year("source_file").alias("k_year"),
+                    parse_export_timestamp("Data_Desatracacao").alias("k_unberthed"),
+                    F.col("Data_Desatracacao").alias("k_unberthed_text"))
+
+
+def current_berthings_projected(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Current berthings restricted to ``columns``, reading only those columns where possible.
+
+    Versions are ranked by file year, parsed unberthing time and unberthing text. When the
+    distinct projections of an id that share its best rank agree, the winner's projected
+    values are known without looking at other columns. Only ids whose best-ranked versions
+    differ in the projected columns are resolved with the whole-row rule of
+    :func:`current_berthings`; when there are none, adaptive execution skips that wide scan.
+    The result equals ``current_berthings(raw).select(columns)``.
+    """
+    needed = list(dict.fromkeys(["IDAtracacao", "source_file", "Data_Desatracacao", *columns]))
+    projections = raw.select(*needed).distinct()
+    by_rank = (projections.groupBy("IDAtracacao", _version_key().alias("k"))
+               .agg(F.count(F.lit(1)).alias("n_proj"), F.max(F.struct(*needed)).alias("row")))
+    top = by_rank.groupBy("IDAtracacao").agg(
+        F.max(F.struct("k", "n_proj", "row")).alias("top"))
+    settled = top.where(F.col("top.n_proj") == 1).select(
+        *[F.col("top.row")[c].alias(c) for c in needed])
+    unsettled = top.where(F.col("top.n_proj") > 1).select("IDAtracacao")
+    resolved = current_berthings(raw.join(unsettled, "IDAtracacao", "left_semi"))
+    return settled.unionByName(resolved.select(*needed)).select(*columns)
+
+
 def current_berthings(raw: DataFrame) -> DataFrame:
     """One current row per port call from export rows with repeats, late rows and revisions.
 

@@ -55,3 +55,25 @@ def test_rollup_localities_levels(spark):
     assert rows[("region", "Nordeste", 2023, 3)] == 2
     assert rows[("state", "Ceará", 2023, 3)] == 2
     assert ("state", None, 2021, 6) not in rows
+
+
+def test_projected_current_berthings_equal_whole_rows(spark, data_root):
+    from quayside.operators.berthings import ANALYSIS_COLUMNS, current_berthings_projected
+    from quayside.sources.tables import read_table
+    for folder in ("odd", "sf0.01"):
+        raw = read_table(spark, f"{data_root}/{folder}", "berthings")
+        narrow = current_berthings_projected(raw, ANALYSIS_COLUMNS)
+        whole = current_berthings(raw).select(*ANALYSIS_COLUMNS)
+        assert narrow.exceptAll(whole).count() == 0 and whole.exceptAll(narrow).count() == 0
+
+
+def test_projected_current_berthings_resolve_ties_by_whole_row(spark):
+    # Made-up versions of one call: same year and unberthing, different berth and remark.
+    rows = [(1, "B1", "z", "01/01/2021 00:00:00", "2021Atracacao.txt"),
+            (1, "B2", "a", "01/01/2021 00:00:00", "2021Atracacao.txt")]
+    raw = spark.createDataFrame(rows, "IDAtracacao bigint, IDBerco string, Remark string, "
+                                      "Data_Desatracacao string, source_file string")
+    from quayside.operators.berthings import current_berthings_projected
+    got = current_berthings_projected(raw, ["IDAtracacao", "IDBerco"]).collect()
+    want = current_berthings(raw).select("IDAtracacao", "IDBerco").collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want] == [(1, "B2")]
