@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import file_year
 from quayside.functions.timestamps import (elapsed_seconds, format_duration,
                                            parse_duration, parse_export_timestamp)
+from quayside.session import checkpoint_root
 
 # The five export timestamps of a port call, in the order the events happen.
 TIMESTAMP_COLUMNS = ["Data_Chegada", "Data_Atracacao", "Data_Inicio_Operacao",
@@ -53,26 +54,40 @@ def _version_key() -> Column:
                     F.col("Data_Desatracacao").alias("k_unberthed_text"))
 
 
+# Largest number of tied port calls whose whole rows are fetched through a broadcast join.
+TIE_BROADCAST_LIMIT = 100_000
+
+
 def current_berthings_projected(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Current berthings restricted to ``columns``, reading only those columns where possible.
 
     Versions are ranked by file year, parsed unberthing time and unberthing text. When the
     distinct projections of an id that share its best rank agree, the winner's projected
-    values are known without looking at other columns. Only ids whose best-ranked versions
-    differ in the projected columns are resolved with the whole-row rule of
-    :func:`current_berthings`; when there are none, adaptive execution skips that wide scan.
-    The result equals ``current_berthings(raw).select(columns)``.
+    values are known without looking at other columns. The per-id winners are checkpointed
+    to the shared checkpoint folder, and the ids whose best-ranked versions differ in the
+    projected columns are counted there. Only when such ids exist is the whole table read
+    again, for those ids alone, to apply the whole-row rule of :func:`current_berthings`
+    (through a broadcast join when the measured number of ids is small). The result equals
+    ``current_berthings(raw).select(columns)``.
     """
+    checkpoint_root(raw.sparkSession)
     needed = list(dict.fromkeys(["IDAtracacao", "source_file", "Data_Desatracacao", *columns]))
     projections = raw.select(*needed).distinct()
     by_rank = (projections.groupBy("IDAtracacao", _version_key().alias("k"))
                .agg(F.count(F.lit(1)).alias("n_proj"), F.max(F.struct(*needed)).alias("row")))
-    top = by_rank.groupBy("IDAtracacao").agg(
-        F.max(F.struct("k", "n_proj", "row")).alias("top"))
-    settled = top.where(F.col("top.n_proj") == 1).select(
-        *[F.col("top.row")[c].alias(c) for c in needed])
-    unsettled = top.where(F.col("top.n_proj") > 1).select("IDAtracacao")
-    resolved = current_berthings(raw.join(unsettled, "IDAtracacao", "left_semi"))
+    top = (by_rank.groupBy("IDAtracacao")
+           .agg(F.max(F.struct("k", "n_proj", "row")).alias("top"))
+           .select("IDAtracacao", F.col("top.n_proj").alias("n_proj"),
+                   F.col("top.row").alias("row"))
+           .checkpoint())
+    settled = top.where(F.col("n_proj") == 1).select(
+        *[F.col("row")[c].alias(c) for c in needed])
+    unsettled = top.where(F.col("n_proj") > 1).select("IDAtracacao")
+    n_unsettled = unsettled.count()
+    if n_unsettled == 0:
+        return settled.select(*columns)
+    ids = F.broadcast(unsettled) if n_unsettled <= TIE_BROADCAST_LIMIT else unsettled
+    resolved = current_berthings(raw.join(ids, "IDAtracacao", "left_semi"))
     return settled.unionByName(resolved.select(*needed)).select(*columns)
 
 
