@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.jobs.common import (current_cargo_tons, parsed_current_berthings, raw_berthings,
                                   raw_cargo)
 from quayside.operators import cargo_reports as ops
-from quayside.operators.cargo import current_cargo
+from quayside.operators.cargo import current_cargo, enrich_cargo
 from quayside.sources.tables import read_table
 
 
@@ -100,3 +101,15 @@ def cargo_direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tonnage_quantiles_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of line tons per commodity."""
     return ops.tonnage_quantiles_by_commodity(current_cargo_tons(spark, tables_dir))
+
+
+def terminal_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, waits, time at berth, tons and TEU per terminal and berthing month."""
+    return ops.terminal_monthly_summary(current_cargo_tons(spark, tables_dir),
+                                        parsed_current_berthings(spark, tables_dir))
+
+
+def dropped_cargo_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cargo file years left out of enrichment because no berthing row has that file year."""
+    _, dropped = enrich_cargo(raw_cargo(spark, tables_dir), raw_berthings(spark, tables_dir))
+    return dropped.select(F.col("source_year").cast("int"), F.col("n_rows").cast("bigint"))

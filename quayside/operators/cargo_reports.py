@@ -406,3 +406,48 @@ t AS (
   FROM dated_cargo WHERE Ano IS NOT NULL GROUP BY ALL
 )
 SELECT CDTUP, Ano, tons_loaded, tons_unloaded, tons_loaded - tons_unloaded AS balance FROM t"""
+
+
+def terminal_monthly_summary(cargo_tons: DataFrame, current: DataFrame) -> DataFrame:
+    """Per terminal and month of berthing: calls, mean wait, mean time at berth, and the
+    tons and TEU of their cargo lines.
+
+    Cargo is combined per port call first and joined to the calls, so a call with many lines
+    reaches the join as one row.
+    """
+    per_call = (cargo_tons.where(F.col("IDAtracacao").isNotNull())
+                .groupBy("IDAtracacao")
+                .agg(F.sum("tons").alias("tons"), F.sum("TEU").alias("teu")))
+    calls = current.where(F.col("Data_Atracacao").isNotNull()).select(
+        "IDAtracacao", "CDTUP", F.trunc(F.to_date("Data_Atracacao"), "month").alias("month_start"),
+        "TEsperaAtracacao_s", "TAtracado_s")
+    return (calls.join(per_call, "IDAtracacao", "left")
+            .groupBy("CDTUP", "month_start")
+            .agg(F.count(F.lit(1)).alias("n_calls"),
+                 F.avg("TEsperaAtracacao_s").alias("mean_wait"),
+                 F.avg("TAtracado_s").alias("mean_at_berth"),
+                 sum_of("tons"), F.coalesce(F.sum("teu"), F.lit(0)).cast("bigint").alias("teu"))
+            .select("CDTUP", "month_start", F.col("n_calls").cast("bigint"), "mean_wait",
+                    "mean_at_berth", F.col("tons").cast("double"), "teu"))
+
+
+# Per terminal and berthing month: calls, waits, time at berth, cargo tons and TEU.
+TERMINAL_MONTHLY_SUMMARY_SQL = _DATED + """,
+per_call AS (
+  SELECT IDAtracacao, sum(tons) AS tons, sum(TEU) AS teu FROM cargo_tons
+  WHERE IDAtracacao IS NOT NULL GROUP BY IDAtracacao
+)
+SELECT b.CDTUP, CAST(date_trunc('month', b.Data_Atracacao) AS DATE) AS month_start,
+  count(*) AS n_calls, avg(b.TEsperaAtracacao_s) AS mean_wait, avg(b.TAtracado_s) AS mean_at_berth,
+  coalesce(sum(p.tons), 0) AS tons, CAST(coalesce(sum(p.teu), 0) AS BIGINT) AS teu
+FROM current_parsed b LEFT JOIN per_call p USING (IDAtracacao)
+WHERE b.Data_Atracacao IS NOT NULL GROUP BY ALL"""
+
+# Cargo file years with no berthing rows of the same file year, and their cargo rows.
+DROPPED_CARGO_YEARS_SQL = f"""
+SELECT {FILE_YEAR_SQL.format(c='source_file')} AS source_year, count(*) AS n_rows FROM cargo
+WHERE {FILE_YEAR_SQL.format(c='source_file')} NOT IN
+  (SELECT {FILE_YEAR_SQL.format(c='source_file')} FROM berthings
+   WHERE {FILE_YEAR_SQL.format(c='source_file')} IS NOT NULL)
+  OR {FILE_YEAR_SQL.format(c='source_file')} IS NULL
+GROUP BY ALL"""

@@ -24,6 +24,8 @@ ORACLES = [
     (jobs.monthly_cargo_report, ops.MONTHLY_CARGO_REPORT_SQL),
     (jobs.ytd_tonnage, ops.YTD_TONNAGE_SQL),
     (jobs.cargo_direction_balance, ops.CARGO_DIRECTION_BALANCE_SQL),
+    (jobs.terminal_monthly_summary, ops.TERMINAL_MONTHLY_SUMMARY_SQL),
+    (jobs.dropped_cargo_years, ops.DROPPED_CARGO_YEARS_SQL),
 ]
 
 
