@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.jobs.common import raw_berthings, raw_cargo
 from quayside.operators.berthings import process_berthings
 from quayside.operators.cargo import enrich_cargo
+from quayside.operators.sql_views import ENRICHED_CARGO_SQL
 from quayside.plans import refresh, sinks
 from quayside.session import run_location
 from quayside.sources.tables import read_table
@@ -47,3 +48,30 @@ def refresh_changed_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_changed_years(spark, read_table(spark, tables_dir, "file_lines"),
                                          f"{out}/processed", f"{out}/manifest",
                                          lake=f"{out}/lake")
+
+
+_PROCESSED_COUNTS_SQL = "WITH " + ENRICHED_CARGO_SQL.lstrip() + """,
+counts AS (
+  SELECT 'Atracacao' AS dataset,
+    CAST(regexp_extract(source_file, '([0-9]{4})', 1) AS INTEGER) AS source_year,
+    count(*) AS n_rows
+  FROM berthings GROUP BY ALL
+  UNION ALL
+  SELECT 'Carga', source_year, count(*) FROM enriched_cargo GROUP BY ALL
+)"""
+
+# One file per dataset and file year, with its rows.
+EXPORT_NAMED_FILES_SQL = _PROCESSED_COUNTS_SQL + """
+SELECT dataset, source_year,
+  CAST(source_year AS VARCHAR) || dataset || '/' || CAST(source_year AS VARCHAR) || dataset
+    || '_data.parquet' AS relative_path, n_rows
+FROM counts WHERE source_year IS NOT NULL"""
+
+# Rows copied to the lake per dataset and listed year, missing years reported.
+PUBLISH_TO_LAKE_SQL = _PROCESSED_COUNTS_SQL + """
+SELECT d.dataset, y.source_year,
+  CASE WHEN c.n_rows IS NULL THEN 'missing' ELSE 'ok' END AS status,
+  coalesce(c.n_rows, 0) AS n_rows
+FROM (VALUES ('Atracacao'), ('Carga')) d(dataset)
+CROSS JOIN (VALUES (2021), (2022), (2023)) y(source_year)
+LEFT JOIN counts c ON c.dataset = d.dataset AND c.source_year = y.source_year"""

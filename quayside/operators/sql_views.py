@@ -111,3 +111,25 @@ parsed_rows AS (
 # The vessel number when valid: seven digits after trimming, not all zeros.
 VESSEL_SQL = ("CASE WHEN regexp_full_match(trim(No_do_IMO), '[0-9]{7}') "
               "AND trim(No_do_IMO) <> '0000000' THEN trim(No_do_IMO) END")
+
+# Duration text HH:MM:SS of a seconds value {s} (NULL stays NULL).
+DURATION_TEXT_SQL = ("CASE WHEN {s} IS NOT NULL THEN printf('%02d:%02d:%02d', {s} // 3600, "
+                     "({s} % 3600) // 60, {s} % 60) END")
+
+# Enriched cargo: every cargo row of a file year that has berthing rows, matched to the
+# berthing rows of the same id and file year.
+ENRICHED_CARGO_SQL = f"""
+enrich_parents AS (
+  SELECT IDAtracacao, {FILE_YEAR_SQL.format(c='source_file')} AS source_year,
+    CAST(year({TIMESTAMP_PARSE_SQL.format(c='Data_Inicio_Operacao')}) AS INTEGER)
+      AS Ano_Inicio_Operacao,
+    CAST(month({TIMESTAMP_PARSE_SQL.format(c='Data_Inicio_Operacao')}) AS INTEGER)
+      AS Mes_Inicio_Operacao
+  FROM berthings
+),
+enriched_cargo AS (
+  SELECT c.*, p.Ano_Inicio_Operacao, p.Mes_Inicio_Operacao FROM (
+    SELECT *, {FILE_YEAR_SQL.format(c='source_file')} AS source_year FROM cargo) c
+  LEFT JOIN enrich_parents p ON p.IDAtracacao = c.IDAtracacao AND p.source_year = c.source_year
+  WHERE c.source_year IN (SELECT source_year FROM enrich_parents)
+)"""
