@@ -244,3 +244,34 @@ def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str) -
     else:
         spark.catalog.createTable(table, path=location, source="parquet")
     return location
+
+
+# --- fact table declarations ---------------------------------------------------------------
+
+# The warehouse fact tables and their declared columns.
+FACT_TABLE_COLUMNS = {
+    "atracacao_fato": (
+        "IDAtracacao INT NOT NULL, Tipo_Navegacao VARCHAR(100), CDTUP VARCHAR(100), "
+        "IDBerco VARCHAR(100), Berco VARCHAR(100), Porto VARCHAR(100), Apelido VARCHAR(100), "
+        "Complexo_Portuario VARCHAR(100), Tipo_Autoridade_Portuaria VARCHAR(100), "
+        "Data_Atracacao DATE, Data_Chegada DATE, Data_Desatracacao DATE, Ano INT, Mes INT"),
+    "carga_fato": (
+        "IDCarga INT NOT NULL, IDAtracacao INT, Origem VARCHAR(100), Destino VARCHAR(100), "
+        "Tipo_Operacao VARCHAR(100), Peso_Liquido DOUBLE, Ano INT, Mes INT"),
+}
+
+
+def create_fact_tables(spark: SparkSession, location: str, prefix: str = "") -> list[str]:
+    """Declare the two typed fact tables as Parquet catalog tables under ``location``.
+
+    Spark enforces the ``VARCHAR(100)`` lengths when rows are inserted; keys are checked
+    before loading by ``check_primary_key``. Existing tables are left as they are. Returns
+    the table names.
+    """
+    names = []
+    for table, columns in FACT_TABLE_COLUMNS.items():
+        name = f"{prefix}{table}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                  f"LOCATION '{location.rstrip('/')}/{table}'")
+        names.append(name)
+    return names

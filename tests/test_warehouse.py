@@ -88,3 +88,18 @@ def test_missing_loader_file_is_a_failed_download(spark, scratch):
     rows = {r.target: (r.stage, r.status, r.n_rows, r.error_kind) for r in audit.collect()}
     assert rows["atracacao_fato"] == ("download", "failed", 0, "missing_file")
     assert rows["carga_fato"] == ("insert", "succeeded", 1, None)
+
+
+def test_fact_tables_are_declared_with_their_types(spark, scratch):
+    names = plan.create_fact_tables(spark, f"{scratch}/facts-declared", prefix="probe_")
+    assert names == ["probe_atracacao_fato", "probe_carga_fato"]
+    fields = {f.name: f.dataType.simpleString() for f in spark.table(names[1]).schema.fields}
+    assert fields["Peso_Liquido"] == "double" and fields["IDCarga"] == "int"
+    spark.sql("INSERT INTO probe_carga_fato VALUES (1, 2, 'T1', 'X0001', 'Cabotagem', 1.5, 2021, 1)")
+    try:
+        spark.sql(f"INSERT INTO probe_carga_fato VALUES (2, 2, '{'x' * 101}', 'X0001', "
+                  "'Cabotagem', 1.5, 2021, 1)")
+        raise AssertionError("a 101-character text was accepted")
+    except Exception as error:
+        assert "101" in str(error) or "length" in str(error).lower()
+    assert spark.table(names[1]).count() == 1
