@@ -19,9 +19,6 @@ from quayside.operators.warehouse import FACT_BERTHING_SCHEMA, INT32_MAX, INT32_
 from quayside.sources.loader_csv import (CARGO_LOADER_COLUMNS, DECIMAL_POINT_PATTERN,
                                          NULL_TOKENS, convert, loader_fields)
 
-JDBC_ENVIRONMENT = ("WAREHOUSE_JDBC_URL", "WAREHOUSE_JDBC_USER", "WAREHOUSE_JDBC_PASSWORD",
-                    "WAREHOUSE_JDBC_DRIVER")
-
 # Fact table names and the loader file each is loaded from.
 FACT_TARGETS = {"atracacao_fato": "2021Atracacao.csv", "carga_fato": "2021Carga.csv"}
 

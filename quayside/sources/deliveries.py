@@ -85,14 +85,15 @@ def split_fields(line: str | Column, n_fields: int, sep: str) -> Column:
     return F.array(*[parsed[f"f{i}"] for i in range(n_fields)])
 
 
-def _strip_bom(line: Column) -> Column:
+def strip_bom(line: Column) -> Column:
+    """The line without a leading byte-order mark."""
     return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
 
 
 def header_names(lines: DataFrame, n_fields: int, sep: str = ";") -> DataFrame:
     """Per path, the header's mapped column names in file order (``names`` array)."""
     header = lines.where(F.col("line_no") == 1).select(
-        "path", split_fields(_strip_bom(F.col("line")), n_fields, sep).alias("_raw"))
+        "path", split_fields(strip_bom(F.col("line")), n_fields, sep).alias("_raw"))
     return header.select("path", F.filter(F.transform("_raw", header_to_column),
                                           lambda x: x.isNotNull()).alias("names"))
 

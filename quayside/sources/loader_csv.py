@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import last_segment
-from quayside.sources.deliveries import _strip_bom, split_fields
+from quayside.sources.deliveries import strip_bom, split_fields
 
 # Field values read as NULL (exact, case-sensitive).
 NULL_TOKENS = ["", "NA", "null", "NaN"]
@@ -55,7 +55,7 @@ def loader_fields(file_lines: DataFrame, file_name: str) -> tuple[DataFrame, int
               .agg(F.max(F.size(F.split("line", ","))).alias("n")).collect()[0]["n"])
     n_fields = int(widest or 1)
     header = lines.where(F.col("line_no") == 1).select(
-        "path", split_fields(_strip_bom(F.col("line")), n_fields, ",").alias("names"))
+        "path", split_fields(strip_bom(F.col("line")), n_fields, ",").alias("names"))
     data = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .join(header, "path")
             .select("path", "line_no", "names",
