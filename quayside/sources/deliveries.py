@@ -26,6 +26,9 @@ from quayside.functions.text import (BERTHING_FILE_PATTERN, CARGO_FILE_PATTERN,
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Largest number of files whose header table is broadcast to the line scan.
+HEADER_BROADCAST_LIMIT = 100_000
+
 # Dataset names and the file-name patterns that select their export files.
 DATASET_PATTERNS = {"Atracacao": BERTHING_FILE_PATTERN, "Carga": CARGO_FILE_PATTERN}
 
@@ -132,8 +135,8 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
     discovered = discover_files(file_lines) if files is None else files
     latest = latest_deliveries(discovered.where(F.col("dataset") == dataset))
     chosen = latest.select("path", F.col("file_name").alias("source_file"), "source_year")
-    # one row per delivered file: small, broadcast to the line scan
-    lines = file_lines.join(F.broadcast(chosen), "path", "inner")
+    # one row per delivered file; adaptive execution broadcasts it when it measures small
+    lines = file_lines.join(chosen, "path", "inner")
     headers = {r["path"]: parse_header(r["line"], sep)
                for r in lines.where(F.col("line_no") == 1).select("path", "line").collect()}
     good, rejected = [], []
@@ -146,9 +149,10 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
     columns = sorted({n for _, names in good for n in names})
     good_df = spark.createDataFrame(good, "path string, names array<string>")
     rejected_df = spark.createDataFrame(rejected, "path string, reasons array<string>")
+    # the header table has one row per file and its size is known here
+    headers_side = F.broadcast(good_df) if len(good) <= HEADER_BROADCAST_LIMIT else good_df
     data = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-            # one row per delivered file, built from a list held by the driver: bounded
-            .join(F.broadcast(good_df), "path")
+            .join(headers_side, "path")
             .select("path", "line_no", "source_file", "source_year", "names",
                     split_fields("line", n_fields, sep).alias("_fields")))
 
