@@ -26,3 +26,8 @@ def max_concurrent_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def waiting_queue_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessels already waiting at the terminal when each vessel arrives."""
     return ops.waiting_queue_at_arrival(parsed_current_berthings(spark, tables_dir))
+
+
+def berth_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Idle periods of six hours or more between calls at each berth."""
+    return ops.berth_idle_gaps(parsed_current_berthings(spark, tables_dir))

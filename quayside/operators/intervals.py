@@ -217,3 +217,48 @@ SELECT a.IDAtracacao, a.CDTUP, a.Data_Chegada,
    WHERE o.CDTUP = a.CDTUP AND o.IDAtracacao <> a.IDAtracacao
      AND o.Data_Chegada <= a.Data_Chegada AND o.Data_Atracacao > a.Data_Chegada) AS queue_length
 FROM current_parsed a WHERE a.Data_Chegada IS NOT NULL"""
+
+
+# Idle periods shorter than this (six hours) are not reported.
+MIN_IDLE_SECONDS = 6 * 3600
+
+
+def berth_idle_gaps(current: DataFrame, min_seconds: int = MIN_IDLE_SECONDS) -> DataFrame:
+    """Idle periods of each berth between consecutive occupied periods, at least
+    ``min_seconds`` long.
+
+    Calls are swept per (berth, day) as in :func:`berth_occupancy`. Gaps inside a day are the
+    zero-depth stretches between two busy ones. A gap that crosses midnight (possibly several
+    empty days) runs from the end of the last busy stretch of one day with calls to the first
+    busy instant of the next such day, found with a per-berth window over day summaries, a
+    table bounded by the calendar.
+    """
+    clipped = clip_to_buckets(berth_intervals(current), "day")
+    swept = _sweep(clipped, ["IDBerco"])
+    inside = (swept.where((F.col("depth") == 0) & F.col("next_ts").isNotNull())
+              .select("IDBerco", F.col("ts").alias("gap_start"),
+                      F.col("next_ts").alias("gap_end")))
+    busy = swept.where(F.col("depth") > 0)
+    days = busy.groupBy("IDBerco", "bucket").agg(F.min("ts").alias("first_busy"),
+                                                 F.max("next_ts").alias("last_free"))
+    by_day = Window.partitionBy("IDBerco").orderBy("bucket")
+    across = (days.select("IDBerco", "first_busy",
+                          F.lag("last_free").over(by_day).alias("gap_start"))
+              .where(F.col("gap_start") < F.col("first_busy"))
+              .select("IDBerco", "gap_start", F.col("first_busy").alias("gap_end")))
+    gaps = inside.unionByName(across).withColumn(
+        "gap_seconds", _seconds(F.col("gap_start"), F.col("gap_end")))
+    return gaps.where(F.col("gap_seconds") >= min_seconds)
+
+
+# Idle periods of at least six hours between the merged occupied periods of each berth.
+BERTH_IDLE_GAPS_SQL = _INTERVALS + """,
+ordered AS (
+  SELECT IDBerco, s, e,
+    max(e) OVER (PARTITION BY IDBerco ORDER BY s, e
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+  FROM iv
+)
+SELECT IDBerco, busy_until AS gap_start, s AS gap_end,
+  date_diff('second', busy_until, s) AS gap_seconds
+FROM ordered WHERE busy_until < s AND date_diff('second', busy_until, s) >= 21600"""

@@ -11,6 +11,7 @@ ORACLES = [
     (jobs.berth_occupancy, ops.BERTH_OCCUPANCY_SQL),
     (jobs.max_concurrent_vessels, ops.MAX_CONCURRENT_VESSELS_SQL),
     (jobs.waiting_queue_at_arrival, ops.WAITING_QUEUE_AT_ARRIVAL_SQL),
+    (jobs.berth_idle_gaps, ops.BERTH_IDLE_GAPS_SQL),
 ]
 
 

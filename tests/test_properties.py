@@ -102,3 +102,21 @@ def test_duration_text_round_trip(spark, seconds):
     df = spark.createDataFrame([(s,) for s in seconds], "s bigint")
     out = df.select("s", parse_duration(format_duration("s")).alias("back")).collect()
     assert all(r.s == r.back for r in out)
+
+
+@SETTINGS
+@given(st.lists(call, min_size=1, max_size=25), st.integers(0, 12 * 3600))
+def test_idle_gaps_match_merged_calls(spark, calls, min_gap):
+    df = _frame(spark, calls)
+    spans = sorted((r.IDBerco, r.Data_Atracacao, r.Data_Desatracacao) for r in df.collect()
+                   if r.Data_Desatracacao > r.Data_Atracacao)
+    want = set()
+    busy_until = {}
+    for berth, s, e in spans:
+        if berth in busy_until and busy_until[berth] < s:
+            gap = int((s - busy_until[berth]).total_seconds())
+            if gap >= min_gap:
+                want.add((berth, busy_until[berth], s, gap))
+        busy_until[berth] = max(busy_until.get(berth, e), e)
+    got = {tuple(r) for r in intervals.berth_idle_gaps(df, min_gap).collect()}
+    assert got == want
