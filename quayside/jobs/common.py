@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators.berthings import (ANALYSIS_COLUMNS, current_berthings_projected,
                                           parse_berthings)
 from quayside.operators.cargo import current_cargo, with_tons
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, table_path
 
 
 def raw_berthings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,12 +18,45 @@ def raw_cargo(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cargo")
 
 
+# Current berthings already derived in this application, keyed by the table's files.
+_CURRENT: dict[tuple, DataFrame] = {}
+
+
+def forget_current_berthings() -> None:
+    """Drop the reused current berthings, so the next report derives them again."""
+    _CURRENT.clear()
+
+
+def table_snapshot(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path`` (a change in the
+    table gives a different snapshot)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(jpath, True)
+    entries = []
+    while files.hasNext():
+        status = files.next()
+        entries.append((status.getPath().toString(), status.getLen(),
+                        status.getModificationTime()))
+    return tuple(sorted(entries))
+
+
 def parsed_current_berthings(spark: SparkSession, tables_dir: str,
                              columns: list[str] = ANALYSIS_COLUMNS) -> DataFrame:
     """Current berthings (one per port call) with parsed timestamps and duration seconds,
-    restricted to ``columns`` (the analysis columns by default)."""
-    return parse_berthings(current_berthings_projected(raw_berthings(spark, tables_dir),
-                                                       list(columns)))
+    restricted to ``columns`` (the analysis columns by default).
+
+    The selection of current versions is the expensive shared step of most reports; its
+    checkpointed result is reused by later reports of the same application as long as the
+    berthings table's files are unchanged.
+    """
+    path = table_path(tables_dir, "berthings")
+    key = (spark.sparkContext.applicationId, path, tuple(columns), table_snapshot(spark, path))
+    if key not in _CURRENT:
+        _CURRENT[key] = parse_berthings(current_berthings_projected(
+            raw_berthings(spark, tables_dir), list(columns)))
+    return _CURRENT[key]
 
 
 def current_cargo_tons(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,32 +127,38 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
     matched by name (a ``required`` column missing or a name repeated), with the reason;
     their lines are not read.
 
-    One small job fetches the header line of each chosen file (one short line per file);
-    the mapped names then travel back to the executors as a per-file table joined by path.
+    One small job fetches the chosen files with their header lines (one short row per
+    file); the mapped names then travel back to the executors as a per-file table,
+    broadcast to the scan of the lines when its known size allows.
     ``files`` may pass the already discovered file table (one row per delivered file).
     """
     spark = file_lines.sparkSession
     discovered = discover_files(file_lines) if files is None else files
     latest = latest_deliveries(discovered.where(F.col("dataset") == dataset))
-    chosen = latest.select("path", F.col("file_name").alias("source_file"), "source_year")
-    # one row per delivered file; adaptive execution broadcasts it when it measures small
-    lines = file_lines.join(chosen, "path", "inner")
-    headers = {r["path"]: parse_header(r["line"], sep)
-               for r in lines.where(F.col("line_no") == 1).select("path", "line").collect()}
+    # One small job: the chosen files with their header lines (one row per file).
+    chosen = (latest.select("path", F.col("file_name").alias("source_file"), "source_year")
+              .join(file_lines.where(F.col("line_no") == 1).select("path", "line"), "path",
+                    "left")
+              .collect())
     good, rejected = [], []
-    for path, names in sorted(headers.items()):
+    for r in sorted(chosen, key=lambda r: r["path"]):
+        names = parse_header(r["line"] or "", sep)
         reasons = [f"missing {c}" for c in required if c not in names]
         if len(set(names)) < len(names):
             reasons.append("repeated name")
-        (rejected if reasons else good).append((path, reasons if reasons else names))
-    n_fields = max([len(names) for _, names in good] or [1])
-    columns = sorted({n for _, names in good for n in names})
-    good_df = spark.createDataFrame(good, "path string, names array<string>")
+        if reasons:
+            rejected.append((r["path"], reasons))
+        else:
+            good.append((r["path"], r["source_file"], r["source_year"], names))
+    n_fields = max([len(g[3]) for g in good] or [1])
+    columns = sorted({n for g in good for n in g[3]})
+    per_file = spark.createDataFrame(
+        good, "path string, source_file string, source_year int, names array<string>")
     rejected_df = spark.createDataFrame(rejected, "path string, reasons array<string>")
-    # the header table has one row per file and its size is known here
-    headers_side = F.broadcast(good_df) if len(good) <= HEADER_BROADCAST_LIMIT else good_df
-    data = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-            .join(headers_side, "path")
+    # The per-file table has one row per chosen file and its size is known here.
+    files_side = F.broadcast(per_file) if len(good) <= HEADER_BROADCAST_LIMIT else per_file
+    data = (file_lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+            .join(files_side, "path")
             .select("path", "line_no", "source_file", "source_year", "names",
                     split_fields("line", n_fields, sep).alias("_fields")))
 

@@ -77,3 +77,20 @@ def test_projected_current_berthings_resolve_ties_by_whole_row(spark):
     got = current_berthings_projected(raw, ["IDAtracacao", "IDBerco"]).collect()
     want = current_berthings(raw).select("IDAtracacao", "IDBerco").collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want] == [(1, "B2")]
+
+
+def test_current_berthings_are_reused_only_for_unchanged_tables(spark, sf001, scratch):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from quayside.jobs.common import parsed_current_berthings
+    folder = f"{scratch}/reuse"
+    shutil.copytree(sf001, folder)
+    first = parsed_current_berthings(spark, folder)
+    assert parsed_current_berthings(spark, folder) is first
+    table = pq.read_table(f"{folder}/berthings.parquet")
+    pq.write_table(table.slice(0, 50), f"{folder}/berthings.parquet")
+    changed = parsed_current_berthings(spark, folder)
+    assert changed is not first
+    assert changed.count() < first.count()
