@@ -106,8 +106,8 @@ def damped_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    dangling_mass = scores.where("dangling").agg(F.sum("score")).collect()[0][0] or 0.0
     for round_no in range(1, max_rounds + 1):
-        dangling_mass = scores.where("dangling").agg(F.sum("score")).collect()[0][0] or 0.0
         flow = (shares.join(scores.select(F.col("node").alias("src"), "score"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("score") * F.col("share")).alias("_in")))
@@ -116,11 +116,15 @@ def damped_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
                                + damping * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / n))
                    .select("node", "dangling", "score"))
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
-        change = (updated.alias("n").join(scores.alias("o"), "node")
-                  .agg(F.sum(F.abs(F.col("n.score") - F.col("o.score")))).collect()[0][0])
+        # One pass gives both the change and the next round's mass on dangling nodes.
+        stats = (updated.alias("n").join(scores.alias("o"), "node")
+                 .agg(F.sum(F.abs(F.col("n.score") - F.col("o.score"))).alias("change"),
+                      F.sum(F.when(F.col("n.dangling"), F.col("n.score"))).alias("mass"))
+                 .collect()[0])
         scores.unpersist()
         scores = updated
-        if change is not None and change < tolerance:
+        dangling_mass = stats["mass"] or 0.0
+        if stats["change"] is not None and stats["change"] < tolerance:
             break
     return scores.select("node", "score")
 
