@@ -1,22 +1,25 @@
 """Continuous ingest of delivered berthing files.
 
 Delivered lines (``path``, ``line_no``, ``line``, ``received_at``) arrive as Parquet files in a
-landing folder, whole deliveries at a time. Each micro-batch is parsed by header name into a
-delivery log keyed by the micro-batch id, so a replayed batch after a restart overwrites its
-own entry instead of adding rows twice. The processed output then rebuilds only the file years
-the batch touched, from the latest delivery of every (batch folder, file name) in the log, so
-rows of superseded deliveries disappear.
+landing folder, whole deliveries at a time. Processed rows are stored partitioned by
+``source_year`` and, below it, by delivered file (``file_key``: batch folder and file name),
+so a micro-batch rewrites only the partitions of the files it delivers and its work is
+proportional to the batch, not to the history. A small manifest records, per file, the
+delivery time last stored; a delivery older than the stored one is ignored, a newer one
+replaces the file's partition (cleared when the new delivery has no rows). Manifest entries
+are written per micro-batch id and partitions are overwritten, so a batch replayed after a
+restart leaves the same state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from quayside.operators.berthings import process_berthings
-from quayside.plans.sinks import write_year_partitions
-from quayside.sources.deliveries import path_parts, read_berthing_files
+from quayside.sources.deliveries import discover_files, read_berthing_files
 
 FILE_LINES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -24,24 +27,61 @@ FILE_LINES_SCHEMA = T.StructType([
 ])
 
 
-def _log_batch(spark: SparkSession, lines: DataFrame, epoch: int, log: str) -> list[int]:
-    rows, _ = read_berthing_files(lines)
-    received = (lines.groupBy("path").agg(F.max("received_at").alias("received_at")))
-    parts = path_parts()
-    tagged = (rows.join(received, "path")
-              .withColumn("batch", parts["batch"]).withColumn("file_name", parts["file_name"])
-              .withColumn("epoch", F.lit(epoch)))
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_year", "epoch").parquet(log))
-    return [r[0] for r in tagged.select("source_year").distinct().collect()]
-
-
-def current_deliveries(log_rows: DataFrame) -> DataFrame:
-    """Rows of the latest delivery of each (batch folder, file name) in the log."""
-    latest = log_rows.groupBy("batch", "file_name").agg(
-        F.max(F.struct("received_at", "path")).alias("_latest"))
-    chosen = latest.select("batch", "file_name", F.col("_latest.path").alias("path"))
-    return log_rows.join(chosen, ["batch", "file_name", "path"], "left_semi")
+def _file_key(batch: str, file_name: str) -> str:
+    return f"{batch}/{file_name}"
+
+
+def _stored_deliveries(spark: SparkSession, manifest: str, before: int) -> dict[str, object]:
+    try:
+        entries = spark.read.parquet(manifest).where(F.col("epoch") < before)
+    except AnalysisException:
+        return {}
+    return {r["file_key"]: r["received_at"] for r in
+            entries.groupBy("file_key").agg(F.max("received_at").alias("received_at"))
+            .collect()}
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, processed: str,
+                 manifest: str) -> None:
+    """Store one micro-batch of delivered lines (see the module description)."""
+    files = discover_files(batch).where(F.col("dataset") == "Atracacao").collect()
+    stored = _stored_deliveries(spark, manifest, epoch)
+    latest: dict[str, tuple] = {}
+    for f in files:
+        key = _file_key(f["batch"], f["file_name"])
+        if key not in latest or (f["received_at"], f["path"]) > latest[key][:2]:
+            latest[key] = (f["received_at"], f["path"], f["source_year"])
+    winners = {k: v for k, v in latest.items() if k not in stored or v[0] >= stored[k]}
+    if not winners:
+        return
+    paths = [v[1] for v in winners.values()]
+    rows, _ = read_berthing_files(batch.where(F.col("path").isin(paths)))
+    keys = F.concat_ws("/", F.regexp_extract("path", r"^(.*)/[^/]+/[^/]+$", 1), "source_file")
+    rows = process_berthings(rows).withColumn("file_key", keys)
+    observation = Observation()
+    (rows.observe(observation, F.collect_set("file_key").alias("keys"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_year", "file_key").parquet(processed))
+    written = set(observation.get.get("keys") or [])
+    empty = rows.limit(0).drop("source_year", "file_key")
+    for key, (_, _, year) in winners.items():
+        if key not in written:
+            empty.write.mode("overwrite").parquet(_partition(processed, year, key))
+    entries = spark.createDataFrame(
+        [(k, v[0], epoch) for k, v in winners.items()],
+        "file_key string, received_at timestamp_ntz, epoch long")
+    (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch").parquet(manifest))
+
+
+# Characters the partitioned writer escapes in partition values (as %XX, upper-case hex).
+_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def _partition(root: str, year: int, key: str) -> str:
+    """The folder the partitioned writer uses for (``year``, ``key``)."""
+    value = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in key)
+    return f"{root.rstrip('/')}/source_year={year}/file_key={value}"
 
 
 def ingest_berthing_files(spark: SparkSession, landing: str, output: str,
@@ -49,23 +89,15 @@ def ingest_berthing_files(spark: SparkSession, landing: str, output: str,
     """Process every file waiting in ``landing`` and stop (an available-now trigger).
 
     Run it on a schedule or in a loop; progress lives in ``checkpoint``, so a restart
-    neither loses nor repeats rows. Processed rows are stored under ``output/processed``,
-    partitioned by ``source_year``.
+    neither loses nor repeats rows. Processed rows are stored under ``output/processed``.
     """
-    log = f"{output.rstrip('/')}/_log"
     processed = f"{output.rstrip('/')}/processed"
+    manifest = f"{output.rstrip('/')}/_deliveries"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch.persist()
-        years = _log_batch(spark, batch, epoch, log)
+        ingest_batch(spark, batch, epoch, processed, manifest)
         batch.unpersist()
-        if not years:
-            return
-        log_rows = (spark.read.option("mergeSchema", "true").parquet(log)
-                    .where(F.col("source_year").isin(years)))
-        current = current_deliveries(log_rows).drop("epoch", "received_at", "batch",
-                                                    "file_name")
-        write_year_partitions(process_berthings(current), processed, years)
 
     reader = spark.readStream.schema(FILE_LINES_SCHEMA)
     if max_files_per_trigger:
@@ -77,4 +109,5 @@ def ingest_berthing_files(spark: SparkSession, landing: str, output: str,
 
 def ingested_berthings(spark: SparkSession, output: str) -> DataFrame:
     """The processed rows kept by :func:`ingest_berthing_files`."""
-    return spark.read.option("mergeSchema", "true").parquet(f"{output.rstrip('/')}/processed")
+    return (spark.read.option("mergeSchema", "true")
+            .parquet(f"{output.rstrip('/')}/processed").drop("file_key"))
