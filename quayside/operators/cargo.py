@@ -78,11 +78,15 @@ def sum_of(name: str, default_zero: bool = True) -> Column:
 
 
 def operation_starts(berthings: DataFrame) -> DataFrame:
-    """Per berthing row: id, file year and the year and month its operation began."""
-    parsed = "Data_Inicio_Operacao" in dict(berthings.dtypes) and \
-        dict(berthings.dtypes)["Data_Inicio_Operacao"] != "string"
-    start = F.col("Data_Inicio_Operacao") if parsed else parse_export_timestamp(
-        "Data_Inicio_Operacao")
+    """Per berthing row: id, file year and the year and month its operation began (NULL when
+    the rows have no operation-start column at all)."""
+    kind = dict(berthings.dtypes).get("Data_Inicio_Operacao")
+    if kind is None:
+        start = F.lit(None).cast("timestamp_ntz")
+    elif kind == "string":
+        start = parse_export_timestamp("Data_Inicio_Operacao")
+    else:
+        start = F.col("Data_Inicio_Operacao")
     return (with_source_year(berthings)
             .select("IDAtracacao", "source_year",
                     F.year(start).cast("int").alias("Ano_Inicio_Operacao"),
@@ -102,12 +106,7 @@ def enrich_cargo(cargo: DataFrame, berthings: DataFrame,
     NULLs.
     """
     cargo = with_source_year(cargo)
-    parents = (with_source_year(berthings)
-               .select("IDAtracacao", "source_year",
-                       F.year(parse_export_timestamp("Data_Inicio_Operacao")).cast("int")
-                       .alias("Ano_Inicio_Operacao"),
-                       F.month(parse_export_timestamp("Data_Inicio_Operacao")).cast("int")
-                       .alias("Mes_Inicio_Operacao")))
+    parents = operation_starts(berthings)
     # File years are four-digit values, so this list is bounded and safe to broadcast.
     years = parents if berthing_years is None else berthing_years
     berthing_years = F.broadcast(years.select("source_year").distinct())

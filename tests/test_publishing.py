@@ -68,3 +68,18 @@ def test_full_refresh_is_idempotent_and_matches_changed_years(spark, sf01, scrat
         full = spark.read.parquet(f"{out}/{dataset}")
         inc = spark.read.parquet(f"{incremental}/{dataset}").select(*full.columns)
         assert full.exceptAll(inc).count() == 0 and inc.exceptAll(full).count() == 0
+
+
+def test_refresh_stores_cargo_enriched_from_raw_rows(spark, sf01, scratch):
+    from quayside.operators.cargo import enrich_cargo
+    from quayside.plans.refresh import delivered_rows
+    lines = read_table(spark, sf01, "file_lines")
+    out = os.path.join(scratch, "refresh-enrichment")
+    refresh.full_refresh(spark, lines, out)
+    berthing_rows, cargo_rows, years = delivered_rows(lines)
+    expected, _ = enrich_cargo(cargo_rows, berthing_rows, years)
+    cols = ["IDCarga", "IDAtracacao", "source_year", "Ano_Inicio_Operacao", "Mes_Inicio_Operacao"]
+    stored = spark.read.parquet(f"{out}/Carga").select(*cols)
+    expected = expected.select(*cols)
+    assert stored.where("Ano_Inicio_Operacao IS NOT NULL").count() > 0
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
