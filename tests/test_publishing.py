@@ -83,3 +83,21 @@ def test_refresh_stores_cargo_enriched_from_raw_rows(spark, sf01, scratch):
     expected = expected.select(*cols)
     assert stored.where("Ano_Inicio_Operacao IS NOT NULL").count() > 0
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_changed_years_leave_unchanged_years_untouched(spark, sf01, scratch):
+    lines = read_table(spark, sf01, "file_lines")
+    out, manifest = os.path.join(scratch, "cy-out"), os.path.join(scratch, "cy-manifest")
+    status = {(r.file_name, r.status, r.rebuild)
+              for r in refresh.refresh_changed_years(spark, lines, out, manifest).collect()}
+    unchanged = sorted(int(name[:4]) for name, st, rebuild in status
+                       if name.endswith("Atracacao.txt") and not rebuild)
+    assert unchanged, status
+    folder = os.path.join(out, "Atracacao", f"source_year={unchanged[0]}")
+
+    def stamps():
+        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+
+    before = stamps()
+    refresh.refresh_changed_years(spark, lines, out, manifest)
+    assert stamps() == before
