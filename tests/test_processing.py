@@ -13,6 +13,7 @@ ORACLES = [
     (jobs.enrich_cargo, jobs.ENRICH_CARGO_SQL),
     (publishing.export_named_files, publishing.EXPORT_NAMED_FILES_SQL),
     (publishing.publish_to_lake, publishing.PUBLISH_TO_LAKE_SQL),
+    (publishing.refresh_changed_years, publishing.REFRESH_CHANGED_YEARS_SQL),
 ]
 
 
