@@ -120,3 +120,53 @@ def test_idle_gaps_match_merged_calls(spark, calls, min_gap):
         busy_until[berth] = max(busy_until.get(berth, e), e)
     got = {tuple(r) for r in intervals.berth_idle_gaps(df, min_gap).collect()}
     assert got == want
+
+
+version = st.tuples(
+    st.sampled_from([1, 1, 2]),                                           # IDAtracacao
+    st.sampled_from(["2021Atracacao.txt", "2022Atracacao.txt", "x.txt"]),   # source_file
+    st.sampled_from([None, "01/02/2021 00:00:00", "01/02/2021 00:00:00 ", "31/06/2021 00:00:00",
+                     "02/01/2021 00:00:00", "n/a"]),                          # Data_Desatracacao
+    st.sampled_from([None, "B1", "B2"]),                                    # IDBerco
+    st.sampled_from([None, "a", "b"]),                                      # Localidade
+    st.sampled_from([None, "x", "y"]),                                      # a column not analysed
+)
+
+
+def _rule_key(row):
+    import re
+    ident, source, unberthed, berth, label, other = row
+    year = re.search(r"([0-9]{4})", source)
+    text = unberthed.strip(" ") if unberthed else None
+    parsed = None
+    if text and re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        try:
+            parsed = dt.datetime.strptime(text, "%d/%m/%Y %H:%M:%S")
+        except ValueError:
+            parsed = None
+
+    def low(v):
+        return (0,) if v is None else (1, v)
+
+    as_text = [str(ident), source, unberthed, berth, label, other]
+    return (low(int(year.group(1)) if year else None), low(parsed), low(unberthed),
+            tuple(low(v) for v in as_text))
+
+
+@SETTINGS
+@given(st.lists(version, min_size=1, max_size=12))
+def test_current_version_rule(spark, rows):
+    from quayside.operators.berthings import current_berthings, current_berthings_projected
+    df = spark.createDataFrame(rows, "IDAtracacao bigint, source_file string, "
+                                     "Data_Desatracacao string, IDBerco string, "
+                                     "Localidade string, Other string")
+    want = {}
+    for row in rows:
+        if row[0] not in want or _rule_key(row) > _rule_key(want[row[0]]):
+            want[row[0]] = row
+    whole = {r.IDAtracacao: tuple(r)[:6] for r in current_berthings(df).collect()}
+    assert whole == want
+    cols = ["IDAtracacao", "IDBerco", "Localidade"]
+    projected = {r.IDAtracacao: tuple(r) for r in
+                 current_berthings_projected(df, cols).collect()}
+    assert projected == {k: (v[0], v[3], v[4]) for k, v in want.items()}
