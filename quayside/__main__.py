@@ -7,7 +7,8 @@
 
 ``--input`` is a folder of delivered files, or a Parquet table of delivered lines when it ends
 in ``.parquet``. Warehouse connection settings come from the environment (see
-``quayside.plans.warehouse``). Submit with ``spark-submit -m quayside ...`` or run locally.
+``quayside.plans.warehouse``). On a cluster, submit ``quayside/__main__.py`` with the
+package shipped through ``--py-files``.
 """
 
 from __future__ import annotations
