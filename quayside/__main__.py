@@ -62,7 +62,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--facts", required=True, help="current berthing fact table (Parquet)")
     load.add_argument("--location", required=True)
 
-    report = sub.add_parser("report", help="run one report and store it as Parquet")
+    report = sub.add_parser("report", help="run one report and store it as Parquet at a new "
+                                           "location")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
     report.add_argument("--output", required=True)
@@ -87,7 +88,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs = _report_jobs()
         if args.name not in jobs:
             parser.error(f"unknown report {args.name!r}; one of: {', '.join(sorted(jobs))}")
-        jobs[args.name](spark, args.tables).write.mode("overwrite").parquet(args.output)
+        # a new location per run: an existing output is never replaced
+        jobs[args.name](spark, args.tables).write.parquet(args.output)
     return 0
 
 

@@ -170,9 +170,9 @@ def load_batch(spark: SparkSession, file_lines: DataFrame, table: str,
     if not present:
         return LoadOutcome(table, False, 0, 0, 0)
     batch = loader_batch(file_lines, file_name, columns)
-    flagged_location = f"{violations_location.rstrip('/')}/{table}"
-    validate_batch(batch, columns, key, existing).write.mode("overwrite").parquet(
-        flagged_location)
+    # every load keeps its flagged batch in a folder of its own
+    flagged_location = f"{violations_location.rstrip('/')}/{table}/run={uuid.uuid4().hex[:12]}"
+    validate_batch(batch, columns, key, existing).write.parquet(flagged_location)
     flagged = spark.read.parquet(flagged_location)
     counts = flagged.agg(F.count(F.lit(1)).alias("n"),
                          F.count_if("violating").alias("bad")).collect()[0]
