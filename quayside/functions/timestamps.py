@@ -38,11 +38,12 @@ def parse_export_timestamp(c: str | Column) -> Column:
     t = trim_spaces(c)
 
     def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).cast("int")
+        return F.substring(t, start, length).try_cast("int")
 
     built = F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2),
                                      part(12, 2), part(15, 2), part(18, 2))
-    return F.when(t.rlike(EXPORT_TIMESTAMP_PATTERN), built)
+    # the builder would roll a seconds field of 60 into the next minute; it is not a clock time
+    return F.when(t.rlike(EXPORT_TIMESTAMP_PATTERN) & (part(18, 2) < 60), built)
 
 
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:

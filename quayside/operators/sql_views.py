@@ -21,6 +21,7 @@ BERTHING_EXPORT_COLUMNS = [
 TIMESTAMP_PARSE_SQL = (
     "CASE WHEN regexp_full_match(trim({c}), "
     "'[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+    "AND substr(trim({c}), 18, 2) < '60' "
     "THEN CAST(try_strptime(trim({c}), '%d/%m/%Y %H:%M:%S') AS TIMESTAMP) END"
 )
 

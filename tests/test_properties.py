@@ -170,3 +170,37 @@ def test_current_version_rule(spark, rows):
     projected = {r.IDAtracacao: tuple(r) for r in
                  current_berthings_projected(df, cols).collect()}
     assert projected == {k: (v[0], v[3], v[4]) for k, v in want.items()}
+
+
+stamp = st.tuples(st.integers(0, 32), st.integers(0, 13), st.integers(1999, 2025),
+                  st.integers(0, 24), st.integers(0, 60), st.integers(0, 60),
+                  st.sampled_from(["", " ", "  "]), st.sampled_from(["", " ", "\t"]),
+                  st.booleans())
+
+
+def _render(t):
+    d, m, y, hh, mm, ss, left, right, short_day = t
+    day = str(d) if short_day else f"{d:02d}"
+    return f"{left}{day}/{m:02d}/{y:04d} {hh:02d}:{mm:02d}:{ss:02d}{right}"
+
+
+def _expected(text):
+    import re
+    body = text.strip(" ")
+    if not re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}", body):
+        return None
+    try:
+        return dt.datetime.strptime(body, "%d/%m/%Y %H:%M:%S")
+    except ValueError:
+        return None
+
+
+@settings(max_examples=20, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(stamp, min_size=1, max_size=60))
+def test_timestamp_parse_is_strict(spark, stamps):
+    from quayside.functions.timestamps import parse_export_timestamp
+    texts = [_render(t) for t in stamps]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.p for r in df.select(parse_export_timestamp("t").alias("p")).collect()]
+    assert got == [_expected(t) for t in texts]
