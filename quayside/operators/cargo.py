@@ -35,16 +35,21 @@ def berthing_attributes(current: DataFrame, columns: Sequence[str] = ()) -> Data
     )
 
 
-def attach_by_id(rows: DataFrame, attributes: DataFrame, key: str = "IDAtracacao") -> DataFrame:
-    """Left-join ``attributes`` (unique per ``key``) onto ``rows``.
+def attach_by_keys(rows: DataFrame, attributes: DataFrame,
+                   keys: Sequence[str] = ("IDAtracacao",)) -> DataFrame:
+    """Left-join ``attributes`` onto ``rows`` by ``keys``.
 
-    Rows with a NULL key can never match, so they skip the join and get NULL attributes.
-    Without this split every NULL-key row would hash to the same join partition.
+    Rows with a NULL in a key can never match, so they skip the join and get NULL
+    attributes. Without this split every such row would hash to the same join partition.
     """
-    extra = [c for c in attributes.columns if c != key]
+    keys = list(keys)
+    extra = [c for c in attributes.columns if c not in keys]
     types = dict(attributes.dtypes)
-    keyed = rows.where(F.col(key).isNotNull()).join(attributes, key, "left")
-    unkeyed = rows.where(F.col(key).isNull()).select(
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    keyed = rows.where(complete).join(attributes, keys, "left")
+    unkeyed = rows.where(~complete).select(
         *rows.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra])
     return keyed.select(*rows.columns, *extra).unionByName(unkeyed)
 
@@ -60,7 +65,9 @@ def dated_totals(cargo_tons: DataFrame, current: DataFrame, line_keys: Sequence[
     """
     per_call = cargo_tons.groupBy("IDAtracacao", *line_keys).agg(
         *[expr.alias(name) for name, expr in measures.items()])
-    return attach_by_id(per_call, berthing_attributes(current, berthing_columns))
+    # Lines without an id have already collapsed to one row per key combination here, so
+    # a plain left join cannot pile them into one partition.
+    return per_call.join(berthing_attributes(current, berthing_columns), "IDAtracacao", "left")
 
 
 def line_measures() -> dict[str, Column]:
@@ -113,11 +120,6 @@ def enrich_cargo(cargo: DataFrame, berthings: DataFrame,
     kept = cargo.join(berthing_years, "source_year", "left_semi")
     dropped = (cargo.join(berthing_years, "source_year", "left_anti")
                .groupBy("source_year").agg(F.count(F.lit(1)).alias("n_rows")))
-    keyed = kept.where(F.col("IDAtracacao").isNotNull())
-    matched = keyed.join(parents, ["IDAtracacao", "source_year"], "left")
-    unkeyed = kept.where(F.col("IDAtracacao").isNull()).select(
-        *kept.columns, F.lit(None).cast("int").alias("Ano_Inicio_Operacao"),
-        F.lit(None).cast("int").alias("Mes_Inicio_Operacao"))
+    enriched = attach_by_keys(kept, parents, ["IDAtracacao", "source_year"])
     out_cols = [*cargo.columns, "Ano_Inicio_Operacao", "Mes_Inicio_Operacao"]
-    enriched = matched.select(*out_cols).unionByName(unkeyed.select(*out_cols))
-    return enriched, dropped
+    return enriched.select(*out_cols), dropped
