@@ -24,18 +24,17 @@ def test_processing_matches_sql(spark, sf01, job, sql):
 
 @pytest.mark.parametrize("zone", ["America/Sao_Paulo", "Asia/Kolkata"])
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf01, zone):
-    from quayside.jobs import intervals, reports
+    from quayside.jobs import intervals as interval_jobs
+    from quayside.jobs import reports as report_jobs
+    from quayside.operators import intervals, reports
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         con = duck(sf01)
         for job, sql in [(jobs.process_berthings, jobs.PROCESS_BERTHINGS_SQL),
-                         (reports.monthly_report, None),
-                         (intervals.max_concurrent_vessels, None)]:
-            if sql is None:
-                module = __import__(f"quayside.operators.{job.__module__.split('.')[-1]}",
-                                    fromlist=["x"])
-                sql = getattr(module, f"{job.__name__.upper()}_SQL")
+                         (report_jobs.monthly_report, reports.MONTHLY_REPORT_SQL),
+                         (interval_jobs.max_concurrent_vessels,
+                          intervals.MAX_CONCURRENT_VESSELS_SQL)]:
             assert_same_rows(job(spark, sf01).collect(), con.sql(sql).fetchall())
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
