@@ -204,3 +204,42 @@ def test_timestamp_parse_is_strict(spark, stamps):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.p for r in df.select(parse_export_timestamp("t").alias("p")).collect()]
     assert got == [_expected(t) for t in texts]
+
+
+cell = st.one_of(st.just(""), st.text(alphabet='ab ;"ç', min_size=1, max_size=6))
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.permutations(["IDAtracacao", "Data Chegada", "Localidade",
+                                           "Nº do IMO"]),
+                          st.lists(st.tuples(st.integers(1, 99), cell, cell, cell),
+                                   min_size=0, max_size=4)),
+                min_size=1, max_size=3))
+def test_reader_aligns_quoted_fields_by_header(spark, files):
+    import csv
+    import io
+
+    from quayside.sources.deliveries import read_berthing_files
+
+    def render(fields):
+        out = io.StringIO()
+        csv.writer(out, delimiter=";", quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(
+            fields)
+        return out.getvalue()
+
+    lines, want = [], set()
+    for n, (order, rows) in enumerate(files):
+        path = f"b/x/a/202{n}Atracacao.txt"
+        lines.append((path, 1, ";".join(order)))
+        for i, (ident, chegada, local, imo) in enumerate(rows):
+            values = {"IDAtracacao": str(ident), "Data Chegada": chegada, "Localidade": local,
+                      "Nº do IMO": imo}
+            lines.append((path, i + 2, render([values[c] for c in order])))
+            want.add((path, i + 2, ident, chegada or None, local or None, imo or None))
+    df = spark.createDataFrame(lines, "path string, line_no bigint, line string").selectExpr(
+        "*", "timestamp_ntz'2024-01-15 00:00:00' AS received_at")
+    rows, _ = read_berthing_files(df)
+    got = {(r.path, r.line_no, r.IDAtracacao, r.Data_Chegada, r.Localidade, r.No_do_IMO)
+           for r in rows.collect()}
+    assert got == want
