@@ -139,3 +139,9 @@ def test_loader_files_match_python_reading(spark, sf01, job, file_name, types):
             out.append(v)
         want.append(tuple(out))
     assert_same_rows(got.collect(), want)
+
+
+def test_schema_drift_matches_sql(spark, sf01):
+    rows = jobs.schema_drift_report(spark, sf01).collect()
+    assert_same_rows(rows, duck(sf01).sql(jobs.SCHEMA_DRIFT_REPORT_SQL).fetchall())
+    assert any(not r.same_order or r.extra for r in rows)
