@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.jobs.common import raw_berthings, raw_cargo
 from quayside.operators.berthings import process_berthings
 from quayside.operators.cargo import enrich_cargo
+from quayside.jobs.files import READ_BERTHING_FILES_SQL, READ_CARGO_FILES_SQL
 from quayside.operators.sql_views import ENRICHED_CARGO_SQL
 from quayside.plans import refresh, sinks
 from quayside.session import run_location
@@ -124,3 +125,26 @@ SELECT batch, file_name, dataset, source_year, status, n_lines,
     SELECT source_year FROM status WHERE dataset = 'Atracacao' AND status <> 'unchanged'))
     AS rebuild
 FROM status"""
+
+
+# Rows and distinct berthing ids written per dataset and year by a full refresh.
+FULL_REFRESH_SQL = f"""
+WITH b AS ({READ_BERTHING_FILES_SQL}),
+c AS ({READ_CARGO_FILES_SQL}),
+berthing_years AS (
+  SELECT DISTINCT CAST(substr(regexp_extract(path, '([^/]*)$', 1), 1, 4) AS INTEGER)
+    AS source_year
+  FROM file_lines
+  WHERE regexp_full_match(regexp_extract(path, '([^/]*)$', 1), '202[0-9]Atracacao\\.txt')
+),
+enriched AS (
+  SELECT c.IDAtracacao, c.source_year FROM c
+  LEFT JOIN b ON b.IDAtracacao = c.IDAtracacao AND b.source_year = c.source_year
+  WHERE c.source_year IN (SELECT source_year FROM berthing_years)
+)
+SELECT 'Atracacao' AS dataset, source_year, count(*) AS n_rows,
+  count(DISTINCT IDAtracacao) AS n_ids
+FROM b GROUP BY source_year
+UNION ALL
+SELECT 'Carga', source_year, count(*), count(DISTINCT IDAtracacao) FROM enriched
+GROUP BY source_year"""

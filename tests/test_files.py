@@ -145,3 +145,13 @@ def test_schema_drift_matches_sql(spark, sf01):
     rows = jobs.schema_drift_report(spark, sf01).collect()
     assert_same_rows(rows, duck(sf01).sql(jobs.SCHEMA_DRIFT_REPORT_SQL).fetchall())
     assert any(not r.same_order or r.extra for r in rows)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.read_berthing_files, jobs.READ_BERTHING_FILES_SQL),
+    (jobs.read_cargo_files, jobs.READ_CARGO_FILES_SQL),
+    (jobs.scan_lake_csv, jobs.SCAN_LAKE_CSV_SQL),
+    (jobs.scan_loader_cargo_csv, jobs.SCAN_LOADER_CARGO_CSV_SQL),
+], ids=["read_berthing_files", "read_cargo_files", "scan_lake_csv", "scan_loader_cargo_csv"])
+def test_readers_match_sql(spark, sf01, job, sql):
+    assert_same_rows(job(spark, sf01).collect(), duck(sf01).sql(sql).fetchall())

@@ -14,6 +14,7 @@ ORACLES = [
     (publishing.export_named_files, publishing.EXPORT_NAMED_FILES_SQL),
     (publishing.publish_to_lake, publishing.PUBLISH_TO_LAKE_SQL),
     (publishing.refresh_changed_years, publishing.REFRESH_CHANGED_YEARS_SQL),
+    (publishing.full_refresh, publishing.FULL_REFRESH_SQL),
 ]
 
 
