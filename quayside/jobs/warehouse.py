@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import file_year
 from quayside.jobs.common import raw_berthings
+from quayside.jobs.files import delimited_fields_sql, unquoted_sql
 from quayside.operators import warehouse as ops
 from quayside.operators.berthings import current_berthings, with_source_year
 from quayside.plans import warehouse as plan
 from quayside.session import run_location
+from quayside.sources import loader_csv
 from quayside.sources.tables import read_table
 
 
@@ -70,3 +72,90 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "fact_berthings"),
                                    run_location(spark, "warehouse-load"))
     return audit
+
+
+def _batch_sql(table: str, file_name: str, columns: list[tuple[str, str]], key: str,
+               loaded: str | None) -> str:
+    fields = delimited_fields_sql("l.line", ",")
+    header = delimited_fields_sql("replace(l.line, chr(65279), '')", ",")
+    values = []
+    for c, _ in columns:
+        raw = unquoted_sql(f"d.f[list_position(h.names, '{c}')]")
+        values.append(f"CASE WHEN {raw} IN ('', 'NA', 'null', 'NaN') THEN NULL ELSE {raw} END "
+                      f"AS {c}")
+
+    def is_int(c: str) -> str:
+        return (f"(regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS HUGEINT) "
+                f"BETWEEN -2147483648 AND 2147483647)")
+
+    checks = [f"{key} IS NULL OR NOT {is_int(key)} OR n_key > 1"]
+    if loaded:
+        checks.append(f"TRY_CAST({key} AS BIGINT) IN (SELECT IDAtracacao FROM {loaded})")
+    for c, kind in columns:
+        if c == key:
+            continue
+        if kind == "string":
+            checks.append(f"({c} IS NOT NULL AND length({c}) > 100)")
+        elif kind == "date":
+            checks.append(f"({c} IS NOT NULL AND NOT coalesce(regexp_full_match({c}, "
+                          f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({c} AS DATE) "
+                          f"IS NOT NULL, false))")
+        elif kind in ("int", "bigint"):
+            checks.append(f"({c} IS NOT NULL AND NOT {is_int(c)})")
+        elif kind == "double":
+            checks.append(f"({c} IS NOT NULL AND NOT regexp_full_match({c}, "
+                          f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))")
+    return f"""
+{table}_files AS (
+  SELECT DISTINCT path FROM file_lines
+  WHERE regexp_extract(path, '([^/]*)$', 1) = '{file_name}'
+),
+{table}_h AS (
+  SELECT l.path, list_transform({header}, lambda x: {unquoted_sql('x')}) AS names
+  FROM file_lines l JOIN {table}_files USING (path) WHERE l.line_no = 1
+),
+{table}_rows AS (
+  SELECT {", ".join(values)}
+  FROM (SELECT l.path, {fields} AS f FROM file_lines l JOIN {table}_files USING (path)
+        WHERE l.line_no > 1 AND l.line <> '') d
+  JOIN {table}_h h USING (path)
+),
+{table}_keyed AS (
+  SELECT *, count(*) OVER (PARTITION BY CASE WHEN {is_int(key)}
+                                             THEN TRY_CAST({key} AS BIGINT) END) AS n_key
+  FROM {table}_rows
+),
+{table}_flags AS (
+  SELECT coalesce({" OR ".join(checks)}, false) AS violating FROM {table}_keyed
+),
+{table}_outcome AS (
+  SELECT '{table}' AS target,
+    (SELECT count(*) FROM {table}_files) > 0 AS found,
+    count(*) AS n_rows, count(*) FILTER (WHERE violating) AS n_violating_rows
+  FROM {table}_flags
+)"""
+
+
+_OUTCOMES_SQL = "WITH " + _batch_sql(
+    "atracacao_fato", "2021Atracacao.csv", loader_csv.BERTHING_LOADER_COLUMNS,
+    "IDAtracacao", "fact_berthings").lstrip() + "," + _batch_sql(
+    "carga_fato", "2021Carga.csv", loader_csv.CARGO_LOADER_COLUMNS, "IDCarga", None) + """,
+outcomes AS (SELECT * FROM atracacao_fato_outcome UNION ALL SELECT * FROM carga_fato_outcome)"""
+
+# One row per fact table: loaded or refused, with rows, violating rows and rows loaded.
+WAREHOUSE_LOAD_SQL = _OUTCOMES_SQL + """
+SELECT target,
+  CASE WHEN found AND n_violating_rows = 0 THEN 'loaded' ELSE 'refused' END AS status,
+  n_rows, n_violating_rows,
+  CASE WHEN found AND n_violating_rows = 0 THEN n_rows ELSE 0 END AS n_loaded
+FROM outcomes"""
+
+# The audit rows a load appends.
+LOAD_AUDIT_SQL = _OUTCOMES_SQL + """
+SELECT target,
+  CASE WHEN found THEN 'insert' ELSE 'download' END AS stage,
+  CASE WHEN found AND n_violating_rows = 0 THEN 'succeeded' ELSE 'failed' END AS status,
+  CASE WHEN found AND n_violating_rows = 0 THEN n_rows ELSE 0 END AS n_rows,
+  CASE WHEN NOT found THEN 'missing_file' WHEN n_violating_rows > 0 THEN 'violations' END
+    AS error_kind
+FROM outcomes"""

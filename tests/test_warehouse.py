@@ -103,3 +103,10 @@ def test_fact_tables_are_declared_with_their_types(spark, scratch):
     except Exception as error:
         assert "101" in str(error) or "length" in str(error).lower()
     assert spark.table(names[1]).count() == 1
+
+
+@pytest.mark.parametrize("job,sql", [(jobs.warehouse_load, jobs.WAREHOUSE_LOAD_SQL),
+                                     (jobs.load_audit, jobs.LOAD_AUDIT_SQL)],
+                         ids=["warehouse_load", "load_audit"])
+def test_loads_match_sql(spark, sf01, job, sql):
+    assert_same_rows(job(spark, sf01).collect(), duck(sf01).sql(sql).fetchall())
