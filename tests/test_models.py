@@ -46,3 +46,11 @@ def test_anomalies_are_flagged_in_their_group(spark):
                                      "Tipo_de_Navegacao_da_Atracacao string, TOperacao_s bigint")
     flagged = models.duration_anomaly_detection(df, stages=["TOperacao"]).collect()
     assert [r.IDAtracacao for r in flagged] == [99]
+
+
+def test_forecast_matches_sql(spark, sf01):
+    from conftest import assert_same_rows, duck
+
+    from quayside.jobs import models as jobs
+    assert_same_rows(jobs.forecast_monthly_berthings(spark, sf01).collect(),
+                     duck(sf01).sql(jobs.FORECAST_MONTHLY_BERTHINGS_SQL).fetchall())

@@ -56,3 +56,9 @@ def test_rank_solves_the_fixed_point(spark, sf01):
     ranked = sorted(rows, key=lambda r: r.rank)
     assert [r.rank for r in ranked] == list(range(1, n + 1))
     assert all((a.score, b.CDTUP) >= (b.score, a.CDTUP) for a, b in zip(ranked, ranked[1:]))
+
+
+def test_components_match_sql(spark, sf01):
+    from conftest import assert_same_rows, duck
+    assert_same_rows(jobs.cabotage_network_components(spark, sf01).collect(),
+                     duck(sf01).sql(jobs.CABOTAGE_NETWORK_COMPONENTS_SQL).fetchall())
