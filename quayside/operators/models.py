@@ -26,19 +26,28 @@ QUEUE_CAP = 4          # queues of 4 or more waiting vessels share one bucket
 SHRINK_WEIGHT = 30     # pseudo-count pulling a terminal's queue median to the overall one
 
 
-def wait_examples(current: DataFrame) -> DataFrame:
-    """Calls with a known wait and the features known at arrival: terminal and queue bucket
-    (vessels already waiting at the terminal, capped)."""
+# Candidate settings (queue cap, shrink weight), chosen on held-out training years.
+WAIT_MODEL_CANDIDATES = [(cap, weight) for cap in (2, 4, 8) for weight in (10, 30, 100)]
+
+
+def wait_examples(current: DataFrame, cap: int = QUEUE_CAP) -> DataFrame:
+    """Calls with a known wait and the features known at arrival: terminal, queue length
+    (vessels already waiting at the terminal) and its bucket capped at ``cap``."""
     queue = waiting_queue_at_arrival(current).select("IDAtracacao", "queue_length")
     return (current.where(F.col("TEsperaAtracacao_s").isNotNull()
                           & F.col("Data_Chegada").isNotNull())
             .join(queue, "IDAtracacao")
             .select("IDAtracacao", "CDTUP", F.year("Data_Chegada").alias("arrival_year"),
-                    F.least(F.col("queue_length"), F.lit(QUEUE_CAP)).alias("queue_bucket"),
+                    "queue_length",
+                    F.least(F.col("queue_length"), F.lit(cap)).alias("queue_bucket"),
                     F.col("TEsperaAtracacao_s").cast("double").alias("wait")))
 
 
-def fit_wait_model(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _with_cap(examples: DataFrame, cap: int) -> DataFrame:
+    return examples.withColumn("queue_bucket", F.least(F.col("queue_length"), F.lit(cap)))
+
+
+def fit_wait_model(train: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
     """Medians by (terminal, queue bucket) with counts, by queue bucket, and overall."""
     by_terminal = train.groupBy("CDTUP", "queue_bucket").agg(
         _median("wait").alias("m_tq"), F.count(F.lit(1)).alias("n_tq"))
@@ -47,28 +56,65 @@ def fit_wait_model(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return by_terminal, by_queue, overall
 
 
-def predict_waits(test: DataFrame, model) -> DataFrame:
+def predict_waits(test: DataFrame, model, weight: float = SHRINK_WEIGHT) -> DataFrame:
     """Predicted wait: the terminal's median for the queue bucket, shrunk towards the
-    bucket's overall median by ``SHRINK_WEIGHT`` pseudo-calls; unseen cases fall back."""
+    bucket's overall median by ``weight`` pseudo-calls; unseen cases fall back."""
     by_terminal, by_queue, overall = model
     fallback = F.coalesce(F.col("m_q"), overall)
     n = F.coalesce(F.col("n_tq"), F.lit(0))
-    blended = (n * F.coalesce(F.col("m_tq"), F.lit(0.0)) + SHRINK_WEIGHT * fallback) \
-        / (n + SHRINK_WEIGHT)
+    blended = (n * F.coalesce(F.col("m_tq"), F.lit(0.0)) + weight * fallback) / (n + weight)
     return (test.join(by_terminal, ["CDTUP", "queue_bucket"], "left")
             .join(by_queue, "queue_bucket", "left")
             .select("IDAtracacao",
                     F.greatest(F.coalesce(blended, fallback), F.lit(0.0)).alias("predicted_wait")))
 
 
+def _terminal_medians(train: DataFrame, test: DataFrame) -> DataFrame:
+    per_terminal = train.groupBy("CDTUP").agg(_median("wait").alias("m_t"))
+    overall = train.agg(_median("wait")).scalar()
+    return (test.join(per_terminal, "CDTUP", "left")
+            .select("IDAtracacao", F.coalesce(F.col("m_t"), overall).alias("predicted_wait")))
+
+
+def _mae(predicted: DataFrame, truth: DataFrame) -> float:
+    joined = predicted.join(truth.select("IDAtracacao", "wait"), "IDAtracacao")
+    value = joined.agg(F.avg(F.abs(F.col("predicted_wait") - F.col("wait")))).collect()[0][0]
+    return float("inf") if value is None else float(value)
+
+
+def choose_wait_settings(examples: DataFrame, fit_years, check_years):
+    """The (cap, weight) with the lowest error on ``check_years`` when fitted on
+    ``fit_years``, or ``None`` when the plain terminal median does at least as well there.
+    Each candidate costs one small aggregation; only error scalars reach the driver."""
+    fit = examples.where(F.col("arrival_year").isin(list(fit_years)))
+    check = examples.where(F.col("arrival_year").isin(list(check_years)))
+    best, best_error = None, _mae(_terminal_medians(fit, check), check)
+    for cap, weight in WAIT_MODEL_CANDIDATES:
+        error = _mae(predict_waits(_with_cap(check, cap), fit_wait_model(_with_cap(fit, cap)),
+                                   weight), check)
+        if error < best_error:
+            best, best_error = (cap, weight), error
+    return best
+
+
 def predict_wait_time(current: DataFrame, train_years=(2021, 2022),
                       test_years=(2023,)) -> DataFrame:
     """Learn waits from calls arriving in ``train_years``; predict those arriving in
-    ``test_years``. Returns ``IDAtracacao``, ``predicted_wait`` (seconds, not negative)."""
-    examples = wait_examples(current)
-    train = examples.where(F.col("arrival_year").isin(list(train_years)))
+    ``test_years``. Returns ``IDAtracacao``, ``predicted_wait`` (seconds, not negative).
+
+    Settings are chosen by fitting on the earlier training years and checking on the last
+    one; the chosen model is then refitted on all training years.
+    """
+    years = sorted(train_years)
+    examples = wait_examples(current).cache()
+    choice = (choose_wait_settings(examples, years[:-1], years[-1:]) if len(years) > 1
+              else (QUEUE_CAP, SHRINK_WEIGHT))
+    train = examples.where(F.col("arrival_year").isin(years))
     test = examples.where(F.col("arrival_year").isin(list(test_years)))
-    return predict_waits(test, fit_wait_model(train))
+    if choice is None:
+        return _terminal_medians(train, test)
+    cap, weight = choice
+    return predict_waits(_with_cap(test, cap), fit_wait_model(_with_cap(train, cap)), weight)
 
 
 def terminal_median_baseline(current: DataFrame, train_years=(2021, 2022),
@@ -77,10 +123,7 @@ def terminal_median_baseline(current: DataFrame, train_years=(2021, 2022),
     examples = wait_examples(current)
     train = examples.where(F.col("arrival_year").isin(list(train_years)))
     test = examples.where(F.col("arrival_year").isin(list(test_years)))
-    per_terminal = train.groupBy("CDTUP").agg(_median("wait").alias("m_t"))
-    overall = train.agg(_median("wait")).scalar()
-    return (test.join(per_terminal, "CDTUP", "left")
-            .select("IDAtracacao", F.coalesce(F.col("m_t"), overall).alias("predicted_wait")))
+    return _terminal_medians(train, test)
 
 
 # --- monthly calls -----------------------------------------------------------------------
