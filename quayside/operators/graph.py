@@ -41,33 +41,38 @@ def cabotage_edges(cargo_current: DataFrame, terminals: DataFrame,
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _link_summary(links: DataFrame) -> tuple:
+    """Row count and order-free sum of row hashes: equal for equal sets of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("child", "parent").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node on an edge with the smallest node reachable from it.
 
-    Min-label propagation: each round a node takes the smallest label among itself and its
-    neighbours; it stops when no label changes (at most the graph's diameter rounds).
-    Returns ``node``, ``component``.
+    Takes undirected edges ``a``, ``b`` of any ordered type; edges with a null end are ignored.
+    Each round points the larger neighbours of a node, then its smaller ones, to the smallest
+    of them (alternating stars), which ends after about log(nodes) rounds however long the
+    chains are. A round reads only the links the one before checkpointed, and the job goes on
+    until a round changes nothing. Returns ``node``, ``component``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"),
-                                                           F.col("a").alias("b")))
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn(
-        "component", F.col("node"))
-    labels = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        offered = (both.join(labels, both["b"] == labels["node"])
-                   .select(F.col("a").alias("node"), F.col("component")))
-        updated = (labels.unionByName(offered).groupBy("node")
-                   .agg(F.min("component").alias("component")))
-        changed = (updated.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.component") != F.col("o.component")).count())
-        previous = labels
-        labels = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
-        previous.unpersist()
-        if changed == 0:
-            break
-    return labels
+    checkpoint_root(edges.sparkSession)
+    links = (edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+             .select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
+             .distinct().checkpoint())
+    summary, before = _link_summary(links), None
+    while summary != before:
+        both = links.unionByName(links.select(F.col("parent").alias("child"),
+                                              F.col("child").alias("parent")))
+        lowest = both.groupBy("child").agg(F.least("child", F.min("parent")).alias("low"))
+        larger = (both.join(lowest, "child").where(F.col("parent") >= F.col("child"))
+                  .select(F.col("parent").alias("child"), F.col("low").alias("parent")))
+        lowest = larger.groupBy("child").agg(F.min("parent").alias("low"))
+        smaller = larger.join(lowest, "child").select(
+            F.explode(F.array("child", "parent")).alias("child"), F.col("low").alias("parent"))
+        links = smaller.distinct().checkpoint()
+        before, summary = summary, _link_summary(links)
+    return links.select(F.col("child").alias("node"), F.col("parent").alias("component"))
 
 
 def cabotage_network_components(cargo_current: DataFrame, terminals: DataFrame) -> DataFrame:
