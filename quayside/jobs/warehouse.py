@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import file_year
-from quayside.jobs.common import raw_berthings
+from quayside.jobs.common import (current_cargo_tons, parsed_current_berthings,
+                                  raw_berthings)
 from quayside.jobs.files import delimited_fields_sql, unquoted_sql
 from quayside.operators import warehouse as ops
 from quayside.operators.berthings import current_berthings, with_source_year
@@ -18,6 +17,10 @@ from quayside.sources import loader_csv
 from quayside.sources.tables import read_table
 
 
+# The catalog table that always shows the latest merged berthing facts.
+MERGED_FACT_TABLE = "fact_berthings_merged"
+
+
 def _current_2021(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = with_source_year(current_berthings(raw_berthings(spark, tables_dir)))
     return ops.conform_to_fact(current.where(F.col("source_year") == 2021))
@@ -41,14 +44,16 @@ def check_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_fact_berthings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert current 2021 berthings into the fact table and publish the new version."""
+    """Upsert current 2021 berthings into the fact table and publish the new version.
+
+    Readers use the catalog table ``MERGED_FACT_TABLE``: they see the state before or after."""
     out = run_location(spark, "fact-merge")
     merged = ops.merge_fact_berthings(_current_2021(spark, tables_dir),
                                       read_table(spark, tables_dir, "fact_berthings"))
     merged.write.parquet(f"{out}/merged")
     stored = spark.read.parquet(f"{out}/merged")
-    table = f"fact_berthings_{uuid.uuid4().hex[:8]}"
-    plan.publish_version(spark, stored.drop("merge_action"), table, f"{out}/fact_berthings")
+    plan.publish_version(spark, stored.drop("merge_action"), MERGED_FACT_TABLE,
+                         f"{out}/fact_berthings")
     return stored
 
 
@@ -66,6 +71,25 @@ def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def load_processed_years(spark: SparkSession, tables_dir: str,
+                         years: tuple[int, ...] = (2021, 2022, 2023, 2022)) -> DataFrame:
+    """Load current port calls and cargo of the given file years into new fact tables and count
+    what they hold per month. A year named twice is refused the second time."""
+    current = with_source_year(current_berthings(raw_berthings(spark, tables_dir)))
+    starts = parsed_current_berthings(spark, tables_dir).select("IDAtracacao", "Data_Inicio_Operacao")
+    cargo = current_cargo_tons(spark, tables_dir)
+    batches = {
+        "atracacao_fato": ops.conform_to_fact(current, "source_year"),
+        "carga_fato": ops.cargo_facts(cargo, starts),
+    }
+    stored = plan.load_processed(spark, batches, years, run_location(spark, "processed-load"))
+    counts = [table.groupBy(F.lit(name).alias("target"), "Ano", "Mes").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.coalesce(F.sum("Peso_Liquido"), F.lit(0.0)) if name == "carga_fato"
+         else F.lit(None).cast("double")).alias("tons")) for name, table in stored.items()]
+    return counts[0].unionByName(counts[1])
+
+
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit rows a warehouse load appends."""
     _, audit = plan.warehouse_load(spark, read_table(spark, tables_dir, "file_lines"),
@@ -137,7 +161,7 @@ def _batch_sql(table: str, file_name: str, columns: list[tuple[str, str]], key:
 
 
 _OUTCOMES_SQL = "WITH " + _batch_sql(
-    "atracacao_fato", "2021Atracacao.csv", loader_csv.BERTHING_LOADER_COLUMNS,
+    "atracacao_fato", "2021Atracacao.csv", ops.FACT_BERTHING_SCHEMA,
     "IDAtracacao", "fact_berthings").lstrip() + "," + _batch_sql(
     "carga_fato", "2021Carga.csv", loader_csv.CARGO_LOADER_COLUMNS, "IDCarga", None) + """,
 outcomes AS (SELECT * FROM atracacao_fato_outcome UNION ALL SELECT * FROM carga_fato_outcome)"""

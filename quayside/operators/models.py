@@ -22,29 +22,31 @@ def _median(c: str) -> Column:
 
 # --- waiting time ------------------------------------------------------------------------
 
-QUEUE_CAP = 4          # queues of 4 or more waiting vessels share one bucket
+QUEUE_STEPS = 2        # buckets for each doubling of the queue
 SHRINK_WEIGHT = 30     # pseudo-count pulling a terminal's queue median to the overall one
 
 
-# Candidate settings (queue cap, shrink weight), chosen on held-out training years.
-WAIT_MODEL_CANDIDATES = [(cap, weight) for cap in (2, 4, 8) for weight in (10, 30, 100)]
+# Candidate settings (queue steps, shrink weight), chosen on held-out training years.
+WAIT_MODEL_CANDIDATES = [(steps, weight) for steps in (1, 2, 3) for weight in (10, 30, 100)]
 
 
-def wait_examples(current: DataFrame, cap: int = QUEUE_CAP) -> DataFrame:
-    """Calls with a known wait and the features known at arrival: terminal, queue length
-    (vessels already waiting at the terminal) and its bucket capped at ``cap``."""
+def wait_examples(current: DataFrame) -> DataFrame:
+    """Calls with a known wait and the features known at arrival: terminal and queue length
+    (vessels already waiting at the terminal)."""
     queue = waiting_queue_at_arrival(current).select("IDAtracacao", "queue_length")
     return (current.where(F.col("TEsperaAtracacao_s").isNotNull()
                           & F.col("Data_Chegada").isNotNull())
             .join(queue, "IDAtracacao")
             .select("IDAtracacao", "CDTUP", F.year("Data_Chegada").alias("arrival_year"),
                     "queue_length",
-                    F.least(F.col("queue_length"), F.lit(cap)).alias("queue_bucket"),
                     F.col("TEsperaAtracacao_s").cast("double").alias("wait")))
 
 
-def _with_cap(examples: DataFrame, cap: int) -> DataFrame:
-    return examples.withColumn("queue_bucket", F.least(F.col("queue_length"), F.lit(cap)))
+def _in_buckets(examples: DataFrame, steps: int) -> DataFrame:
+    """Add ``queue_bucket``: queues of about the same length share one. Buckets widen with the
+    queue and have no upper end, so longer queues at busier terminals stay told apart."""
+    return examples.withColumn("queue_bucket", F.floor(
+        F.log2(F.col("queue_length") + 1) * steps + 1e-9).cast("int"))
 
 
 def fit_wait_model(train: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
@@ -83,17 +85,17 @@ def _mae(predicted: DataFrame, truth: DataFrame) -> float:
 
 
 def choose_wait_settings(examples: DataFrame, fit_years, check_years):
-    """The (cap, weight) with the lowest error on ``check_years`` when fitted on
+    """The (steps, weight) with the lowest error on ``check_years`` when fitted on
     ``fit_years``, or ``None`` when the plain terminal median does at least as well there.
     Each candidate costs one small aggregation; only error scalars reach the driver."""
     fit = examples.where(F.col("arrival_year").isin(list(fit_years)))
     check = examples.where(F.col("arrival_year").isin(list(check_years)))
     best, best_error = None, _mae(_terminal_medians(fit, check), check)
-    for cap, weight in WAIT_MODEL_CANDIDATES:
-        error = _mae(predict_waits(_with_cap(check, cap), fit_wait_model(_with_cap(fit, cap)),
+    for steps, weight in WAIT_MODEL_CANDIDATES:
+        error = _mae(predict_waits(_in_buckets(check, steps), fit_wait_model(_in_buckets(fit, steps)),
                                    weight), check)
         if error < best_error:
-            best, best_error = (cap, weight), error
+            best, best_error = (steps, weight), error
     return best
 
 
@@ -108,13 +110,13 @@ def predict_wait_time(current: DataFrame, train_years=(2021, 2022),
     years = sorted(train_years)
     examples = wait_examples(current).cache()
     choice = (choose_wait_settings(examples, years[:-1], years[-1:]) if len(years) > 1
-              else (QUEUE_CAP, SHRINK_WEIGHT))
+              else (QUEUE_STEPS, SHRINK_WEIGHT))
     train = examples.where(F.col("arrival_year").isin(years))
     test = examples.where(F.col("arrival_year").isin(list(test_years)))
     if choice is None:
         return _terminal_medians(train, test)
-    cap, weight = choice
-    return predict_waits(_with_cap(test, cap), fit_wait_model(_with_cap(train, cap)), weight)
+    steps, weight = choice
+    return predict_waits(_in_buckets(test, steps), fit_wait_model(_in_buckets(train, steps)), weight)
 
 
 def terminal_median_baseline(current: DataFrame, train_years=(2021, 2022),
@@ -177,39 +179,67 @@ def same_month_last_year(current: DataFrame, history=(2021, 2022),
 
 ANOMALY_STAGES = ["TEsperaAtracacao", "TOperacao", "TAtracado", "TEstadia"]
 ANOMALY_THRESHOLD = 3.5   # robust z-score beyond which a duration is flagged
-MIN_GROUP_SIZE = 10       # groups smaller than this are not judged
+STEADY_GROUP_SIZE = 10    # smaller groups are judged by the next wider one
+LEAST_SPREAD = 0.05       # spread of log seconds assumed where all durations are alike
 
+# Groups a duration can be compared with, from the narrowest to all calls.
+ANOMALY_GROUPS = [["CDTUP", "navegacao"], ["navegacao"], []]
 
-def duration_anomaly_detection(current: DataFrame, stages=ANOMALY_STAGES,
-                               threshold: float = ANOMALY_THRESHOLD,
-                               min_group: int = MIN_GROUP_SIZE) -> DataFrame:
-    """Flag stage durations unusual for their terminal and navigation type.
-
-    For each (terminal, navigation type, stage) the median and the median absolute deviation
-    of log(1 + seconds) are learned with approximate medians; a call is flagged when its
-    robust z-score, 0.6745 * |x - median| / MAD, exceeds ``threshold``. Returns one row per
-    flagged call and stage with the seconds, the group's median seconds and the score.
+
+def score_durations(current: DataFrame, stages=ANOMALY_STAGES,
+                    steady_group: int = STEADY_GROUP_SIZE) -> DataFrame:
+    """How far every stage duration of every call is from what is usual.
+
+    The median and the median absolute deviation of log(1 + seconds) are learned with approximate
+    medians for each terminal and navigation type, for each navigation type, and overall; a call
+    without a navigation type belongs to a group of its own. A duration is compared with the
+    narrowest of its groups that has ``steady_group`` durations and some spread, else with all.
+    ``robust_z`` is 0.6745 * |x - median| / deviation. Returns one row per call and known stage
+    duration.
     """
     cells = F.array(*[F.struct(F.lit(s).alias("stage"),
                                F.col(f"{s}_s").cast("double").alias("seconds"))
                       for s in stages])
-    long = (current.select("IDAtracacao", "CDTUP",
-                           F.col("Tipo_de_Navegacao_da_Atracacao").alias("navegacao"),
-                           F.explode(cells).alias("c"))
-            .select("IDAtracacao", "CDTUP", "navegacao", "c.stage", "c.seconds")
-            .where(F.col("seconds").isNotNull())
-            .withColumn("x", F.log1p("seconds")))
-    keys = ["CDTUP", "navegacao", "stage"]
-    centre = long.groupBy(*keys).agg(_median("x").alias("median_x"),
-                                     _median("seconds").alias("median_seconds"),
-                                     F.count(F.lit(1)).alias("n"))
-    centred = long.join(centre, keys).withColumn("dev", F.abs(F.col("x") - F.col("median_x")))
-    spread = centred.groupBy(*keys).agg(_median("dev").alias("mad"))
-    scored = (centred.join(spread, keys)
-              .where((F.col("n") >= min_group) & (F.col("mad") > 0))
-              .withColumn("robust_z", 0.6745 * F.col("dev") / F.col("mad")))
-    return (scored.where(F.col("robust_z") > threshold)
+    scored = (current.select("IDAtracacao", "CDTUP",
+                             F.col("Tipo_de_Navegacao_da_Atracacao").alias("navegacao"),
+                             F.explode(cells).alias("c"))
+              .select("IDAtracacao", "CDTUP", "navegacao", "c.stage", "c.seconds")
+              .where(F.col("seconds").isNotNull())
+              .withColumn("x", F.log1p("seconds")))
+    usual = []
+    for level, group in enumerate(ANOMALY_GROUPS):
+        keys = [*group, "stage"]
+        centre = scored.groupBy(*keys).agg(_median("x").alias("m"),
+                                           _median("seconds").alias("s"),
+                                           F.count(F.lit(1)).alias("n"))
+        scored = _join_nulls(scored, centre, keys, f"_c{level}")
+        apart = scored.withColumn("dev", F.abs(F.col("x") - F.col(f"_c{level}.m")))
+        spread = apart.groupBy(*keys).agg(_median("dev").alias("mad"))
+        scored = _join_nulls(scored, spread, keys, f"_d{level}")
+        fits = (F.col(f"_c{level}.n") >= steady_group) & (F.col(f"_d{level}.mad") > 0)
+        told = F.struct(F.col(f"_c{level}.m").alias("m"), F.col(f"_c{level}.s").alias("s"),
+                        F.greatest(F.col(f"_d{level}.mad"), F.lit(LEAST_SPREAD if not group else 0.0))
+                        .alias("mad"))
+        usual.append(F.when(fits, told) if group else told)
+    return (scored.withColumn("usual", F.coalesce(*usual))
             .select("IDAtracacao", "CDTUP", "navegacao", "stage",
                     F.col("seconds").cast("bigint").alias("seconds"),
-                    F.col("median_seconds").cast("bigint").alias("median_seconds"),
-                    "robust_z"))
+                    F.col("usual.s").cast("bigint").alias("median_seconds"),
+                    (0.6745 * F.abs(F.col("x") - F.col("usual.m")) / F.col("usual.mad"))
+                    .alias("robust_z")))
+
+
+def _join_nulls(rows: DataFrame, groups: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add a group's statistics to its rows as struct ``name``; NULL keys match each other."""
+    values = [c for c in groups.columns if c not in keys]
+    groups = groups.select(*[F.col(k).alias(f"_{k}") for k in keys],
+                           F.struct(*values).alias(name))
+    same = [rows[k].eqNullSafe(groups[f"_{k}"]) for k in keys]
+    return rows.join(groups, same, "left").drop(*[f"_{k}" for k in keys])
+
+
+def duration_anomaly_detection(current: DataFrame, stages=ANOMALY_STAGES,
+                               threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """The stage durations whose ``robust_z`` (see :func:`score_durations`) is over
+    ``threshold``, one row per call and stage."""
+    return score_durations(current, stages).where(F.col("robust_z") > threshold)

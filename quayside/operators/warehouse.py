@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import MONTH_ABBREVIATIONS, month_number
+from quayside.functions.text import MONTH_ABBREVIATIONS, file_year, month_number
 from quayside.functions.timestamps import parse_export_timestamp
 from quayside.operators.sql_views import (CURRENT_BERTHINGS_SQL, FILE_YEAR_SQL,
                                           TIMESTAMP_PARSE_SQL)
@@ -38,19 +38,19 @@ TEXT_LIMIT = 100
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def mapped_batch(berthings: DataFrame) -> DataFrame:
+def mapped_batch(berthings: DataFrame, *also: str) -> DataFrame:
     """Export rows under fact column names, values still as exported (before conversion)."""
     return berthings.select(*[F.col(FACT_BERTHING_SOURCES.get(c, c)).alias(c)
-                              for c in FACT_BERTHING_COLUMNS])
+                              for c in FACT_BERTHING_COLUMNS], *also)
 
 
-def conform_to_fact(berthings: DataFrame) -> DataFrame:
-    """Map export rows to the fact table's names, order and types.
+def conform_to_fact(berthings: DataFrame, *also: str) -> DataFrame:
+    """Map export rows to the fact table's names, order and types, ``also`` keeping columns.
 
     Text is copied unchanged (even past 100 characters); dates are the calendar dates of the
     parsed export timestamps; ``Ano`` is the exported year; ``Mes`` maps ``'jan'..'dez'``.
     """
-    mapped = mapped_batch(berthings)
+    mapped = mapped_batch(berthings, *also)
     converted = []
     for c, kind in FACT_BERTHING_SCHEMA:
         if kind == "date":
@@ -59,7 +59,23 @@ def conform_to_fact(berthings: DataFrame) -> DataFrame:
             converted.append(month_number(c).alias(c))
         else:
             converted.append(F.col(c).cast(kind).alias(c))
-    return mapped.select(*converted)
+    return mapped.select(*converted, *also)
+
+
+def cargo_facts(cargo: DataFrame, berthings: DataFrame) -> DataFrame:
+    """Current cargo lines under the cargo fact table's names, with their ``source_year``.
+
+    ``cargo`` has parsed ``tons``; the year and month are those in which the line's port call
+    (``IDAtracacao``, ``Data_Inicio_Operacao``) began to operate, NULL when it is unknown."""
+    start = F.col("Data_Inicio_Operacao")
+    lines = cargo.select(
+        "IDCarga", "IDAtracacao", "Origem", "Destino",
+        F.col("Tipo_Operacao_da_Carga").alias("Tipo_Operacao"), F.col("tons").alias("Peso_Liquido"),
+        file_year("source_file").alias("source_year"))
+    calls = berthings.select(F.col("IDAtracacao").alias("_call"), "Data_Inicio_Operacao")
+    return (lines.join(calls, F.col("IDAtracacao") == F.col("_call"), "left")
+            .select(*lines.columns[:-1], F.year(start).alias("Ano"), F.month(start).alias("Mes"),
+                    "source_year"))
 
 
 def check_primary_key(batch: DataFrame, target: DataFrame, key: str = "IDAtracacao") -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,6 @@ from quayside.functions.text import (BERTHING_FILE_PATTERN, CARGO_FILE_PATTERN,
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Largest number of files whose header table is broadcast to the line scan.
-HEADER_BROADCAST_LIMIT = 100_000
-
 # Dataset names and the file-name patterns that select their export files.
 DATASET_PATTERNS = {"Atracacao": BERTHING_FILE_PATTERN, "Carga": CARGO_FILE_PATTERN}
 
@@ -49,27 +47,28 @@ def path_parts(path: str | Column = "path") -> dict[str, Column]:
     }
 
 
-def discover_files(file_lines: DataFrame) -> DataFrame:
-    """Delivered export files a refresh would read, every delivery, decoys left out.
+def delivered_files(file_lines: DataFrame) -> DataFrame:
+    """Every delivered file: ``path``, ``batch``, ``delivery``, ``file_name``, ``dataset``,
+    ``source_year``, ``received_at`` and ``n_lines`` (header included).
 
-    One row per path whose file name matches a dataset pattern exactly (anchored,
-    case-sensitive): ``path``, ``batch``, ``delivery``, ``file_name``, ``dataset``,
-    ``source_year``, ``received_at`` and ``n_lines`` (header included). Lines are counted
+    A file belongs to a dataset when its name matches that dataset's pattern exactly (anchored,
+    case-sensitive); for all others ``dataset`` and ``source_year`` are NULL. Lines are counted
     with a map-side combined grouping by path.
     """
     files = file_lines.groupBy("path").agg(F.max("received_at").alias("received_at"),
                                            F.count(F.lit(1)).alias("n_lines"))
     parts = path_parts()
-    dataset = None
-    for name, pattern in DATASET_PATTERNS.items():
-        cond = parts["file_name"].rlike(pattern)
-        dataset = F.when(cond, F.lit(name)) if dataset is None else dataset.when(cond, F.lit(name))
-    found = files.select("path", *[v.alias(k) for k, v in parts.items()],
-                         dataset.alias("dataset"), "received_at", "n_lines")
-    return (found.where(F.col("dataset").isNotNull())
-            .select("path", "batch", "delivery", "file_name", "dataset",
-                    F.substring("file_name", 1, 4).try_cast("int").alias("source_year"),
-                    F.col("received_at").cast("timestamp_ntz"), "n_lines"))
+    dataset = F.coalesce(*[F.when(parts["file_name"].rlike(pattern), F.lit(name))
+                           for name, pattern in DATASET_PATTERNS.items()])
+    year = F.when(dataset.isNotNull(), F.substring(parts["file_name"], 1, 4).try_cast("int"))
+    return files.select("path", *[v.alias(k) for k, v in parts.items()],
+                        dataset.alias("dataset"), year.alias("source_year"),
+                        F.col("received_at").cast("timestamp_ntz"), "n_lines")
+
+
+def discover_files(file_lines: DataFrame) -> DataFrame:
+    """Delivered export files a refresh would read, every delivery, decoys left out."""
+    return delivered_files(file_lines).where(F.col("dataset").isNotNull())
 
 
 def latest_deliveries(discovered: DataFrame) -> DataFrame:
@@ -115,6 +114,12 @@ def parse_header(line: str, sep: str = ";") -> list[str]:
     return [header_to_column_py(f) for f in fields]
 
 
+def _arrow_rows(rows: list[tuple], columns: list[tuple[str, pa.DataType]]) -> pa.Table:
+    """Rows as an Arrow table: a DataFrame made of it has a size that the planner knows."""
+    return pa.table([pa.array([row[i] for row in rows], kind)
+                     for i, (_, kind) in enumerate(columns)], names=[name for name, _ in columns])
+
+
 def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict[str, str],
                       required: Sequence[str], sep: str = ";",
                       files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -128,8 +133,8 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
     their lines are not read.
 
     One small job fetches the chosen files with their header lines (one short row per
-    file); the mapped names then travel back to the executors as a per-file table,
-    broadcast to the scan of the lines when its known size allows.
+    file); the mapped names then travel back to the executors as a per-file table whose size
+    the planner knows, so it decides how to join it to the lines.
     ``files`` may pass the already discovered file table (one row per delivered file).
     """
     spark = file_lines.sparkSession
@@ -152,13 +157,13 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
             good.append((r["path"], r["source_file"], r["source_year"], names))
     n_fields = max([len(g[3]) for g in good] or [1])
     columns = sorted({n for g in good for n in g[3]})
-    per_file = spark.createDataFrame(
-        good, "path string, source_file string, source_year int, names array<string>")
-    rejected_df = spark.createDataFrame(rejected, "path string, reasons array<string>")
-    # The per-file table has one row per chosen file and its size is known here.
-    files_side = F.broadcast(per_file) if len(good) <= HEADER_BROADCAST_LIMIT else per_file
+    per_file = spark.createDataFrame(_arrow_rows(good, [
+        ("path", pa.string()), ("source_file", pa.string()), ("source_year", pa.int32()),
+        ("names", pa.list_(pa.string()))]))
+    rejected_df = spark.createDataFrame(_arrow_rows(rejected, [
+        ("path", pa.string()), ("reasons", pa.list_(pa.string()))]))
     data = (file_lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-            .join(files_side, "path")
+            .join(per_file, "path")
             .select("path", "line_no", "source_file", "source_year", "names",
                     split_fields("line", n_fields, sep).alias("_fields")))
 
@@ -183,8 +188,34 @@ def read_berthing_files(file_lines: DataFrame,
 def read_cargo_files(file_lines: DataFrame,
                      files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Cargo export files (``202?Carga.txt``), latest delivery per batch and name."""
-    return read_export_files(file_lines, "Carga", CARGO_INTEGER_COLUMNS, ["IDCarga"],
-                             files=files)
+    return read_export_files(file_lines, "Carga", CARGO_INTEGER_COLUMNS,
+                             ["IDCarga", "IDAtracacao"], files=files)
+
+
+def delivery_outcomes(file_lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    """What a refresh did with every delivered file: one row per ``path`` with ``dataset``,
+    ``source_year``, ``outcome`` and ``n_lines``.
+
+    The outcome is the first that applies: ``ignored`` (not an export file), ``superseded``
+    (the same folder and name has a later delivery), ``rejected`` (``rejected`` names the files
+    whose header could not be matched), ``no_berthing_file`` (cargo of a year without any
+    berthing export) or ``used``.
+    """
+    files = delivered_files(file_lines)
+    exports = files.where(F.col("dataset").isNotNull())
+    marks = [latest_deliveries(exports).select("path", F.lit(True).alias("_latest")),
+             rejected.select("path", F.lit(True).alias("_rejected")).distinct()]
+    years = (exports.where(F.col("dataset") == "Atracacao").select("source_year").distinct()
+             .withColumn("_has_berthings", F.lit(True)))
+    for mark in marks:
+        files = files.join(mark, "path", "left")
+    outcome = (F.when(F.col("dataset").isNull(), "ignored")
+               .when(F.col("_latest").isNull(), "superseded")
+               .when(F.col("_rejected"), "rejected")
+               .when((F.col("dataset") == "Carga") & F.col("_has_berthings").isNull(),
+                     "no_berthing_file").otherwise("used"))
+    return (files.join(years, "source_year", "left")
+            .select("path", "dataset", "source_year", outcome.alias("outcome"), "n_lines"))
 
 
 def with_columns(rows: DataFrame, columns: Sequence[str], types: dict[str, str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import last_segment
+from quayside.operators.warehouse import FACT_BERTHING_SCHEMA
 from quayside.sources.deliveries import strip_bom, split_fields
 
 # Field values read as NULL (exact, case-sensitive).
@@ -20,15 +21,6 @@ NULL_TOKENS = ["", "NA", "null", "NaN"]
 DECIMAL_POINT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# Warehouse columns of the berthing loader file and their types.
-BERTHING_LOADER_COLUMNS = [
-    ("IDAtracacao", "bigint"), ("Tipo_Navegacao", "string"), ("CDTUP", "string"),
-    ("IDBerco", "string"), ("Berco", "string"), ("Porto", "string"), ("Apelido", "string"),
-    ("Complexo_Portuario", "string"), ("Tipo_Autoridade_Portuaria", "string"),
-    ("Data_Atracacao", "date"), ("Data_Chegada", "date"), ("Data_Desatracacao", "date"),
-    ("Ano", "int"), ("Mes", "int"),
-]
-
 # Warehouse columns of the cargo loader file and their types.
 CARGO_LOADER_COLUMNS = [
     ("IDCarga", "bigint"), ("IDAtracacao", "bigint"), ("Origem", "string"),
@@ -80,7 +72,7 @@ def scan_loader_csv(file_lines: DataFrame, file_name: str,
 
 def scan_lake_csv(file_lines: DataFrame, file_name: str = "2021Atracacao.csv") -> DataFrame:
     """The berthing loader files read into typed warehouse columns."""
-    return scan_loader_csv(file_lines, file_name, BERTHING_LOADER_COLUMNS)
+    return scan_loader_csv(file_lines, file_name, FACT_BERTHING_SCHEMA)
 
 
 def scan_loader_cargo_csv(file_lines: DataFrame, file_name: str = "2021Carga.csv") -> DataFrame:

@@ -1,134 +1,45 @@
-"""Cargo enrichment maintained while cargo and berthing rows stream in, in any order.
+"""Cargo enrichment kept up to date while cargo and berthing rows stream in, in any order.
 
-A stateful operator keyed by (``IDAtracacao``, file year) remembers how many times each cargo
-id and each berthing operation start (year, month) has arrived. When rows arrive it emits
-signed changes: a match for every new (cargo, berthing) pair, a NULL-enriched placeholder for
-cargo whose berthing has not arrived, and the placeholder's retraction once it does. Summing the
-signs per output row gives exactly the batch enrichment, repeats multiplied. Cargo rows without
-an id never match and bypass the state. Every change log entry is written per query and
-micro-batch id, so a replayed batch replaces its own entries.
+Either stream only stores the few columns that enrichment needs, one folder per micro-batch, so a
+batch replayed after a restart replaces its own rows. Reading joins both sides as they are then:
+cargo that came before its berthing is matched as soon as the berthing is there, and no state
+has to be held for the rows that still wait.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from quayside.functions.text import file_year
-from quayside.functions.timestamps import parse_export_timestamp
-
-CHANGE_SCHEMA = ("kind string, IDAtracacao long, source_year int, IDCarga long, "
-                 "Ano_Inicio_Operacao int, Mes_Inicio_Operacao int, sign long")
-STATE_SCHEMA = "cargo string, starts string"
-
-
-def _pairs(counts: dict) -> list:
-    return [(json.loads(k), n) for k, n in counts.items()]
-
-
-def _enrich_group(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    id_, year = key
-    cargo, starts = {}, {}
-    if state.exists:
-        stored = state.get
-        cargo, starts = json.loads(stored[0]), json.loads(stored[1])
-    new_cargo, new_starts = {}, {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "c":
-                k = json.dumps(int(row.IDCarga))
-                new_cargo[k] = new_cargo.get(k, 0) + 1
-            else:
-                start = [None if pd.isna(row.Ano) else int(row.Ano),
-                         None if pd.isna(row.Mes) else int(row.Mes)]
-                k = json.dumps(start)
-                new_starts[k] = new_starts.get(k, 0) + 1
-    out = []
-    if new_starts:
-        out.append(("year", None, year, None, None, None, 1))
-    if not starts and new_starts:
-        for c, n in _pairs(cargo):
-            out.append(("row", id_, year, c, None, None, -n))
-    all_starts = dict(starts)
-    for k, n in new_starts.items():
-        all_starts[k] = all_starts.get(k, 0) + n
-    for c, n in _pairs(new_cargo):
-        if all_starts:
-            for (ano, mes), m in _pairs(all_starts):
-                out.append(("row", id_, year, c, ano, mes, n * m))
-        else:
-            out.append(("row", id_, year, c, None, None, n))
-    for c, n in _pairs(cargo):
-        for (ano, mes), m in _pairs(new_starts):
-            out.append(("row", id_, year, c, ano, mes, n * m))
-    for k, n in new_cargo.items():
-        cargo[k] = cargo.get(k, 0) + n
-    state.update((json.dumps(cargo), json.dumps(all_starts)))
-    yield pd.DataFrame(out, columns=["kind", "IDAtracacao", "source_year", "IDCarga",
-                                     "Ano_Inicio_Operacao", "Mes_Inicio_Operacao", "sign"])
 
+from quayside.operators.cargo import enrich_cargo
 
-def keyed_changes(cargo: DataFrame, berthings: DataFrame) -> DataFrame:
-    """Signed changes for cargo and berthing rows with an id (streaming or batch)."""
-    c = cargo.where(F.col("IDAtracacao").isNotNull()).select(
-        F.lit("c").alias("kind"), "IDAtracacao", file_year("source_file").alias("source_year"),
-        "IDCarga", F.lit(None).cast("int").alias("Ano"), F.lit(None).cast("int").alias("Mes"))
-    start = parse_export_timestamp("Data_Inicio_Operacao")
-    b = berthings.select(
-        F.lit("b").alias("kind"), "IDAtracacao", file_year("source_file").alias("source_year"),
-        F.lit(None).cast("long").alias("IDCarga"), F.year(start).cast("int").alias("Ano"),
-        F.month(start).cast("int").alias("Mes"))
-    return c.unionByName(b).groupBy("IDAtracacao", "source_year").applyInPandasWithState(
-        _enrich_group, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+CARGO_COLUMNS = ["IDAtracacao", "IDCarga", "source_file"]
+BERTHING_COLUMNS = ["IDAtracacao", "Data_Inicio_Operacao", "source_file"]
 
 
-def unkeyed_changes(cargo: DataFrame) -> DataFrame:
-    """Placeholders for cargo rows without an id; they never change."""
-    return cargo.where(F.col("IDAtracacao").isNull()).select(
-        F.lit("row").alias("kind"), F.col("IDAtracacao").cast("long"),
-        file_year("source_file").alias("source_year"), F.col("IDCarga").cast("long"),
-        F.lit(None).cast("int").alias("Ano_Inicio_Operacao"),
-        F.lit(None).cast("int").alias("Mes_Inicio_Operacao"), F.lit(1).cast("long").alias("sign"))
+def _store(rows: DataFrame, columns: list[str], folder: str, checkpoint: str):
+    """Start storing the waiting rows of one stream."""
 
+    def batch(new: DataFrame, epoch: int) -> None:
+        new.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
 
-def _log_writer(log: str, name: str):
-    def handle(changes: DataFrame, epoch: int) -> None:
-        (changes.withColumn("query", F.lit(name)).withColumn("epoch", F.lit(epoch))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("query", "epoch").parquet(log))
-    return handle
+    return (rows.select(*columns).writeStream.foreachBatch(batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def maintain_cargo_enrichment(spark: SparkSession, cargo: DataFrame, berthings: DataFrame,
                               log: str, checkpoint: str) -> None:
     """Consume every available cargo and berthing row of the two streams and stop."""
-    queries = [
-        keyed_changes(cargo, berthings).writeStream.foreachBatch(_log_writer(log, "keyed"))
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/keyed")
-        .trigger(availableNow=True).start(),
-        unkeyed_changes(cargo).writeStream.foreachBatch(_log_writer(log, "unkeyed"))
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/unkeyed")
-        .trigger(availableNow=True).start(),
-    ]
-    for q in queries:
-        q.awaitTermination()
+    log, checkpoint = log.rstrip("/"), checkpoint.rstrip("/")
+    queries = [_store(cargo, CARGO_COLUMNS, f"{log}/cargo", f"{checkpoint}/cargo"),
+               _store(berthings, BERTHING_COLUMNS, f"{log}/berthings", f"{checkpoint}/berthings")]
+    for query in queries:
+        query.awaitTermination()
 
 
 def enriched_cargo(spark: SparkSession, log: str) -> DataFrame:
-    """The enrichment the change log describes: rows with a positive total sign, repeated
-    that many times, for file years in which some berthing arrived."""
-    changes = spark.read.parquet(log)
-    years = (changes.where(F.col("kind") == "year").select("source_year").distinct())
-    keys = ["IDAtracacao", "source_year", "IDCarga", "Ano_Inicio_Operacao",
-            "Mes_Inicio_Operacao"]
-    totals = (changes.where(F.col("kind") == "row").groupBy(*keys)
-              .agg(F.sum("sign").alias("n")).where(F.col("n") > 0))
-    return (totals.join(years, "source_year", "left_semi")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-            .select(*keys))
+    """All cargo received so far, with the year and month its berthing began to operate."""
+    cargo, berthings = (spark.read.parquet(f"{log.rstrip('/')}/{side}").drop("epoch")
+                        for side in ("cargo", "berthings"))
+    enriched, _ = enrich_cargo(cargo, berthings)
+    return enriched.select("IDAtracacao", "IDCarga", "source_year", "Ano_Inicio_Operacao",
+                           "Mes_Inicio_Operacao")

@@ -6,7 +6,8 @@ landing folder, whole deliveries at a time. Processed rows are stored partitione
 so a micro-batch rewrites only the partitions of the files it delivers and its work is
 proportional to the batch, not to the history. A small manifest records, per file, the
 delivery time last stored; a delivery older than the stored one is ignored, a newer one
-replaces the file's partition (cleared when the new delivery has no rows). Manifest entries
+replaces the file's partition (cleared when the new delivery has no rows). A delivery whose
+header cannot be matched replaces nothing and is listed in a table of rejected files. Manifest entries
 are written per micro-batch id and partitions are overwritten, so a batch replayed after a
 restart leaves the same state.
 """
@@ -42,7 +43,7 @@ def _stored_deliveries(spark: SparkSession, manifest: str, before: int) -> dict[
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, processed: str,
-                 manifest: str) -> None:
+                 manifest: str, rejects: str) -> None:
     """Store one micro-batch of delivered lines (see the module description)."""
     files = discover_files(batch).where(F.col("dataset") == "Atracacao").collect()
     stored = _stored_deliveries(spark, manifest, epoch)
@@ -55,7 +56,11 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, processed: s
     if not winners:
         return
     paths = [v[1] for v in winners.values()]
-    rows, _ = read_berthing_files(batch.where(F.col("path").isin(paths)))
+    rows, rejected = read_berthing_files(batch.where(F.col("path").isin(paths)))
+    bad = {r["path"] for r in rejected.collect()}
+    if bad:
+        rejected.write.mode("overwrite").parquet(f"{rejects}/epoch={epoch}")
+        winners = {k: v for k, v in winners.items() if v[1] not in bad}
     keys = F.concat_ws("/", F.regexp_extract("path", r"^(.*)/[^/]+/[^/]+$", 1), "source_file")
     rows = process_berthings(rows).withColumn("file_key", keys)
     observation = Observation()
@@ -93,10 +98,11 @@ def ingest_berthing_files(spark: SparkSession, landing: str, output: str,
     """
     processed = f"{output.rstrip('/')}/processed"
     manifest = f"{output.rstrip('/')}/_deliveries"
+    rejects = f"{output.rstrip('/')}/_rejected"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch.persist()
-        ingest_batch(spark, batch, epoch, processed, manifest)
+        ingest_batch(spark, batch, epoch, processed, manifest, rejects)
         batch.unpersist()
 
     reader = spark.readStream.schema(FILE_LINES_SCHEMA)

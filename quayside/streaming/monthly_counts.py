@@ -1,139 +1,59 @@
 """Monthly berthing counts per locality maintained from a stream of export rows.
 
-Rows arrive in any order, including late rows and revisions. A stateful operator keyed by
-port call keeps the winning version of each call (the same rule as ``current_berthings``) and
-emits +1/-1 deltas whenever the winner's (locality, year, month) changes, so a revision that
-moves a call moves its count. Each micro-batch's deltas advance a small counts table stored as
-one version per batch id; a replayed batch rebuilds its own version from the one before, so a
-restart never double counts.
+Rows arrive in any order, including late rows and revisions. A streaming aggregation keeps the
+winning version of each port call (the same rule as ``current_berthings``) and hands on the calls
+whose winner changed. These are stored, one folder per micro-batch, so a batch replayed after a
+restart replaces its own rows. Counting takes the newest stored version of each call: a revision
+that moves a call moves its count.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from quayside.functions.text import file_year
 from quayside.functions.timestamps import parse_export_timestamp
 
-DELTA_SCHEMA = "Localidade string, Ano int, Mes int, delta long"
-STATE_SCHEMA = "order_key string, Localidade string, Ano int, Mes int"
-EPOCH_START = "1970-01-01 00:00:00"
-
-
-def _comparable(parts: list) -> tuple:
-    """Ordering tuple where NULL sorts below every value, field by field."""
-    out = []
-    for p in parts:
-        if isinstance(p, list):
-            out.append(_comparable(p))
-        else:
-            out.append((0,) if p is None else (1, p))
-    return tuple(out)
-
-
-def _order(order_key: str) -> list:
-    # File year, unberthing seconds, unberthing text, then every column as text.
-    d = json.loads(order_key)
-    return [d.get("y"), d.get("t"), d.get("u"), d.get("r") or []]
 
+def current_versions(rows: DataFrame) -> DataFrame:
+    """Per port call, where and when its best version so far was berthed (streaming or batch).
 
-def _latest_version(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    best_key, best, best_text = None, None, None
-    if state.exists:
-        stored = state.get
-        best_text = stored[0]
-        best_key, best = _order(best_text), (stored[1], stored[2], stored[3])
-    previous, previous_text = best, best_text
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            order = _order(row.order_key)
-            if best_key is None or _comparable(order) > _comparable(best_key):
-                best_key, best_text = order, row.order_key
-                best = (row.Localidade, None if pd.isna(row.Ano) else int(row.Ano),
-                        None if pd.isna(row.Mes) else int(row.Mes))
-    if best_text != previous_text:
-        state.update((best_text, best[0], best[1], best[2]))
-    deltas = []
-    if previous != best:
-        if previous is not None and previous[0] is not None and previous[1] is not None:
-            deltas.append((previous[0], previous[1], previous[2], -1))
-        if best[0] is not None and best[1] is not None:
-            deltas.append((best[0], best[1], best[2], 1))
-    yield pd.DataFrame(deltas, columns=["Localidade", "Ano", "Mes", "delta"])
-
-
-def version_deltas(rows: DataFrame) -> DataFrame:
-    """Per port call, the count deltas caused by new export rows (streaming or batch)."""
-    cols = rows.columns
-    unberthed = parse_export_timestamp("Data_Desatracacao")
-    order_key = F.to_json(F.struct(
-        file_year("source_file").alias("y"),
-        F.timestamp_diff("SECOND", F.lit(EPOCH_START).cast("timestamp_ntz"), unberthed)
-        .alias("t"),
-        F.col("Data_Desatracacao").alias("u"),
-        F.array(*[F.col(c).cast("string") for c in cols]).alias("r")))
+    Versions compare by file year, unberthing time, unberthing text and then all columns as
+    text, NULL lowest."""
     berthed = parse_export_timestamp("Data_Atracacao")
-    slim = rows.select("IDAtracacao", order_key.alias("order_key"), "Localidade",
-                       F.year(berthed).cast("int").alias("Ano"),
-                       F.month(berthed).cast("int").alias("Mes"))
-    return slim.groupBy("IDAtracacao").applyInPandasWithState(
-        _latest_version, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _latest_counts(spark: SparkSession, counts: str, before: int | None = None) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(counts)
-    except AnalysisException:
-        return None
-    if before is not None:
-        versions = versions.where(F.col("epoch") < before)
-    newest = versions.agg(F.max("epoch")).collect()[0][0]
-    if newest is None:
-        return None
-    return versions.where(F.col("epoch") == newest).drop("epoch")
+    version = F.struct(
+        file_year("source_file").alias("file_year"),
+        parse_export_timestamp("Data_Desatracacao").alias("unberthed"), "Data_Desatracacao",
+        F.struct(*[F.col(c).cast("string").alias(c) for c in rows.columns]).alias("row"),
+        F.year(berthed).alias("Ano"), F.month(berthed).alias("Mes"))
+    return (rows.groupBy("IDAtracacao").agg(F.max(version).alias("v"))
+            .select("IDAtracacao", F.col("v.row.Localidade").alias("Localidade"), "v.Ano", "v.Mes"))
 
 
-def maintain_monthly_counts(spark: SparkSession, source: DataFrame, counts: str,
+def maintain_monthly_counts(spark: SparkSession, source: DataFrame, versions: str,
                             checkpoint: str) -> None:
     """Consume every available row of the streaming ``source`` and stop.
 
-    ``counts`` holds one version of the counts per micro-batch (``epoch=N``); state and
-    progress live in ``checkpoint``.
+    ``versions`` gets the calls whose current version changed; state and progress live in
+    ``checkpoint``.
     """
-    def handle(deltas: DataFrame, epoch: int) -> None:
-        summed = deltas.groupBy("Localidade", "Ano", "Mes").agg(
-            F.sum("delta").alias("Numero_Atracoes"))
-        previous = _latest_counts(spark, counts, before=epoch)
-        merged = summed if previous is None else previous.unionByName(summed)
-        (merged.groupBy("Localidade", "Ano", "Mes")
-         .agg(F.sum("Numero_Atracoes").alias("Numero_Atracoes"))
-         .where(F.col("Numero_Atracoes") != 0)
-         .withColumn("epoch", F.lit(epoch))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(counts))
+    def handle(changed: DataFrame, epoch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{versions.rstrip('/')}/epoch={epoch}")
 
-    query = (version_deltas(source).writeStream.foreachBatch(handle)
+    query = (current_versions(source).writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def monthly_counts(spark: SparkSession, counts: str) -> DataFrame:
-    """The latest maintained counts: one row per locality, year and month with calls."""
-    latest = _latest_counts(spark, counts)
-    if latest is None:
-        return spark.createDataFrame([], "Localidade string, Ano int, Mes int, "
-                                         "Numero_Atracoes bigint")
-    return latest.where(F.col("Numero_Atracoes") > 0).select(
-        "Localidade", "Ano", "Mes", F.col("Numero_Atracoes").cast("bigint"))
+def monthly_counts(spark: SparkSession, versions: str) -> DataFrame:
+    """One row per locality, year and month with calls, from the newest version of each call."""
+    newest = (spark.read.parquet(versions).groupBy("IDAtracacao")
+              .agg(F.max(F.struct("epoch", "Localidade", "Ano", "Mes")).alias("v"))
+              .select("v.Localidade", "v.Ano", "v.Mes"))
+    return (newest.where("Localidade IS NOT NULL AND Ano IS NOT NULL")
+            .groupBy("Localidade", "Ano", "Mes").agg(F.count(F.lit(1)).alias("Numero_Atracoes")))
 
 
 def berthing_stream(spark: SparkSession, landing: str, schema: T.StructType | str,

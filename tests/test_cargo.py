@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import golden
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 from quayside.jobs import berthings as berthing_jobs
 from quayside.jobs import cargo as jobs

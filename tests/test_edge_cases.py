@@ -67,7 +67,7 @@ def test_header_only_berthing_file_keeps_its_years_cargo(spark):
              ("b/x/a/2024Carga.txt", 1, cargo_header), ("b/x/a/2024Carga.txt", 2, "8;1")]
     df = spark.createDataFrame(lines, "path string, line_no bigint, line string").selectExpr(
         "*", "timestamp_ntz'2024-01-15 00:00:00' AS received_at")
-    berthing_rows, cargo_rows, years = delivered_rows(df)
+    berthing_rows, cargo_rows, years, _ = delivered_rows(df)
     enriched, dropped = enrich_cargo(cargo_rows, berthing_rows, years)
     assert [(r.IDCarga, r.Ano_Inicio_Operacao) for r in enriched.collect()] == [(7, None)]
     assert [(r.source_year, r.n_rows) for r in dropped.collect()] == [(2024, 1)]

@@ -7,7 +7,7 @@ import re
 import unicodedata
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 from quayside.jobs import files as jobs
 from quayside.sources import deliveries

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 from quayside.jobs import intervals as jobs
 from quayside.operators import intervals as ops

@@ -48,8 +48,23 @@ def test_anomalies_are_flagged_in_their_group(spark):
     assert [r.IDAtracacao for r in flagged] == [99]
 
 
+def test_every_duration_is_judged(spark):
+    # Made-up calls: a large group, a small one, one of equal durations and one without a type.
+    rows = [(i, "T1", "Cabotagem", 3600 + 60 * (i % 5)) for i in range(20)]
+    rows += [(30 + i, "T2", "Longo Curso", 7200 + i) for i in range(3)]
+    rows += [(40 + i, "T3", "Interior", 1800) for i in range(12)]
+    rows += [(60, "T1", None, 500000), (61, "T1", None, None), (62, None, None, 3600)]
+    df = spark.createDataFrame(rows, "IDAtracacao bigint, CDTUP string, "
+                                     "Tipo_de_Navegacao_da_Atracacao string, TOperacao_s bigint")
+    scores = {r.IDAtracacao: r.robust_z
+              for r in models.score_durations(df, stages=["TOperacao"]).collect()}
+    assert set(scores) == {r[0] for r in rows if r[3] is not None}
+    assert all(z is not None for z in scores.values())
+    assert scores[60] > models.ANOMALY_THRESHOLD
+
+
 def test_forecast_matches_sql(spark, sf01):
-    from conftest import assert_same_rows, duck
+    from comparing import assert_same_rows, duck
 
     from quayside.jobs import models as jobs
     assert_same_rows(jobs.forecast_monthly_berthings(spark, sf01).collect(),

@@ -59,6 +59,6 @@ def test_rank_solves_the_fixed_point(spark, sf01):
 
 
 def test_components_match_sql(spark, sf01):
-    from conftest import assert_same_rows, duck
+    from comparing import assert_same_rows, duck
     assert_same_rows(jobs.cabotage_network_components(spark, sf01).collect(),
                      duck(sf01).sql(jobs.CABOTAGE_NETWORK_COMPONENTS_SQL).fetchall())

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 from quayside.jobs import berthings as jobs
 from quayside.jobs import publishing
@@ -13,7 +13,6 @@ ORACLES = [
     (jobs.enrich_cargo, jobs.ENRICH_CARGO_SQL),
     (publishing.export_named_files, publishing.EXPORT_NAMED_FILES_SQL),
     (publishing.publish_to_lake, publishing.PUBLISH_TO_LAKE_SQL),
-    (publishing.refresh_changed_years, publishing.REFRESH_CHANGED_YEARS_SQL),
     (publishing.full_refresh, publishing.FULL_REFRESH_SQL),
 ]
 

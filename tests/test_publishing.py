@@ -76,7 +76,7 @@ def test_refresh_stores_cargo_enriched_from_raw_rows(spark, sf01, scratch):
     lines = read_table(spark, sf01, "file_lines")
     out = os.path.join(scratch, "refresh-enrichment")
     refresh.full_refresh(spark, lines, out)
-    berthing_rows, cargo_rows, years = delivered_rows(lines)
+    berthing_rows, cargo_rows, years, _ = delivered_rows(lines)
     expected, _ = enrich_cargo(cargo_rows, berthing_rows, years)
     cols = ["IDCarga", "IDAtracacao", "source_year", "Ano_Inicio_Operacao", "Mes_Inicio_Operacao"]
     stored = spark.read.parquet(f"{out}/Carga").select(*cols)
@@ -85,19 +85,72 @@ def test_refresh_stores_cargo_enriched_from_raw_rows(spark, sf01, scratch):
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
 
 
-def test_changed_years_leave_unchanged_years_untouched(spark, sf01, scratch):
-    lines = read_table(spark, sf01, "file_lines")
+def test_changed_years_leave_unchanged_years_untouched(spark, data_root, scratch):
+    lines = read_table(spark, f"{data_root}/sf0.001", "file_lines")
     out, manifest = os.path.join(scratch, "cy-out"), os.path.join(scratch, "cy-manifest")
-    status = {(r.file_name, r.status, r.rebuild)
-              for r in refresh.refresh_changed_years(spark, lines, out, manifest).collect()}
-    unchanged = sorted(int(name[:4]) for name, st, rebuild in status
-                       if name.endswith("Atracacao.txt") and not rebuild)
-    assert unchanged, status
-    folder = os.path.join(out, "Atracacao", f"source_year={unchanged[0]}")
-
-    def stamps():
+    refresh.refresh_changed_years(spark, lines, out, manifest)
+
+    def stamps(year):
+        folder = os.path.join(out, "Atracacao", f"source_year={year}")
         return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
 
-    before = stamps()
-    refresh.refresh_changed_years(spark, lines, out, manifest)
-    assert stamps() == before
+    before = {year: stamps(year) for year in (2021, 2022, 2023)}
+    longer = lines.selectExpr(
+        "path", "line_no", "CASE WHEN path LIKE '%/2022Atracacao.txt' AND line_no = 2 "
+        "THEN concat(line, ' ') ELSE line END AS line", "received_at")
+    status = refresh.refresh_changed_years(spark, longer, out, manifest).collect()
+    assert {(r.file_name, r.rebuild) for r in status if r.status == "changed"} == {
+        ("2022Atracacao.txt", True)}
+    assert all(r.rebuild for r in status if r.file_name == "2022Carga.txt")
+    assert stamps(2021) == before[2021] and stamps(2023) == before[2023]
+    assert stamps(2022) != before[2022]
+
+
+def _with_header_only(lines, path, header):
+    """The lines, and one more delivery of a file that has only a header (made up)."""
+    return lines.unionByName(lines.sparkSession.createDataFrame(
+        [(path, 1, header)], "path string, line_no bigint, line string").selectExpr(
+            "*", "timestamp_ntz'2030-01-01 00:00:00' AS received_at"))
+
+
+def test_unmatched_header_keeps_the_stored_year(spark, data_root, scratch):
+    lines = read_table(spark, f"{data_root}/sf0.001", "file_lines").select(
+        "path", "line_no", "line", "received_at")
+    out, lake = os.path.join(scratch, "bad-header"), os.path.join(scratch, "bad-header-lake")
+    refresh.full_refresh(spark, lines, out, lake)
+    before = spark.read.parquet(f"{out}/Atracacao").where("source_year = 2021").count()
+    folder = next(r.path for r in lines.select("path").distinct().collect()
+                  if r.path.endswith("/2021Atracacao.txt")).rsplit("/", 2)[0]
+    bad = f"{folder}/z/2021Atracacao.txt"
+    refresh.full_refresh(spark, _with_header_only(lines, bad, "Codigo;CDTUP"), out, lake)
+    assert before > 0
+    assert spark.read.parquet(f"{out}/Atracacao").where("source_year = 2021").count() == before
+    assert spark.read.parquet(f"{lake}/Atracacao").where("source_year = 2021").count() == before
+    outcomes = {r.path: r.outcome for r in refresh.last_deliveries(spark, out).collect()}
+    assert outcomes[bad] == "rejected"
+    assert set(outcomes) == {r.path for r in lines.select("path").distinct().collect()} | {bad}
+
+
+def test_lake_drops_years_that_processed_data_no_longer_has(spark, scratch):
+    processed, lake = os.path.join(scratch, "gone"), os.path.join(scratch, "gone-lake")
+    rows = process_berthings(golden.berthings(spark))
+    sinks.write_year_partitions(rows, processed, [2021, 2023])
+    sinks.publish_to_lake(spark, {"Atracacao": processed}, lake)
+    sinks.write_year_partitions(rows.where("source_year = 2023"), processed, [2021, 2023])
+    report = sinks.publish_to_lake(spark, {"Atracacao": processed, "Carga": f"{processed}-none"},
+                                   lake).collect()
+    assert sorted(tuple(r) for r in report) == [
+        ("Atracacao", 2021, "missing", 0), ("Atracacao", 2022, "missing", 0),
+        ("Atracacao", 2023, "ok", 4), ("Carga", 2021, "missing", 0), ("Carga", 2022, "missing", 0),
+        ("Carga", 2023, "missing", 0)]
+    assert spark.read.parquet(f"{lake}/Atracacao").where("source_year = 2021").count() == 0
+
+
+def test_second_run_on_the_same_files_rebuilds_nothing(spark, data_root, scratch):
+    lines = read_table(spark, f"{data_root}/sf0.001", "file_lines")
+    out, manifest = os.path.join(scratch, "twice"), os.path.join(scratch, "twice-manifest")
+    first = refresh.refresh_changed_years(spark, lines, out, manifest).collect()
+    assert first and all(r.status == "new" and r.rebuild for r in first)
+    again = refresh.refresh_changed_years(spark, lines, out, manifest).collect()
+    assert len(again) == len(first)
+    assert all(r.status == "unchanged" and not r.rebuild for r in again)

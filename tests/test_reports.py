@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import golden
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 from quayside.jobs import reports as jobs
 from quayside.operators import reports

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 from quayside.jobs import berthing_stats, berthings, cargo, intervals, quality, reports
 from quayside.operators import berthing_stats as stats_sql

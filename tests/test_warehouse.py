@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 from quayside.jobs import warehouse as jobs
 from quayside.operators import warehouse as ops
@@ -79,6 +79,54 @@ def test_warehouse_load_refuses_bad_batches_only(spark, scratch):
                                                                           (11, None)]
 
 
+def test_second_load_of_a_batch_is_refused(spark, scratch):
+    # Made-up loader files, valid on their own.
+    files = {"x/a/2022Carga.csv": ["IDCarga,IDAtracacao,Origem,Destino,Tipo_Operacao,"
+                                   "Peso_Liquido,Ano,Mes", "10,1,T1,X0001,Cabotagem,1.5,2022,1"],
+             "x/a/2022Atracacao.csv": [BERTHING_HEADER, "7,Cabotagem,T1,B1,Cais,P,A,C,D,"
+                                       "2022-01-01,2022-01-01,2022-01-02,2022,1"]}
+    none = spark.createDataFrame([], "IDAtracacao bigint")
+    reports = [plan.warehouse_load(spark, _lines(spark, files), none, f"{scratch}/load-twice",
+                                   year=2022)[0].collect() for _ in range(2)]
+    assert [[(r.status, r.n_loaded) for r in report] for report in reports] == [
+        [("loaded", 1), ("loaded", 1)], [("refused", 0), ("refused", 0)]]
+    for table, key in (("atracacao_fato", 7), ("carga_fato", 10)):
+        assert spark.read.parquet(f"{scratch}/load-twice/facts/{table}").count() == 1
+        keys = spark.read.parquet(f"{scratch}/load-twice/violations/{table}/*/keys").collect()
+        assert [(r[0], r.violation, r.n_rows) for r in keys] == [(key, "loaded", 1)]
+
+
+def test_refused_batch_keeps_its_violations(spark, scratch):
+    # A made-up batch with a repeated key, an over-long text and a date that does not exist.
+    row = "5,{},T1,B1,Cais,P,A,C,D,{},2021-01-01,2021-01-02,2021,1"
+    files = {"x/a/2021Atracacao.csv": [BERTHING_HEADER, row.format("x" * 101, "2021-02-30"),
+                                       row.format("x", "2021-01-01")]}
+    plan.warehouse_load(spark, _lines(spark, files), spark.createDataFrame(
+        [], "IDAtracacao bigint"), f"{scratch}/load-bad")
+    stored = f"{scratch}/load-bad/violations/atracacao_fato/*"
+    assert [tuple(r) for r in spark.read.parquet(f"{stored}/keys").collect()] == [
+        (5, "repeated", 2)]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{stored}/types").collect()) == [
+        ("Data_Atracacao", "not_convertible", 1), ("Tipo_Navegacao", "too_long", 1)]
+
+
+def test_processed_years_load_once(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    once = jobs.load_processed_years(spark, sf, (2021, 2022, 2023)).collect()
+    twice = jobs.load_processed_years(spark, sf).collect()
+    assert sorted(map(repr, once)) == sorted(map(repr, twice))
+    calls = jobs.conform_to_fact(spark, sf).count()
+    assert sum(r.n_rows for r in once if r.target == "atracacao_fato") == calls
+
+
+def test_merged_facts_have_one_stable_table(spark, data_root):
+    for _ in range(2):
+        merged = jobs.merge_fact_berthings(spark, f"{data_root}/sf0.001")
+        table = spark.table(jobs.MERGED_FACT_TABLE)
+        assert sorted(map(repr, table.collect())) == sorted(
+            map(repr, merged.drop("merge_action").collect()))
+
+
 def test_missing_loader_file_is_a_failed_download(spark, scratch):
     files = {"x/a/2021Carga.csv": ["IDCarga,IDAtracacao,Origem,Destino,Tipo_Operacao,"
                                    "Peso_Liquido,Ano,Mes", "10,1,T1,X0001,Cabotagem,1.5,2021,1"]}
