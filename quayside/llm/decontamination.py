@@ -85,7 +85,8 @@ class Phrases:
         terms, first = terms_of(pa.array([text for _, text in items], pa.string()))
         counts = np.diff(first)
         per_item = np.where(counts > 0, np.maximum(counts - window + 1, 1), 0)
-        self.item = np.repeat([item for item, _ in items], per_item).astype(np.int64)
+        self.items, number = np.unique([item for item, _ in items], return_inverse=True)
+        self.item = np.repeat(number, per_item)
         row = np.repeat(np.arange(len(items)), per_item)
         begin = first[:-1][row] + np.arange(len(row)) - np.repeat(
             np.cumsum(per_item) - per_item, per_item)
@@ -130,8 +131,11 @@ def find_phrases(segment: dict, phrases: Phrases, slop: int) -> tuple[np.ndarray
     window = np.repeat(np.arange(len(windows)), size)
     start = positions[np.repeat(heads[term] - np.cumsum(size) + size, size)
                       + np.arange(int(size.sum()))] - rarest[window]
-    exact = start >= 0
-    window, start, exact = window[exact], start[exact], exact[exact]
+    # The rarest term may itself stand off its place, by as much as any other.
+    shift = np.tile(np.arange(-slop, slop + 1), len(start))
+    window, start = np.repeat(window, 2 * slop + 1), np.repeat(start, 2 * slop + 1) + shift
+    exact = shift == 0
+    window, start, exact = window[start >= 0], start[start >= 0], exact[start >= 0]
     for rank in range(1, terms.shape[1]):
         offset = rarest_first[window, rank]
         term = terms[window, offset]
@@ -153,7 +157,7 @@ def match_phrases(index: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     Returns one row per indexed document: ``doc_id``, ``n_words``, ``n_hit`` (words inside any
     exact occurrence), ``items`` (sorted ids of items with an exact occurrence) and
-    ``near_items`` (of those with an occurrence whose words stand up to ``slop`` places off).
+    ``near_items`` (of the other items with a window whose words stand up to ``slop`` places off).
     """
     if window > WINDOW:
         raise ValueError(f"the index keeps documents {WINDOW} words apart")
@@ -183,12 +187,16 @@ def _documents(segment: dict, phrases: Phrases, slop: int) -> pa.RecordBatch:
     np.add.at(depth, start[exact], 1)
     np.add.at(depth, start[exact] + phrases.length[found[exact]], -1)
     covered = np.concatenate([[0], np.cumsum(np.cumsum(depth) > 0)])
-    n_docs = len(first) - 1
+    # Pairs of document and item as single numbers.
+    n_items = max(len(phrases.items), 1)
+    pairs = doc * n_items + phrases.item[found]
+    exactly = np.unique(pairs[exact])
     items = []
-    for chosen in (exact, ~exact):
-        pairs = np.unique(np.stack([doc[chosen], phrases.item[found[chosen]]], 1), axis=0)
-        ends = np.searchsorted(pairs[:, 0], np.arange(n_docs + 1))
-        items.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs[:, 1])))
+    for chosen in (exactly, np.setdiff1d(pairs, exactly)):
+        ends = np.searchsorted(chosen, np.arange(len(first)) * n_items)
+        items.append(pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()),
+            pa.array(phrases.items[chosen % n_items].astype(np.int64), pa.int64())))
     gap = WINDOW + slop
     return pa.RecordBatch.from_arrays([
         pa.array(segment["doc_ids"], pa.int64()), pa.array(np.diff(first) - gap),

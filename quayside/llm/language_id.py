@@ -32,9 +32,9 @@ STRETCH = 2048
 
 UNKNOWN = "und"
 
-# Above this estimate, in bits per letter, a text is in none of the learned languages: its
-# phrases are shorter than two letters. Texts below the length are too short to tell.
-FOREIGN_BITS = 8.0
+# A text whose phrases have fewer letters than this on average is in none of the learned
+# languages. Texts below the length are too short to tell.
+FOREIGN_PHRASE = 1.6
 FOREIGN_CHARACTERS = 40
 
 
@@ -116,15 +116,17 @@ class LanguageModel:
         return table
 
     def _table(self, letters: np.ndarray) -> np.ndarray:
-        """Moves by state and symbol: the next state's row, or the complement of the row reached
-        when a new phrase starts with the symbol."""
+        """Moves by state and symbol: the row of the next state, or its complement if a new phrase
+        begins with the symbol.
+
+        The last state follows a symbol that no phrase contains: whatever is read next begins a
+        phrase."""
         moves = suffix_automaton(self.symbol_table()[letters].tolist())
-        table = np.full((len(moves), self.width), -1, np.int64)
+        table = np.full((len(moves) + 1, self.width), -1, np.int64)
         for state, row in enumerate(moves):
             for symbol, target in row.items():
                 table[state, symbol] = target
-        first = np.maximum(table[0], 0)
-        # A symbol that no phrase contains is a phrase of its own, read from the start again.
+        first = np.where(table[0] >= 0, table[0], len(moves))
         table = np.where(table >= 0, table * self.width, ~(first * self.width))
         return table.astype(np.int32).reshape(-1)
 
@@ -142,25 +144,28 @@ class LanguageModel:
         symbols = self.symbol_table()[points]
         open_at = np.searchsorted(-size, -np.arange(STRETCH), side="left")
         total = np.zeros((len(texts), len(self.languages)), np.int64)
-        states = np.zeros((len(self.languages), len(row)), np.int32)
-        ended = np.ones((len(self.languages), len(row)), np.int32)  # the last phrase
+        begun = np.zeros((len(self.languages), len(row)), np.int32)
+        states = np.empty_like(begun)
+        states[:] = np.array([len(t) - self.width for t in self.tables], np.int32)[:, None]
         for step in range(int(size.max(initial=0))):
             n = open_at[step]
             symbol = symbols[begin[:n] + step]
-            for state, count, table in zip(states, ended, self.tables):
+            for state, count, table in zip(states, begun, self.tables):
                 move = table[state[:n] + symbol]
-                new = move >> 31  # -1 where a phrase ended
+                new = move >> 31  # -1 where a phrase begins
                 count[:n] -= new
                 state[:n] = move ^ new
-        for i, count in enumerate(ended):
+        for i, count in enumerate(begun):
             total[:, i] = np.bincount(row, count, minlength=len(texts))
         return total, counts
 
-    def estimates(self, texts: list[str]) -> np.ndarray:
-        """Estimated bits per letter, by text and language; infinite without any letter."""
+    def estimates(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """By text and language, the estimated bits per letter (infinite without any letter) and
+        the mean letters of a phrase."""
         total, counts = self.phrases(texts)
         with np.errstate(divide="ignore", invalid="ignore"):
-            return np.where(counts[:, None] > 0, total * self.bits / counts[:, None], np.inf)
+            bits = np.where(counts[:, None] > 0, total * self.bits / counts[:, None], np.inf)
+            return bits, counts[:, None] / total
 
 
 def learn_languages(documents: DataFrame, documents_per_language: int = SAMPLE_DOCUMENTS,
@@ -185,20 +190,21 @@ def learn_languages(documents: DataFrame, documents_per_language: int = SAMPLE_D
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``bits`` to documents with a ``text`` column.
+    """Add ``lang_pred``, ``score`` and ``phrase`` to documents with a ``text`` column.
 
     ``lang_pred`` is the learned language with the lowest estimate, or ``und`` for a text that is
     null or has no letter. ``score`` is 1 less the share of the lowest in the second lowest
-    estimate: 0 for a tie, near 1 for a clear case (1 if only one language is known). ``bits``
-    is the lowest estimate, null for ``und``. Columns of these names are replaced; repeated rows
-    are kept.
+    estimate: 0 for a tie, near 1 for a clear case (1 if only one language is known). ``phrase``
+    is the mean length of the phrases in that language, null for ``und``. Columns of these names
+    are replaced; repeated rows are kept.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
-    kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("bits", pa.float64())])
+    kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("phrase", pa.float64())])
 
     def block(texts: pa.Array) -> pa.Array:
         model = sent.value
-        bits = model.estimates([text or "" for text in texts.to_pylist()])
+        bits, phrases = model.estimates([text or "" for text in texts.to_pylist()])
+        phrases = np.column_stack([phrases, np.zeros(len(phrases))])
         bits = np.column_stack([bits, np.full((len(bits), 2), np.inf)])
         best = bits.argmin(axis=1)
         low, second = np.partition(bits, 1, axis=1)[:, :2].T
@@ -207,13 +213,14 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         names = [*model.languages, UNKNOWN]
         return pa.StructArray.from_arrays([
             pa.array([names[i] if k else UNKNOWN for i, k in zip(best, known)], pa.string()),
-            pa.array(score), pa.array(low, mask=~known)], fields=list(kind))
+            pa.array(score),
+            pa.array(phrases[np.arange(len(best)), np.where(known, best, -1)], mask=~known)], fields=list(kind))
 
-    @F.arrow_udf("lang_pred string, score double, bits double")
+    @F.arrow_udf("lang_pred string, score double, phrase double")
     def predict(texts: pa.Array) -> pa.Array:
         return map_blocks(texts, block, kind)
 
-    kept = [c for c in documents.columns if c.lower() not in ("lang_pred", "score", "bits")]
+    kept = [c for c in documents.columns if c.lower() not in ("lang_pred", "score", "phrase")]
     return (documents.select(*kept, predict("text").alias("_language"))
             .select(*kept, "_language.*"))
 
@@ -231,5 +238,5 @@ def keep_known_languages(documents: DataFrame) -> DataFrame:
     seen = identify(documents.toDF(*names).withColumn("text", F.col(
         names[documents.columns.index("text")])), model)
     known = (F.col("lang_pred") != UNKNOWN) & (
-        (F.col("bits") <= FOREIGN_BITS) | (F.length("text") < FOREIGN_CHARACTERS))
+        (F.col("phrase") >= FOREIGN_PHRASE) | (F.length("text") < FOREIGN_CHARACTERS))
     return seen.where(known).select(*names).toDF(*documents.columns)
