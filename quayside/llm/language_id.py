@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.utf8 import map_blocks
+from quayside.session import share_package
 
 # The labelled sample: documents per language, and characters from the middle of each.
 SAMPLE_DOCUMENTS = 96
@@ -198,6 +199,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     is the mean length of the phrases in that language, null for ``und``. Columns of these names
     are replaced; repeated rows are kept.
     """
+    share_package(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(model)
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("phrase", pa.float64())])
 

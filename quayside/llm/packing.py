@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from quayside.llm.utf8 import byte_class, map_blocks, runs, text_bytes, words
 from quayside.session import run_location
@@ -33,6 +33,9 @@ END_ID = 1
 DIMENSIONS = 4
 CURVE_BITS = 15
 
+# The last of the Latin letters, which are single code points in composed text.
+LAST_LATIN = "\u024f"
+
 # Distinct words a worker remembers the ids of; it starts anew when they are more.
 REMEMBERED_WORDS = 500_000
 
@@ -45,6 +48,16 @@ MARK = byte_class((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x3B), (0x3D, 0x3D), (0x3F,
                   (0x5B, 0x60), (0x7B, 0x7B), (0x7D, 0x7E))
 
 
+class ByteLetters(dict):
+    """For each letter, how byte-level tokenizers write its UTF-8 bytes; filled on demand."""
+
+    writer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = self.writer.pre_tokenize_str(chr(letter))[0][0]
+        return self[letter]
+
+
 class WordTokens:
     """Token ids of texts by a tokenizer that treats words on their own.
 
@@ -55,11 +68,14 @@ class WordTokens:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.letters = ByteLetters()
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, word: bytes) -> list[int]:
-        if word.isalpha():  # ASCII letters only: no normalising or splitting to do
-            return [token.id for token in self.model.tokenize(word.lower().decode())]
+        lower = word.decode().lower()
+        if lower.isalpha() and max(lower) <= LAST_LATIN:  # no normalising or splitting to do
+            lower = lower if lower.isascii() else lower.translate(self.letters)
+            return [token.id for token in self.model.tokenize(lower)]
         return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import share_package
+
 END = b"\r\n"
 RECORD_END = "\r\n\r\n"
 
@@ -93,6 +95,7 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
     Of pages with equal payloads of at least ``revisit_bytes`` the one with the largest id is
     stored; the others refer to it. Other columns are ignored.
     """
+    share_package(pages.sparkSession)
     stored = (pages.select("page_id", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
               .withColumn("digest", F.sha1("payload")))
     last = stored.groupBy("digest").agg(F.max("page_id").alias("last_id"))
@@ -129,6 +132,8 @@ def _number(name: str | None) -> int | None:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record or segment; ``record_id`` is the origin's for continuations."""
 
+    share_package(spark)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in RECORDS.split(", ")]
         types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int32(),
