@@ -64,9 +64,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while summary != before:
         both = links.unionByName(links.select(F.col("parent").alias("child"),
                                               F.col("child").alias("parent")))
-        lowest = both.groupBy("child").agg(F.least("child", F.min("parent")).alias("low"))
-        larger = (both.join(lowest, "child").where(F.col("parent") >= F.col("child"))
-                  .select(F.col("parent").alias("child"), F.col("low").alias("parent")))
+        lowest = both.groupBy(F.col("child").alias("parent")).agg(
+            F.least("child", F.min("parent")).alias("low"))
+        # Only links are joined, by the end they share: a node with very many links is then a
+        # plain skewed join, which adaptive execution splits.
+        larger = links.join(lowest, "parent").select("child", F.col("low").alias("parent"))
         lowest = larger.groupBy("child").agg(F.min("parent").alias("low"))
         smaller = larger.join(lowest, "child").select(
             F.explode(F.array("child", "parent")).alias("child"), F.col("low").alias("parent"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,7 +32,26 @@ def build_session(app_name: str = "quayside", master: str | None = None,
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    share_package(spark)
+    return spark
+
+
+# Applications whose executors have the package.
+_SHARED: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, which import it to run its Python steps."""
+    application = spark.sparkContext.applicationId
+    if application not in _SHARED:
+        package = os.path.dirname(os.path.abspath(__file__))
+        if os.path.isdir(package):  # else it came in a ZIP file, which Spark has sent already
+            archive = shutil.make_archive(
+                os.path.join(tempfile.mkdtemp(prefix="quayside-"), "quayside"), "zip",
+                os.path.dirname(package), os.path.basename(package))
+            spark.sparkContext.addPyFile(archive)
+        _SHARED.add(application)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,15 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that need to cut lineage or keep intermediate tables write below this folder, never
     to a machine-local temporary folder. It is read from ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory). Only when the session names none does it fall back to a
-    folder inside the session's warehouse location, which is shared storage as well.
+    context's checkpoint directory). A session on one machine that names none uses a folder
+    inside its warehouse location; a cluster must name one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    share_package(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
