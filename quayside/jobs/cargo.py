@@ -14,38 +14,40 @@ from quayside.sources.tables import read_table
 
 def cargo_tonnage_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly tons by direction and cargo nature, dated by operation start."""
-    return ops.cargo_tonnage_monthly(current_cargo_tons(spark, tables_dir),
+    return ops.cargo_tonnage_monthly(current_cargo_tons(spark, tables_dir, "Sentido",
+                                                        "Natureza_da_Carga"),
                                      parsed_current_berthings(spark, tables_dir))
 
 
 def commodity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 commodities by tons in each operation year."""
-    return ops.commodity_ranking(current_cargo_tons(spark, tables_dir),
+    return ops.commodity_ranking(current_cargo_tons(spark, tables_dir, "CDMercadoria"),
                                  parsed_current_berthings(spark, tables_dir),
                                  read_table(spark, tables_dir, "commodities"))
 
 
 def terminal_throughput_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 terminals by tons in each operation year."""
-    return ops.terminal_throughput_top10(current_cargo_tons(spark, tables_dir),
+    return ops.terminal_throughput_top10(current_cargo_tons(spark, tables_dir, "TEU"),
                                          parsed_current_berthings(spark, tables_dir))
 
 
 def origin_destination_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly tons and lines between each origin and destination."""
-    return ops.origin_destination_flows(current_cargo_tons(spark, tables_dir),
+    return ops.origin_destination_flows(current_cargo_tons(spark, tables_dir, "Origem", "Destino"),
                                         parsed_current_berthings(spark, tables_dir))
 
 
 def container_teu_by_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly full and empty container volume per terminal."""
-    return ops.container_teu_by_terminal(current_cargo_tons(spark, tables_dir),
+    return ops.container_teu_by_terminal(current_cargo_tons(spark, tables_dir, "ConteinerEstado",
+                                                            "TEU", "QTCarga"),
                                          parsed_current_berthings(spark, tables_dir))
 
 
 def cargo_per_berthing_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, tons and commodities per port call id."""
-    return ops.cargo_per_berthing_stats(current_cargo_tons(spark, tables_dir),
+    return ops.cargo_per_berthing_stats(current_cargo_tons(spark, tables_dir, "CDMercadoria"),
                                         raw_berthings(spark, tables_dir))
 
 
@@ -65,13 +67,15 @@ def terminal_productivity_ranking(spark: SparkSession, tables_dir: str) -> DataF
 
 def orphan_cargo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cargo lines that cannot be tied to any berthing."""
-    return ops.orphan_cargo(current_cargo(raw_cargo(spark, tables_dir)),
+    return ops.orphan_cargo(current_cargo(
+        raw_cargo(spark, tables_dir), "IDAtracacao", "source_file"),
                             raw_berthings(spark, tables_dir))
 
 
 def cargo_year_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cargo lines whose file year disagrees with their berthing's years."""
-    return ops.cargo_year_mismatch(current_cargo(raw_cargo(spark, tables_dir)),
+    return ops.cargo_year_mismatch(current_cargo(
+        raw_cargo(spark, tables_dir), "IDAtracacao", "source_file"),
                                    parsed_current_berthings(spark, tables_dir))
 
 
@@ -94,18 +98,19 @@ def ytd_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cargo_direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded against unloaded tons per terminal and operation year."""
-    return ops.cargo_direction_balance(current_cargo_tons(spark, tables_dir),
+    return ops.cargo_direction_balance(current_cargo_tons(spark, tables_dir, "Sentido"),
                                        parsed_current_berthings(spark, tables_dir))
 
 
 def tonnage_quantiles_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of line tons per commodity."""
-    return ops.tonnage_quantiles_by_commodity(current_cargo_tons(spark, tables_dir))
+    return ops.tonnage_quantiles_by_commodity(
+        current_cargo_tons(spark, tables_dir, "CDMercadoria"))
 
 
 def terminal_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls, waits, time at berth, tons and TEU per terminal and berthing month."""
-    return ops.terminal_monthly_summary(current_cargo_tons(spark, tables_dir),
+    return ops.terminal_monthly_summary(current_cargo_tons(spark, tables_dir, "TEU"),
                                         parsed_current_berthings(spark, tables_dir))
 
 

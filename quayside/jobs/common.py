@@ -59,6 +59,8 @@ def parsed_current_berthings(spark: SparkSession, tables_dir: str,
     return _CURRENT[key]
 
 
-def current_cargo_tons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current cargo (one row per ``IDCarga``) with parsed ``tons``."""
-    return with_tons(current_cargo(raw_cargo(spark, tables_dir)))
+def current_cargo_tons(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Current cargo (one row per ``IDCarga``) with ``IDAtracacao``, parsed ``tons`` and the
+    given columns."""
+    return with_tons(current_cargo(raw_cargo(spark, tables_dir), "IDAtracacao", "Peso_Liquido",
+                                   *columns))

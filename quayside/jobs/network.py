@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.jobs.common import current_cargo_tons, raw_cargo
 from quayside.operators import graph
-from quayside.operators.cargo import current_cargo
 from quayside.sources.tables import read_table
 
 
 def cabotage_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the coastal-shipping network of terminals."""
-    return graph.cabotage_network_components(current_cargo(raw_cargo(spark, tables_dir)),
+    return graph.cabotage_network_components(raw_cargo(spark, tables_dir),
                                              read_table(spark, tables_dir, "terminals"))
 
 
 def port_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terminals ranked by damped random-walk score over tonnage flows."""
-    return graph.port_rank(current_cargo_tons(spark, tables_dir),
+    return graph.port_rank(current_cargo_tons(spark, tables_dir, "Origem", "Destino"),
                            read_table(spark, tables_dir, "terminals"))
 
 

@@ -77,7 +77,8 @@ def load_processed_years(spark: SparkSession, tables_dir: str,
     what they hold per month. A year named twice is refused the second time."""
     current = with_source_year(current_berthings(raw_berthings(spark, tables_dir)))
     starts = parsed_current_berthings(spark, tables_dir).select("IDAtracacao", "Data_Inicio_Operacao")
-    cargo = current_cargo_tons(spark, tables_dir)
+    cargo = current_cargo_tons(spark, tables_dir, "Origem", "Destino", "Tipo_Operacao_da_Carga",
+                               "source_file")
     batches = {
         "atracacao_fato": ops.conform_to_fact(current, "source_year"),
         "carga_fato": ops.cargo_facts(cargo, starts),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import file_year
 from quayside.functions.timestamps import (elapsed_seconds, format_duration,
                                            parse_duration, parse_export_timestamp)
-from quayside.session import checkpoint_root
+from quayside.session import run_location
 
 # The five export timestamps of a port call, in the order the events happen.
 TIMESTAMP_COLUMNS = ["Data_Chegada", "Data_Atracacao", "Data_Inicio_Operacao",
@@ -54,10 +54,6 @@ def _version_key() -> Column:
                     F.col("Data_Desatracacao").alias("k_unberthed_text"))
 
 
-# Largest number of tied port calls whose whole rows are fetched through a broadcast join.
-TIE_BROADCAST_LIMIT = 100_000
-
-
 def current_berthings_projected(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Current berthings restricted to ``columns``, reading only those columns where possible.
 
@@ -66,11 +62,11 @@ def current_berthings_projected(raw: DataFrame, columns: list[str]) -> DataFrame
     values are known without looking at other columns. The per-id winners are checkpointed
     to the shared checkpoint folder, and the ids whose best-ranked versions differ in the
     projected columns are counted there. Only when such ids exist is the whole table read
-    again, for those ids alone, to apply the whole-row rule of :func:`current_berthings`
-    (through a broadcast join when the measured number of ids is small). The result equals
-    ``current_berthings(raw).select(columns)``.
+    again, for those ids alone, to apply the whole-row rule of :func:`current_berthings`. These
+    ids are stored first, so the planner knows their size and joins them accordingly. The result
+    equals ``current_berthings(raw).select(columns)``.
     """
-    checkpoint_root(raw.sparkSession)
+    spark, ties = raw.sparkSession, run_location(raw.sparkSession, "tied-calls")
     needed = list(dict.fromkeys(["IDAtracacao", "source_file", "Data_Desatracacao", *columns]))
     projections = raw.select(*needed).distinct()
     by_rank = (projections.groupBy("IDAtracacao", _version_key().alias("k"))
@@ -82,11 +78,10 @@ def current_berthings_projected(raw: DataFrame, columns: list[str]) -> DataFrame
            .checkpoint())
     settled = top.where(F.col("n_proj") == 1).select(
         *[F.col("row")[c].alias(c) for c in needed])
-    unsettled = top.where(F.col("n_proj") > 1).select("IDAtracacao")
-    n_unsettled = unsettled.count()
-    if n_unsettled == 0:
+    top.where(F.col("n_proj") > 1).select("IDAtracacao").write.parquet(ties)
+    ids = spark.read.parquet(ties)
+    if ids.isEmpty():
         return settled.select(*columns)
-    ids = F.broadcast(unsettled) if n_unsettled <= TIE_BROADCAST_LIMIT else unsettled
     resolved = current_berthings(raw.join(ids, "IDAtracacao", "left_semi"))
     return settled.unionByName(resolved.select(*needed)).select(*columns)
 
@@ -105,19 +100,21 @@ def current_berthings(raw: DataFrame) -> DataFrame:
     task.
     """
     cols = raw.columns
+    others = [c for c, kind in raw.dtypes if kind != "string"]
     distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     order_key = F.struct(
         file_year("source_file").alias("k_year"),
         parse_export_timestamp("Data_Desatracacao").alias("k_unberthed"),
         F.col("Data_Desatracacao").alias("k_unberthed_text"),
-        *[F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(cols)],
-        F.struct(*cols).alias("row"),
+        # Text columns are compared as they are and travel once; the others follow in their type.
+        *[F.col(c).cast("string").alias(f"text_{c}") for c in cols], *others,
     )
     best = (distinct_rows.groupBy("IDAtracacao")
             .agg(F.max(order_key).alias("_best"),
                  F.sum("_copies").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_versions")))
-    return best.select(*[F.col("_best.row")[c].alias(c) for c in cols], "n_rows", "n_versions")
+    return best.select(*[F.col("_best")[c if c in others else f"text_{c}"].alias(c) for c in cols],
+                       "n_rows", "n_versions")
 
 
 def parse_berthings(raw: DataFrame) -> DataFrame:

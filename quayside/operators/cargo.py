@@ -11,10 +11,13 @@ from quayside.functions.text import parse_weight
 from quayside.operators.berthings import parse_export_timestamp, with_source_year
 
 
-def current_cargo(cargo: DataFrame) -> DataFrame:
-    """One row per ``IDCarga``. Rows sharing an ``IDCarga`` are exact copies, so any one is
-    kept; the grouping combines copies map-side before the shuffle."""
-    return cargo.dropDuplicates(["IDCarga"])
+def current_cargo(cargo: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``IDCarga`` with the given columns (all if none are named).
+
+    Rows sharing an ``IDCarga`` are exact copies, so distinct rows are current lines. Naming the
+    columns keeps the others out of the scan and the grouping, which combines copies map-side by
+    hashing."""
+    return (cargo.select("IDCarga", *columns) if columns else cargo).distinct()
 
 
 def with_tons(cargo: DataFrame) -> DataFrame:
@@ -39,19 +42,19 @@ def attach_by_keys(rows: DataFrame, attributes: DataFrame,
                    keys: Sequence[str] = ("IDAtracacao",)) -> DataFrame:
     """Left-join ``attributes`` onto ``rows`` by ``keys``.
 
-    Rows with a NULL in a key can never match, so they skip the join and get NULL
-    attributes. Without this split every such row would hash to the same join partition.
+    Rows with a NULL in a key never match. They would all hash to one join partition, so an extra
+    key spreads them: it is 0 on both sides where all keys are present.
     """
     keys = list(keys)
     extra = [c for c in attributes.columns if c not in keys]
-    types = dict(attributes.dtypes)
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    keyed = rows.where(complete).join(attributes, keys, "left")
-    unkeyed = rows.where(~complete).select(
-        *rows.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra])
-    return keyed.select(*rows.columns, *extra).unionByName(unkeyed)
+    spread = rows.withColumn("_spread", F.when(complete, F.lit(0).cast("long"))
+                             .otherwise(F.xxhash64(*rows.columns)))
+    # The remainder by 1 is 0 as well, but unlike a constant it stays a join key in the plan.
+    attributes = attributes.withColumn("_spread", F.pmod(F.xxhash64(*keys), F.lit(1)).cast("long"))
+    return spread.join(attributes, [*keys, "_spread"], "left").select(*rows.columns, *extra)
 
 
 def dated_totals(cargo_tons: DataFrame, current: DataFrame, line_keys: Sequence[str],

@@ -1,10 +1,9 @@
 """Terminal networks built from cargo flows: connected components and random-walk ranking.
 
-Both are iterative DataFrame jobs. Each round is a join of the current node values with the
-edge list and a grouping by node; after a few rounds the node table is checkpointed to the
-shared checkpoint folder, which cuts the lineage so later rounds plan quickly and a lost
-executor only recomputes from the last checkpoint. Only scalars (a change count, a mass) reach
-the driver to decide whether to stop.
+Both read the cargo table once, to sum it up to edges, and then iterate over checkpointed edges.
+Each round cuts the lineage in the shared checkpoint folder, so later rounds plan quickly and a
+lost executor only recomputes from the last checkpoint. Only scalars (a row count, a change)
+reach the driver to decide whether to stop.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 
 from quayside.session import checkpoint_root
 
-# Rounds between checkpoints of the iterated node table.
-CHECKPOINT_EVERY = 5
+# Steps of a ranking that run as one job, between two checks of how far it has come.
+ROUNDS_PER_JOB = 12
 
 
 def _terminal_codes(terminals: DataFrame) -> DataFrame:
@@ -30,11 +29,11 @@ def _between_terminals(lines: DataFrame, terminals: DataFrame) -> DataFrame:
             .join(codes, F.col("Destino") == codes["code"], "left_semi"))
 
 
-def cabotage_edges(cargo_current: DataFrame, terminals: DataFrame,
+def cabotage_edges(cargo: DataFrame, terminals: DataFrame,
                    operation: str = "Cabotagem") -> DataFrame:
     """Undirected edges (``a`` < ``b``) between distinct known terminals linked by at least
-    one line of the given operation type. Lines collapse to distinct pairs first."""
-    lines = cargo_current.where(F.col("Tipo_Operacao_da_Carga") == operation)
+    one line of the given operation type. Lines, and their copies, collapse to distinct pairs."""
+    lines = cargo.where(F.col("Tipo_Operacao_da_Carga") == operation)
     linked = _between_terminals(lines, terminals)
     return (linked.select(F.least("Origem", "Destino").alias("a"),
                           F.greatest("Origem", "Destino").alias("b"))
@@ -77,9 +76,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("child").alias("node"), F.col("parent").alias("component"))
 
 
-def cabotage_network_components(cargo_current: DataFrame, terminals: DataFrame) -> DataFrame:
+def cabotage_network_components(cargo: DataFrame, terminals: DataFrame) -> DataFrame:
     """Connected components of the domestic coastal-shipping network of terminals."""
-    labels = connected_components(cabotage_edges(cargo_current, terminals))
+    labels = connected_components(cabotage_edges(cargo, terminals))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("CDTUP"), F.col("component").alias("component_id"),
@@ -93,47 +92,48 @@ def tonnage_edges(cargo_tons: DataFrame, terminals: DataFrame) -> DataFrame:
             .agg(F.sum("tons").alias("weight")))
 
 
-def damped_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                max_rounds: int = 500) -> DataFrame:
+def damped_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Scores ``r`` solving r(v) = (1-d)/N + d * (sum of r(u) w(u,v) / out(u) over edges u->v
-    + sum of r(x)/N over nodes x without outgoing edges), by power iteration until the L1
-    change is below ``tolerance``. Returns ``node``, ``score`` (scores sum to 1)."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    shares = (edges.join(out_weight, "src")
-              .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share"))).cache()
-    nodes = (edges.select(F.col("src").alias("node"))
-             .unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-             .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")),
-                   "node", "left")
-             .select("node", F.col("_has_out").isNull().alias("dangling")))
-    nodes = nodes.checkpoint()
+    + sum of r(x)/N over nodes x without outgoing edges). Returns ``node``, ``score`` (scores
+    sum to 1).
+
+    The weighted edges are summed up and checkpointed once. Power iteration then runs
+    ``ROUNDS_PER_JOB`` steps as one job and goes on until a step changes the scores by less than
+    ``tolerance`` in total; every step shrinks the change by the damping factor.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
+    nodes = (edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    dangling_mass = scores.where("dangling").agg(F.sum("score")).collect()[0][0] or 0.0
-    for round_no in range(1, max_rounds + 1):
-        flow = (shares.join(scores.select(F.col("node").alias("src"), "score"), "src")
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    flows = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
+    # A node without outgoing edges passes its score to all nodes alike.
+    everyone = nodes.agg(F.collect_list("node").alias("all"))
+    ends = nodes.join(out, nodes["node"] == out["src"], "left_anti").select(
+        F.col("node").alias("src"), F.explode(everyone.scalar()).alias("dst"),
+        F.lit(1.0 / n).alias("share"))
+    # A share of 0 to itself keeps nodes that nothing points to.
+    itself = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                          F.lit(0.0).alias("share"))
+    shares = flows.unionByName(ends).unionByName(itself).checkpoint()
+
+    def step(scores: DataFrame) -> DataFrame:
+        return (shares.join(scores.withColumnRenamed("node", "src"), "src")
                 .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("share")).alias("_in")))
-        updated = (nodes.join(flow, "node", "left")
-                   .withColumn("score", F.lit((1 - damping) / n)
-                               + damping * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / n))
-                   .select("node", "dangling", "score"))
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
-        # One pass gives both the change and the next round's mass on dangling nodes.
-        stats = (updated.alias("n").join(scores.alias("o"), "node")
-                 .agg(F.sum(F.abs(F.col("n.score") - F.col("o.score"))).alias("change"),
-                      F.sum(F.when(F.col("n.dangling"), F.col("n.score"))).alias("mass"))
-                 .collect()[0])
-        scores.unpersist()
-        scores = updated
-        dangling_mass = stats["mass"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
-            break
-    return scores.select("node", "score")
+                .agg(((1 - damping) / n + damping * F.sum(F.col("score") * F.col("share")))
+                     .alias("score")))
+
+    scores, change = nodes.withColumn("score", F.lit(1.0 / n)), float("inf")
+    while change >= tolerance:
+        for _ in range(ROUNDS_PER_JOB):
+            scores = step(scores)
+        before = scores.checkpoint()
+        scores = step(before).checkpoint()
+        change = (scores.join(before.withColumnRenamed("score", "before"), "node")
+                  .agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0])
+    return scores
 
 
 def port_rank(cargo_tons: DataFrame, terminals: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def test_components_match_union_find(spark, sf01):
 
 
 def test_rank_solves_the_fixed_point(spark, sf01):
-    edges = graph.tonnage_edges(current_cargo_tons(spark, sf01),
+    edges = graph.tonnage_edges(current_cargo_tons(spark, sf01, "Origem", "Destino"),
                                 read_table(spark, sf01, "terminals")).collect()
     rows = jobs.port_rank(spark, sf01).collect()
     score = {r.CDTUP: r.score for r in rows}
