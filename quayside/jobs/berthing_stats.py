@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.jobs.common import parsed_current_berthings, raw_berthings
 from quayside.operators import berthing_stats as ops
+from quayside.operators import restatement
 from quayside.operators.berthings import parse_berthings
 
 
@@ -72,3 +73,8 @@ def event_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export rows filed under another year than the one they happened in."""
     return ops.late_rows_report(parse_berthings(raw_berthings(spark, tables_dir)))
+
+
+def restatement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly calls and waits as first published and as known today."""
+    return restatement.restatement_report(raw_berthings(spark, tables_dir))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.common import (current_cargo_tons, parsed_current_berthings, raw_berthings,
                                   raw_cargo)
+from quayside.functions.text import file_year
 from quayside.operators import cargo_reports as ops
+from quayside.operators import imputation, voyages
 from quayside.operators.cargo import current_cargo, enrich_cargo
 from quayside.sources.tables import read_table
 
@@ -118,3 +120,18 @@ def dropped_cargo_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cargo file years left out of enrichment because no berthing row has that file year."""
     _, dropped = enrich_cargo(raw_cargo(spark, tables_dir), raw_berthings(spark, tables_dir))
     return dropped.select(F.col("source_year").cast("int"), F.col("n_rows").cast("bigint"))
+
+
+def cabotage_voyages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coastal cargo from its loading call to the vessel's next call at the destination."""
+    return voyages.cabotage_voyages(
+        current_cargo_tons(spark, tables_dir, "Destino", "Sentido", "Tipo_Operacao_da_Carga"),
+        parsed_current_berthings(spark, tables_dir))
+
+
+def impute_cargo_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated tons for lines without a weight, tested on the lines of 2023."""
+    lines = current_cargo_tons(spark, tables_dir, "CDMercadoria", "Natureza_da_Carga",
+                               "ConteinerEstado", "TEU", "source_file")
+    return imputation.impute_cargo_weight(
+        lines.withColumn("source_year", file_year("source_file")))

@@ -9,7 +9,8 @@ from quayside.operators.berthings import process_berthings
 from quayside.operators.cargo import enrich_cargo
 from quayside.jobs.files import READ_BERTHING_FILES_SQL, READ_CARGO_FILES_SQL
 from quayside.operators.sql_views import ENRICHED_CARGO_SQL
-from quayside.plans import refresh, sinks
+from quayside.plans import refresh, scheduled, sinks
+from quayside.plans.warehouse import FACT_TABLE_COLUMNS
 from quayside.session import run_location
 from quayside.sources.tables import read_table
 
@@ -43,6 +44,15 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 f"{out}/processed", lake=f"{out}/lake")
 
 
+def scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled run into new locations; returns the monthly report on the delivered calls."""
+    out = run_location(spark, "scheduled")
+    tables = {name: f"{name}_{out[-12:]}" for name in FACT_TABLE_COLUMNS}
+    return scheduled.scheduled_run(spark, read_table(spark, tables_dir, "file_lines"),
+                                   f"{out}/processed", f"{out}/lake", f"{out}/warehouse",
+                                   f"{out}/steps", tables)
+
+
 _PROCESSED_COUNTS_SQL = "WITH " + ENRICHED_CARGO_SQL.lstrip() + """,
 counts AS (
   SELECT 'Atracacao' AS dataset,

@@ -86,8 +86,9 @@ def current_berthings_projected(raw: DataFrame, columns: list[str]) -> DataFrame
     return settled.unionByName(resolved.select(*needed)).select(*columns)
 
 
-def current_berthings(raw: DataFrame) -> DataFrame:
-    """One current row per port call from export rows with repeats, late rows and revisions.
+def current_berthings(raw: DataFrame, *keys: str) -> DataFrame:
+    """One current row per port call (or per ``keys``) from export rows with repeats, late rows
+    and revisions.
 
     Among an id's rows the winner has the greatest file year, then the latest parsed
     ``Data_Desatracacao`` (NULL lowest), then the greatest ``Data_Desatracacao`` text, then the
@@ -109,7 +110,7 @@ def current_berthings(raw: DataFrame) -> DataFrame:
         # Text columns are compared as they are and travel once; the others follow in their type.
         *[F.col(c).cast("string").alias(f"text_{c}") for c in cols], *others,
     )
-    best = (distinct_rows.groupBy("IDAtracacao")
+    best = (distinct_rows.groupBy(*(keys or ["IDAtracacao"]))
             .agg(F.max(order_key).alias("_best"),
                  F.sum("_copies").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_versions")))
