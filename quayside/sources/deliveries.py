@@ -126,8 +126,8 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
     """Rows of the latest delivery of each export file of ``dataset``, aligned by header name.
 
     Returns ``(rows, rejected)``. ``rows`` has ``path``, ``line_no``, ``source_file``,
-    ``source_year`` and one column per mapped header name found in any file (union by name;
-    a column missing from a file is NULL there). Empty fields are NULL; values stay text,
+    ``source_year``, the ``required`` columns and one column per mapped header name found in any
+    file (union by name; a column missing from a file is NULL there). Empty fields are NULL; values stay text,
     untrimmed, except ``integer_columns``. ``rejected`` lists files whose header cannot be
     matched by name (a ``required`` column missing or a name repeated), with the reason;
     their lines are not read.
@@ -156,7 +156,7 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
         else:
             good.append((r["path"], r["source_file"], r["source_year"], names))
     n_fields = max([len(g[3]) for g in good] or [1])
-    columns = sorted({n for g in good for n in g[3]})
+    columns = sorted({*required, *(n for g in good for n in g[3])})
     per_file = spark.createDataFrame(_arrow_rows(good, [
         ("path", pa.string()), ("source_file", pa.string()), ("source_year", pa.int32()),
         ("names", pa.list_(pa.string()))]))

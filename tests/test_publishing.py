@@ -154,3 +154,10 @@ def test_second_run_on_the_same_files_rebuilds_nothing(spark, data_root, scratch
     again = refresh.refresh_changed_years(spark, lines, out, manifest).collect()
     assert len(again) == len(first)
     assert all(r.status == "unchanged" and not r.rebuild for r in again)
+
+
+def test_refresh_of_berthing_files_alone(spark, data_root, scratch):
+    lines = read_table(spark, f"{data_root}/sf0.001", "file_lines").where(
+        "path LIKE '%Atracacao.txt'")
+    rows = refresh.full_refresh(spark, lines, os.path.join(scratch, "no-cargo")).collect()
+    assert rows and {r.dataset for r in rows} == {"Atracacao"}
