@@ -27,6 +27,9 @@ WORD = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 WINDOW = 10
 
+# Bytes of text in a segment of the index.
+SEGMENT_BYTES = 4 << 20
+
 # Benchmark phrases are sent to all tasks. More than this many bytes of them are refused.
 MAX_PHRASE_BYTES = 256 << 20
 
@@ -68,7 +71,7 @@ def build_index(documents: DataFrame, path: str, slop: int = 0) -> DataFrame:
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_blocks(batch.column(1)):
+            for a, b in text_blocks(batch.column(1), SEGMENT_BYTES):
                 yield _segment(batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a),
                                WINDOW + slop)
 

@@ -13,7 +13,7 @@ placing work on rows of a few numbers per document; the ids move once, to be cut
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ CURVE_BITS = 15
 # The last of the Latin letters, which are single code points in composed text.
 LAST_LATIN = "\u024f"
 
-# Distinct words a worker remembers the ids of; it starts anew when they are more.
+# Distinct words a task remembers the ids of; it starts anew when they are more.
 REMEMBERED_WORDS = 500_000
 
 # Tokenizers drop white space, so a text may be cut at any blank or line feed.
@@ -110,12 +110,6 @@ class WordTokens:
         return tokens, np.concatenate([[0], ends])[rows]
 
 
-@cache
-def word_tokens(path: str) -> WordTokens:
-    """One tokenizer, with the words it remembers, per worker process."""
-    return WordTokens(path)
-
-
 def _projection(ids: int) -> np.ndarray:
     """For each token id, its direction in the projected space: signs hashed from the id."""
     mixed = np.arange(ids, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -139,8 +133,8 @@ def tokenize(documents: DataFrame, tokenizer: str) -> DataFrame:
     kind = pa.struct([("ids", pa.binary()), ("n_tokens", pa.int64()),
                       ("point", pa.list_(pa.float64()))])
 
-    def block(texts: pa.Array) -> pa.Array:
-        tokens, offsets = word_tokens(tokenizer)(texts)
+    def block(words: WordTokens, texts: pa.Array) -> pa.Array:
+        tokens, offsets = words(texts)
         counts = np.diff(offsets)
         directions = _projection(int(tokens.max(initial=0)) + 1)
         points = np.stack([np.add.reduceat(side[tokens], offsets[:-1]) / counts
@@ -154,8 +148,10 @@ def tokenize(documents: DataFrame, tokenizer: str) -> DataFrame:
         return pa.StructArray.from_arrays([ids, pa.array(counts), points], fields=list(kind))
 
     @F.arrow_udf("ids binary, n_tokens long, point array<double>")
-    def tokens_of(texts: pa.Array) -> pa.Array:
-        return map_blocks(texts, block, kind)
+    def tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = WordTokens(tokenizer)  # forgotten, with its words, at the end of the task
+        for texts in batches:
+            yield map_blocks(texts, partial(block, words), kind)
 
     return documents.select("doc_id", tokens_of("text").alias("t")).select("doc_id", "t.*")
 

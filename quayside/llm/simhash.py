@@ -77,7 +77,7 @@ def majority_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     result = np.zeros(len(counts), np.uint64)
     if len(filled):
         bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, first[:-1][filled], axis=0, dtype=np.int64)
+        ones = np.add.reduceat(bits, first[:-1][filled], axis=0, dtype=np.int32)
         packed = np.packbits(ones * 2 > counts[filled, None], axis=1)
         result[filled] = packed.reshape(-1).view("<u8")
     return result

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 # Texts are handled in blocks of about this many bytes, so memory does not follow the size of
 # an Arrow batch. A longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 # Maps A-Z to a-z and every other byte to itself.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -29,7 +29,7 @@ def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
     return table
 
 
-def blocks(lengths: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+def blocks(lengths: np.ndarray, block_bytes: int) -> Iterator[tuple[int, int]]:
     """Row ranges whose byte lengths add up to about ``block_bytes``, at least one row each."""
     ends = np.cumsum(lengths)
     start = 0
@@ -40,10 +40,10 @@ def blocks(lengths: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[tupl
         start = stop
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of a text column that hold about ``BLOCK_BYTES`` each."""
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of a text column that hold about ``block_bytes`` each."""
     lengths = pc.fill_null(pc.binary_length(texts), 0)
-    return blocks(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
+    return blocks(lengths.to_numpy(zero_copy_only=False).astype(np.int64), block_bytes)
 
 
 def map_blocks(texts: pa.Array, work: Callable[[pa.Array], pa.Array],
