@@ -28,18 +28,13 @@ def forget_current_berthings() -> None:
 
 
 def table_snapshot(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the files under ``path`` (a change in the
-    table gives a different snapshot)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    """What tells two states of the table at ``path`` apart: the names of its files, their total
+    length, and when the file or folder was last changed. Takes the same few calls however many
+    files there are."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(jpath, True)
-    entries = []
-    while files.hasNext():
-        status = files.next()
-        entries.append((status.getPath().toString(), status.getLen(),
-                        status.getModificationTime()))
-    return tuple(sorted(entries))
+    return (tuple(sorted(spark.read.parquet(path).inputFiles())),
+            fs.getContentSummary(jpath).getLength(), fs.getFileStatus(jpath).getModificationTime())
 
 
 def parsed_current_berthings(spark: SparkSession, tables_dir: str,
