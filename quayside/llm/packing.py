@@ -13,7 +13,7 @@ placing work on rows of a few numbers per document; the ids move once, to be cut
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quayside.llm.utf8 import byte_class, map_blocks, runs, text_bytes, words
+from quayside.llm.utf8 import LOWER, byte_class, map_blocks, runs, text_bytes, words
 from quayside.session import run_location
 
 SEQUENCE_LENGTH = 2048
@@ -36,8 +36,10 @@ CURVE_BITS = 15
 # The last of the Latin letters, which are single code points in composed text.
 LAST_LATIN = "\u024f"
 
-# Distinct words a task remembers the ids of; it starts anew when they are more.
-REMEMBERED_WORDS = 500_000
+# Distinct words whose ids a worker process remembers from its first texts, which have the common
+# ones, and how many others a task remembers before it starts anew.
+COMMON_WORDS = 300_000
+RECENT_WORDS = 400_000
 
 # Tokenizers drop white space, so a text may be cut at any blank or line feed.
 BLANK = byte_class((0x20, 0x20), (0x0A, 0x0A))
@@ -69,7 +71,8 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = ByteLetters()
-        self.known: dict[bytes, bytes] = {}
+        self.common: dict[bytes, bytes] = {}
+        self.recent: dict[bytes, bytes] = {}
 
     def _ids(self, word: bytes) -> list[int]:
         lower = word.decode().lower()
@@ -81,6 +84,7 @@ class WordTokens:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, each text's followed by ``END_ID``, and row offsets."""
         data, offsets = text_bytes(texts)
+        data = lower_plain(data)
         inside = ~BLANK[data]
         cut = np.zeros(len(data), bool)
         if len(data):
@@ -89,12 +93,16 @@ class WordTokens:
         starts, ends, first_word = runs(inside, offsets, cut)
         found = words(data, inside, starts, ends).dictionary_encode()
         distinct = found.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+        if len(self.recent) > RECENT_WORDS:
+            self.recent = {}
+        ids = []
         for word in distinct:
-            if word not in self.known:
-                self.known[word] = np.array(self._ids(word), np.uint32).tobytes()
-        ids = [self.known[word] for word in distinct]
+            found_ids = self.common.get(word) or self.recent.get(word)
+            if found_ids is None:
+                found_ids = np.array(self._ids(word), np.uint32).tobytes()
+                known = self.common if len(self.common) < COMMON_WORDS else self.recent
+                known[word] = found_ids
+            ids.append(found_ids)
         ids.append(np.uint32(END_ID).tobytes())
         sizes = np.fromiter(map(len, ids), np.int64, count=len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
@@ -110,6 +118,22 @@ class WordTokens:
         return tokens, np.concatenate([[0], ends])[rows]
 
 
+def lower_plain(data: np.ndarray) -> np.ndarray:
+    """Lower-case A-Z, as the tokenizer will, so that fewer words are distinct.
+
+    Letters before a byte beyond ASCII stay, for a mark there may join them first; so do blocks
+    that could hold the name of a special token, in which case matters."""
+    if b"<|" in data.tobytes():
+        return data
+    return np.where(np.append(data[1:] < 0x80, True)[:len(data)], LOWER[data], data)
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One tokenizer, with the common words' ids, per worker process."""
+    return WordTokens(path)
+
+
 def _projection(ids: int) -> np.ndarray:
     """For each token id, its direction in the projected space: signs hashed from the id."""
     mixed = np.arange(ids, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -149,9 +173,10 @@ def tokenize(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("ids binary, n_tokens long, point array<double>")
     def tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordTokens(tokenizer)  # forgotten, with its words, at the end of the task
+        words = word_tokens(tokenizer)
         for texts in batches:
             yield map_blocks(texts, partial(block, words), kind)
+        words.recent = {}
 
     return documents.select("doc_id", tokens_of("text").alias("t")).select("doc_id", "t.*")
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from quayside.llm.packing import WordTokens, hilbert_index, pack
 
-TEXTS = ["A.'s b's “x”…. é. İ Σας ΟΔΟΣ don't. I'M x'\n12a3 \x0b tab\ttab éa", "", "\n \n",
+TEXTS = ["J̌ J\u030c A\u0301B", "A.'s b's “x”…. é. İ Σας ΟΔΟΣ don't. I'M x'\n12a3 \x0b tab\ttab éa", "", "\n \n",
          "日本語。 mixed-Word_1", "the cat sat " * 2000, "ÀÉ ñandú's naïve", "a<|endoftext|>b"]
 
 
