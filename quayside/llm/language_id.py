@@ -12,6 +12,8 @@ texts of a block are read side by side: one numpy step moves every text on by on
 from __future__ import annotations
 
 import math
+import unicodedata
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,17 +55,11 @@ def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.where(letter, points, 0)[kept], counts
 
 
-_LETTERS: list[np.ndarray] = []
-
-
+@cache
 def _is_letter() -> np.ndarray:
     """For every code point, whether it is a letter or a mark on one."""
-    if not _LETTERS:
-        import unicodedata
-
-        _LETTERS.append(np.fromiter(
-            (unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000))
-    return _LETTERS[0]
+    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool,
+                       count=0x110000)
 
 
 def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
@@ -213,10 +209,10 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         known = np.isfinite(low)
         score = np.where(known, 1 - np.where(known, low, 0) / second, 0.0)
         names = [*model.languages, UNKNOWN]
+        letters = phrases[np.arange(len(best)), np.where(known, best, -1)]
         return pa.StructArray.from_arrays([
             pa.array([names[i] if k else UNKNOWN for i, k in zip(best, known)], pa.string()),
-            pa.array(score),
-            pa.array(phrases[np.arange(len(best)), np.where(known, best, -1)], mask=~known)], fields=list(kind))
+            pa.array(score), pa.array(letters, mask=~known)], fields=list(kind))
 
     @F.arrow_udf("lang_pred string, score double, phrase double")
     def predict(texts: pa.Array) -> pa.Array:

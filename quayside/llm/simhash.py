@@ -96,10 +96,6 @@ def fingerprint(text: str, shingle: int = 4):
     return of(F.col(text))
 
 
-def _bit_count(values: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(values)
-
-
 def _near(prints: np.ndarray, table: np.ndarray, a: np.ndarray, b: np.ndarray,
           distance: int) -> np.ndarray:
     """Which of the pairs (a, b) are within ``distance``: pivot tables first, then the bits."""
@@ -109,7 +105,7 @@ def _near(prints: np.ndarray, table: np.ndarray, a: np.ndarray, b: np.ndarray,
         gap = np.abs(column[a[open_pairs]] - column[b[open_pairs]])
         maybe[open_pairs[gap > distance]] = False
     left = np.flatnonzero(maybe)
-    maybe[left] = _bit_count(prints[a[left]] ^ prints[b[left]]) <= distance
+    maybe[left] = np.bitwise_count(prints[a[left]] ^ prints[b[left]]) <= distance
     return maybe
 
 
@@ -132,7 +128,7 @@ def bucket_links(keys: np.ndarray, prints: np.ndarray,
     ``keys`` are sorted. Every fingerprint gets at most one link, to one of its group.
     """
     n = len(keys)
-    table = np.stack([_bit_count(prints ^ p).astype(np.int8) for p in PIVOTS])
+    table = np.stack([np.bitwise_count(prints ^ p).astype(np.int8) for p in PIVOTS])
     group = np.arange(n)
     for step in range(1, NEAR_PLACES + 1):
         a = np.flatnonzero(keys[step:] == keys[:-step])
