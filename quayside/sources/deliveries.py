@@ -127,8 +127,8 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
 
     Returns ``(rows, rejected)``. ``rows`` has ``path``, ``line_no``, ``source_file``,
     ``source_year``, the ``required`` columns and one column per mapped header name found in any
-    file (union by name; a column missing from a file is NULL there). Empty fields are NULL; values stay text,
-    untrimmed, except ``integer_columns``. ``rejected`` lists files whose header cannot be
+    file (union by name; a column missing from a file is NULL there). Empty fields are NULL;
+    values stay text, untrimmed, except ``integer_columns``. ``rejected`` lists files whose header cannot be
     matched by name (a ``required`` column missing or a name repeated), with the reason;
     their lines are not read.
 
