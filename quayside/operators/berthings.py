@@ -78,10 +78,11 @@ def current_berthings_projected(raw: DataFrame, columns: list[str]) -> DataFrame
            .checkpoint())
     settled = top.where(F.col("n_proj") == 1).select(
         *[F.col("row")[c].alias(c) for c in needed])
-    top.where(F.col("n_proj") > 1).select("IDAtracacao").write.parquet(ties)
-    ids = spark.read.parquet(ties)
-    if ids.isEmpty():
+    unsettled = top.where(F.col("n_proj") > 1).select("IDAtracacao")
+    if unsettled.isEmpty():
         return settled.select(*columns)
+    unsettled.write.parquet(ties)
+    ids = spark.read.parquet(ties)
     resolved = current_berthings(raw.join(ids, "IDAtracacao", "left_semi"))
     return settled.unionByName(resolved.select(*needed)).select(*columns)
 
