@@ -35,11 +35,16 @@ STRETCH = 2048
 
 UNKNOWN = "und"
 
-# A text whose phrases have fewer letters than this on average is in none of the learned
-# languages. Texts below the length are too short to tell.
-FOREIGN_PHRASE = 1.6
+# A language without a second labelled text to compare with is known by phrases of this many
+# letters: more than random letters have.
+LEAST_PHRASE = 1.6
+
+# Texts below this length are too short to tell that they are in no learned language.
 FOREIGN_CHARACTERS = 40
 
+# Passages of this many characters may each be in another language.
+PASSAGE = 100
+
 
 def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased letters as code points, with one blank (0) for all between two words, and
@@ -164,13 +169,44 @@ class LanguageModel:
             bits = np.where(counts[:, None] > 0, total * self.bits / counts[:, None], np.inf)
             return bits, counts[:, None] / total
 
-
-def learn_languages(documents: DataFrame, documents_per_language: int = SAMPLE_DOCUMENTS,
-                    characters: int = SAMPLE_CHARACTERS) -> LanguageModel:
-    """Learn from a bounded sample of labelled documents (``doc_id``, ``text``, ``lang``).
+    def are_known(self, texts: list[str], shortest: np.ndarray) -> np.ndarray:
+        """Which texts have letters and phrases of at least the ``shortest`` mean length, given by
+        language. Every passage is read in the language that suits it best, so texts that mix
+        learned languages are known too."""
+        passages = [text[i:i + PASSAGE] for text in texts for i in range(0, len(text) or 1, PASSAGE)]
+        row = np.repeat(np.arange(len(texts)), [-(-(len(text) or 1) // PASSAGE) for text in texts])
+        total, counts = self.phrases(passages)
+        letters = np.bincount(row, counts, minlength=len(texts))
+        needed = np.bincount(row, (total * shortest).min(axis=1), minlength=len(texts))
+        short = np.array([len(text) < FOREIGN_CHARACTERS for text in texts], bool)
+        return (letters > 0) & (short | (letters >= needed))
+
+
+def shortest_phrases(labelled: dict[str, list[str]]) -> np.ndarray:
+    """By language in order of name, the least mean length of phrases in a text of that language.
+
+    Half of the labelled texts are parsed with what the other half teaches; as phrases grow with
+    the logarithm of the text learned from, all of it would add one bit's share. The limit is
+    half-way from single letters, which any text can be cut into, to the median of these texts.
+    """
+    texts = {name: sorted(set(labelled[name])) for name in sorted(labelled)}
+    model = LanguageModel({name: known[::2] for name, known in texts.items()})
+    limits = []
+    for i, known in enumerate(texts.values()):
+        total, counts = model.phrases(known[1::2] or [""])
+        lengths = counts[counts > 0] / total[counts > 0, i]
+        limits.append((1 + np.median(lengths) * (1 + 1 / model.bits[i])) / 2 if len(lengths)
+                      else LEAST_PHRASE)
+    return np.array(limits)
+
+
+def labelled_sample(documents: DataFrame, documents_per_language: int = SAMPLE_DOCUMENTS,
+                    characters: int = SAMPLE_CHARACTERS) -> dict[str, list[str]]:
+    """By language, texts from a bounded sample of labelled documents (``doc_id``, ``text``,
+    ``lang``).
 
     Takes the documents of each language whose hashed ids are lowest, and from each the given
-    number of characters around its middle. Rows without text or label teach nothing.
+    number of characters around its middle. Rows without text or label are left out.
     """
     known = documents.where("lang IS NOT NULL AND trim(text) != ''")
     lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -183,7 +219,13 @@ def learn_languages(documents: DataFrame, documents_per_language: int = SAMPLE_D
     labelled: dict[str, list[str]] = {}
     for lang, text in rows:
         labelled.setdefault(lang, []).append(text)
-    return LanguageModel(labelled)
+    return labelled
+
+
+def learn_languages(documents: DataFrame, documents_per_language: int = SAMPLE_DOCUMENTS,
+                    characters: int = SAMPLE_CHARACTERS) -> LanguageModel:
+    """Learn from a bounded sample of labelled documents, see ``labelled_sample``."""
+    return LanguageModel(labelled_sample(documents, documents_per_language, characters))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -224,17 +266,26 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose text is in one of their labelled languages.
+    """The documents, with all their columns, whose text is in one or more of their labelled
+    languages.
 
-    Null texts and texts without letters go, and so do longer texts that no learned language
-    parses better than by chance. If no document is labelled, all stay.
+    Null texts and texts without letters go, and so do texts of ``FOREIGN_CHARACTERS`` and more
+    whose phrases are clearly shorter than those of labelled texts. If no document is labelled,
+    all stay.
     """
-    model = learn_languages(documents)
-    if not model.languages:
+    labelled = labelled_sample(documents)
+    if not labelled:
         return documents
-    names = [f"_{i}" for i in range(len(documents.columns))]
-    seen = identify(documents.toDF(*names).withColumn("text", F.col(
-        names[documents.columns.index("text")])), model)
-    known = (F.col("lang_pred") != UNKNOWN) & (
-        (F.col("phrase") >= FOREIGN_PHRASE) | (F.length("text") < FOREIGN_CHARACTERS))
-    return seen.where(known).select(*names).toDF(*documents.columns)
+    share_package(documents.sparkSession)
+    sent = documents.sparkSession.sparkContext.broadcast(
+        (LanguageModel(labelled), shortest_phrases(labelled)))
+
+    def block(texts: pa.Array) -> pa.Array:
+        model, shortest = sent.value
+        return pa.array(model.are_known([text or "" for text in texts.to_pylist()], shortest))
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        return map_blocks(texts, block, pa.bool_())
+
+    return documents.where(known("text"))

@@ -49,6 +49,32 @@ def test_held_out_accuracy(spark, sf01):
     assert total > 100 and right / total > 0.95
 
 
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_documents_in_a_language_without_labels_go(spark, sf01, left_out):
+    documents = spark.read.parquet(f"{sf01}/documents.parquet").where("length(text) >= 40")
+    unlabelled = documents.withColumn("true", F.col("lang")).withColumn(
+        "lang", F.when(F.col("lang") != left_out, F.col("lang")))
+
+    def count(frame):
+        return frame.agg(F.count_if(F.col("true") == left_out),
+                         F.count_if(F.col("true") != left_out)).first()
+
+    foreign, known = count(unlabelled)
+    foreign_kept, known_kept = count(keep_known_languages(unlabelled))
+    # Some documents labelled with another language hold English passages, which teach English.
+    assert foreign_kept <= 0.1 * foreign and known_kept >= 0.99 * known
+
+
+def test_documents_that_mix_labelled_languages_stay(spark, sf01):
+    documents = spark.read.parquet(f"{sf01}/documents.parquet").where("length(text) >= 1000")
+    halves = [r.text for lang in ("es", "en") for r in documents.where(F.col("lang") == lang)
+              .select(F.substring("text", 1, 1000).alias("text")).orderBy("doc_id").limit(20).collect()]
+    mixed = spark.createDataFrame([(-i - 1, a + "\n" + b, None) for i, (a, b) in enumerate(
+        zip(halves[:20], halves[20:]))], "doc_id bigint, text string, lang string")
+    kept = keep_known_languages(documents.select("doc_id", "text", "lang").union(mixed))
+    assert kept.where("doc_id < 0").count() == 20
+
+
 @pytest.fixture
 def labelled(spark):
     words = {"en": "the ship sails over the calm sea", "de": "über das ruhige meer fährt ein schiff"}
