@@ -190,6 +190,13 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(scan, "a long, b long"))
 
 
+def _with_roots(members: DataFrame, distance: int) -> DataFrame:
+    """Add to distinct fingerprints (column ``print``) the ``root`` that their group shares."""
+    groups = connected_components(fingerprint_links(members.select("print"), distance))
+    return (members.join(groups.withColumnRenamed("node", "print"), "print", "left")
+            .withColumn("root", F.coalesce("component", "print")))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Fingerprint every document and name the group of near copies it belongs to.
 
@@ -202,9 +209,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     checkpoint_root(documents.sparkSession)
     marked = documents.select("doc_id", fingerprint("text", shingle).alias("print")).checkpoint()
     members = marked.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = connected_components(fingerprint_links(members.select("print"), distance))
-    roots = (members.join(groups.withColumnRenamed("node", "print"), "print", "left")
-             .withColumn("root", F.coalesce("component", "print")))
+    roots = _with_roots(members, distance)
     first = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = roots.join(first, "root").select("print", "component_id")
     return marked.join(named, "print").select(
@@ -212,9 +217,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
 
 
 def keep_first_copies(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without near copies of another one: of every group of near copies the one
-    with the smallest ``doc_id`` stays, as one row, with all its columns."""
-    groups = near_duplicates(documents, shingle, distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
-        .select(*documents.columns)
+    """The documents without near copies of another one: of every group of near copies one row
+    stays, with all its columns.
+
+    It is the one with the smallest ``doc_id``; a row without an id stays only if its whole group
+    has none. Among different texts with that id, the digest of the text decides.
+    """
+    checkpoint_root(documents.sparkSession)
+    # Names a row by text and id, and is never null.
+    copy = F.concat_ws(" ", F.md5(F.col("text").cast("binary")), F.col("doc_id").cast("string"))
+    marked = documents.select(fingerprint("text", shingle).alias("print"), F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", copy.alias("copy")).alias("row"))
+    members = marked.groupBy("print").agg(F.min("row").alias("first")).checkpoint()
+    kept = (_with_roots(members, distance).groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.copy").alias("_copy")))
+    return (documents.withColumn("_copy", copy).join(kept, "_copy", "left_semi")
+            .dropDuplicates(["_copy"]).select(*documents.columns))

@@ -77,3 +77,12 @@ def test_one_copy_of_each_group_stays_with_all_columns(documents):
     assert sorted(r.doc_id for r in kept) == [1, 3, 9]
     assert kept[0].asDict().keys() == {"doc_id", "text", "lang", "shard", "score"}
     assert keep_first_copies(frame.limit(0)).collect() == []
+
+
+def test_rows_without_an_id_and_texts_that_share_one(documents):
+    texts = [" ".join(f"{name}{i}" for i in range(200)) for name in "abcd"]
+    frame = documents((None, texts[0]), (None, texts[0]), (None, texts[1]), (4, texts[1]),
+                      (7, texts[2]), (7, texts[3]), (8, texts[3]))
+    kept = {(r.doc_id, r.text) for r in keep_first_copies(frame).collect()}
+    assert kept == {(None, texts[0]), (4, texts[1]), (7, texts[2]), (7, texts[3])}
+    assert keep_first_copies(frame).count() == 4
