@@ -5,8 +5,9 @@ phrases that occur somewhere in that language's labelled text. The fewer phrases
 closer the text is to the language: phrases times the logarithm of the labelled length, per
 letter read, estimates the cross-entropy. The language with the lowest estimate wins.
 
-The phrases are found with a suffix automaton per language, flattened to a table of moves. All
-texts of a block are read side by side: one numpy step moves every text on by one letter.
+The phrases are found with a suffix automaton per language, flattened to a table of moves by the
+common letters and a sorted list of moves by all others, so that large scripts fit. All texts of
+a block are read side by side: one numpy step moves every text on by one letter.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from quayside.session import share_package
 SAMPLE_DOCUMENTS = 96
 SAMPLE_CHARACTERS = 400
 
-# Letters that the labelled text has beyond this many count as one.
+# So many of the commonest letters have a column in the tables of moves; the moves by others are
+# looked up in a list.
 ALPHABET = 60
 
 # Texts are read in stretches of this many letters, side by side; a phrase ends with one.
@@ -105,32 +107,60 @@ class LanguageModel:
         self.languages = sorted(labelled)
         read = {name: _letters(labelled[name])[0] for name in self.languages}
         points, counts = np.unique(np.concatenate([*read.values(), [0]]), return_counts=True)
-        common = points[np.argsort(-counts, kind="stable")][:ALPHABET]
-        # Symbol 1 stands for all letters without one of their own.
+        common = points[np.argsort(-counts, kind="stable")]
+        # Symbol 1 stands for all letters that no labelled text has.
         self.symbols = {int(p): i for i, p in enumerate(common[common > 0], 2)} | {0: 0}
-        self.width = len(self.symbols) + 1
-        self.tables = [self._table(read[name]) for name in self.languages]
+        self.width = min(len(self.symbols), ALPHABET) + 1
+        self.tables, self.rare_moves = [], []
+        for name in self.languages:
+            table, rare = self._moves(read[name])
+            self.tables.append(table)
+            self.rare_moves.append(rare)
         self.bits = np.array([math.log2(max(len(read[n]), 2)) for n in self.languages])
 
     def symbol_table(self) -> np.ndarray:
-        table = np.ones(0x110000, np.uint8)
+        table = np.ones(0x110000, np.int32)
         table[list(self.symbols)] = list(self.symbols.values())
         return table
 
-    def _table(self, letters: np.ndarray) -> np.ndarray:
+    def _moves(self, letters: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
         """Moves by state and symbol: the row of the next state, or its complement if a new phrase
-        begins with the symbol.
+        begins with the symbol. Moves by symbols without a column are listed apart, as sorted keys
+        (see ``_rare_key``) and rows.
 
         The last state follows a symbol that no phrase contains: whatever is read next begins a
         phrase."""
         moves = suffix_automaton(self.symbol_table()[letters].tolist())
         table = np.full((len(moves) + 1, self.width), -1, np.int64)
+        rare = []
         for state, row in enumerate(moves):
             for symbol, target in row.items():
-                table[state, symbol] = target
+                if symbol < self.width:
+                    table[state, symbol] = target
+                else:
+                    rare.append((self._rare_key(state * self.width, symbol), target * self.width))
         first = np.where(table[0] >= 0, table[0], len(moves))
         table = np.where(table >= 0, table * self.width, ~(first * self.width))
-        return table.astype(np.int32).reshape(-1)
+        keys, rows = np.array(sorted(rare), np.int64).reshape(-1, 2).T.copy()
+        return table.astype(np.int32).reshape(-1), (keys, rows.astype(np.int32))
+
+    def _rare_key(self, state, symbol):
+        return state * (len(self.symbols) + 1) + symbol
+
+    def _move_rarely(self, language: int, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """What the table of moves would hold for symbols without a column."""
+        keys, rows = self.rare_moves[language]
+        dead = len(self.tables[language]) - self.width
+
+        def find(state: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+            key = self._rare_key(state, symbol)
+            place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            return keys[place] == key, rows[place]
+
+        if not len(keys):
+            return np.full(len(state), ~dead, np.int32)
+        (goes_on, move), (begins, first) = find(state.astype(np.int64)), find(0)
+        return np.where(goes_on, move, ~np.where(begins, first, dead)).astype(np.int32)
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases per text and language, and letters per text."""
@@ -143,7 +173,10 @@ class LanguageModel:
         size = np.minimum(borders[1:][row] - begin, STRETCH)
         order = np.argsort(-size, kind="stable")  # so that the open stretches are a prefix
         row, begin, size = row[order], begin[order], size[order]
-        symbols = self.symbol_table()[points]
+        numbers = self.symbol_table()[points]
+        has_column = numbers < self.width
+        symbols = np.where(has_column, numbers, 1).astype(np.uint8)
+        any_rare = not has_column.all()
         open_at = np.searchsorted(-size, -np.arange(STRETCH), side="left")
         total = np.zeros((len(texts), len(self.languages)), np.int64)
         begun = np.zeros((len(self.languages), len(row)), np.int32)
@@ -152,8 +185,11 @@ class LanguageModel:
         for step in range(int(size.max(initial=0))):
             n = open_at[step]
             symbol = symbols[begin[:n] + step]
-            for state, count, table in zip(states, begun, self.tables):
+            rare = np.flatnonzero(~has_column[begin[:n] + step]) if any_rare else ()
+            for i, (state, count, table) in enumerate(zip(states, begun, self.tables)):
                 move = table[state[:n] + symbol]
+                if len(rare):
+                    move[rare] = self._move_rarely(i, state[rare], numbers[begin[rare] + step])
                 new = move >> 31  # -1 where a phrase begins
                 count[:n] -= new
                 state[:n] = move ^ new

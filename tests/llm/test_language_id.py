@@ -39,6 +39,30 @@ def test_phrases_are_the_longest_known_ones():
     assert letters.tolist() == [len(text) + 1, 0, 0]
 
 
+def test_every_letter_of_large_scripts_counts():
+    rng = random.Random(2)
+    scripts = {"a": range(0x4E00, 0x4E80), "b": range(0x4E60, 0x4F00), "c": range(97, 123)}
+    labelled = {name: "".join(chr(rng.choice(letters)) for _ in range(3000))
+                for name, letters in scripts.items()}
+    model = LanguageModel({name: [text] for name, text in labelled.items()})
+    texts = [text[i:i + 7] + text[2 * i:2 * i + 50] + "\u05d0x" for text in labelled.values()
+             for i in (100, 900)]
+
+    def count(known, text):
+        phrases = at = 0
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at:end + 1] in known:
+                end += 1
+            phrases, at = phrases + 1, end
+        return phrases
+
+    total, _ = model.phrases(texts)
+    assert total.tolist() == [[count(known + " ", text + " ") for known in labelled.values()]
+                              for text in texts]
+    assert total.argmin(axis=1).tolist() == [0, 0, 1, 1, 2, 2]
+
+
 def test_held_out_accuracy(spark, sf01):
     documents = spark.read.parquet(f"{sf01}/documents.parquet").where("lang IS NOT NULL")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
