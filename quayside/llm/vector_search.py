@@ -52,8 +52,8 @@ class BoxTree:
 
 def search(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
            known: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The up to k best points per query that score at least ``known``, as query row, point row
-    and score. ``ids`` are sorted, so that a lower row wins a tie."""
+    """The up to k best points per query that score at least ``known`` (minus infinity for all), as
+    query row, point row and score. ``ids`` are sorted, so that a lower row wins a tie."""
     n = len(ids)
     tree = BoxTree(points)
     # A score and a row as one number: higher is better, and lower rows are higher.
@@ -79,7 +79,7 @@ def search(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries:
             top = both[:, -k:]
             top.partition(0, axis=1)  # the k-th best stands first
             best[asked] = top
-    row, place = np.nonzero(best >= (known * n)[:, None])
+    row, place = np.nonzero(best > (known * n - 1)[:, None])
     score, left = np.divmod(best[row, place], n)
     return row, (n - 1 - left).astype(np.int64), score.astype(np.int64)
 
@@ -122,7 +122,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     usable = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     queries = usable.where(is_query).withColumnRenamed("vec_id", "query_id")
     blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    lowest = -(1 << 31)  # no vector of codes below 2^15 scores less
+    unknown = F.lit(float("-inf"))  # no k-th score yet: every score counts
 
     def meet(asked: DataFrame, held: DataFrame) -> DataFrame:
         keys = ["width", "shard", "block"]
@@ -132,13 +132,13 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
         return (asked.groupBy(*keys).cogroup(held.groupBy(*keys))
                 .applyInArrow(_search_groups(k), RESULT))
 
-    home = meet(queries.withColumn("known", F.lit(lowest).cast("long")).withColumn("block", F.lit(0)),
+    home = meet(queries.withColumn("known", unknown).withColumn("block", F.lit(0)),
                 usable.withColumn("block", F.lit(0))).checkpoint()
     kth = home.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("known"))
     others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("shard"))
     away = meet(
-        queries.join(kth, "query_id", "left").withColumn("known", F.coalesce(
-            "known", F.lit(lowest).cast("long")))
+        queries.join(kth, "query_id", "left")
+        .withColumn("known", F.coalesce(F.col("known").cast("double"), unknown))
         .withColumn("block", F.pmod(F.xxhash64(F.lit(1), "query_id"), F.lit(blocks)).cast("int"))
         .withColumn("shard", F.explode(others)),
         usable.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))

@@ -37,3 +37,12 @@ def test_fewer_vectors_than_asked_for(spark):
                                   "vec_id bigint, codes array<bigint>")
     assert [tuple(r) for r in vector_search.nearest(frame, "vec_id = 0").collect()] == [(0, 1, 1, 1)]
     assert vector_search.nearest(frame.limit(0), "vec_id = 0").collect() == []
+
+
+@pytest.mark.parametrize("shard_rows", [10_000, 4])
+def test_very_low_scores_count(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", shard_rows)
+    vectors = {i: [(-1) ** i * (40_000 + i), (-1) ** i * 40_000] for i in range(12)}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id bigint, codes array<bigint>")
+    found = vector_search.nearest(frame, "vec_id % 5 = 0", k=20).collect()
+    assert sorted(map(tuple, found)) == _plain(vectors, 20)
