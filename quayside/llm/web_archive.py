@@ -67,15 +67,22 @@ def record(fields: dict[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def page_records(page_id: int, payload: bytes, refers_to: int | None) -> Iterator[bytes]:
+def record_name(page_id: int | None, digest: str) -> str:
+    """The id of a page's record. Pages share one only if both their ids and payloads are equal."""
+    return f"<urn:page:{digest}:{'' if page_id is None else page_id}>"
+
+
+def page_records(page_id: int | None, payload: bytes, refers_to: int | None) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response and its continuations."""
-    name = f"<urn:page:{page_id}>"
+    digest = payload_digest(payload)
+    name = record_name(page_id, digest)
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    common = {"WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
+    common = {"Page-ID": page_id, "WARC-Payload-Digest": f"sha1:{digest}",
               "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
         yield record({"WARC-Type": "revisit", "WARC-Record-ID": name, **common,
-                      "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{refers_to}>"},
+                      "WARC-Profile": REVISIT_PROFILE, "Refers-To-Page-ID": refers_to,
+                      "WARC-Refers-To": record_name(refers_to, digest)},
                      f"{http}Content-Length: {len(payload)}\r\n\r\n".encode())
         return
     block = f"{http}Transfer-Encoding: chunked\r\n\r\n".encode() + chunked(payload)
@@ -84,8 +91,8 @@ def page_records(page_id: int, payload: bytes, refers_to: int | None) -> Iterato
     yield record({"WARC-Type": "response", "WARC-Record-ID": name, **common,
                   "WARC-Segment-Number": 1 if split else None}, parts[0])
     for number, part in enumerate(parts[1:], 2):
-        yield record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page_id}:{number}>",
-                      "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number,
+        yield record({"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>",
+                      "Page-ID": page_id, "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number,
                       "WARC-Segment-Total-Length": len(block) if number == len(parts) else None}, part)
 
 
@@ -125,8 +132,8 @@ def parse_archive(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str],
         yield fields, archive.read(int(fields["content-length"]))
 
 
-def _number(name: str | None) -> int | None:
-    return int(name.strip("<>").split(":")[2]) if name else None
+def _number(value: str | None) -> int | None:
+    return int(value) if value else None
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -146,8 +153,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 for fields, block in parse_archive(gzip.open(data) if zipped else data):
                     kind = fields["warc-type"]
                     name = fields.get("warc-segment-origin-id", fields["warc-record-id"])
-                    rows.append((name, _number(name), None if kind == "continuation" else kind,
-                                 _number(fields.get("warc-refers-to")),
+                    rows.append((name, _number(fields.get("page-id")), None if kind == "continuation" else kind,
+                                 _number(fields.get("refers-to-page-id")),
                                  fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
                                  int(fields.get("warc-segment-number", 1)),
                                  int(fields.get("warc-segment-total-length", 0)) or None, block))
@@ -169,7 +176,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``page_id``, ``record_type`` (response or revisit), ``refers_to``, ``payload`` (null
     for revisits), ``payload_bytes``, ``payload_digest`` and ``complete``, which is false if a
     segment is missing, the total length is wrong or the payload does not have its digest. A page
-    that was stored several times under one id is returned as often.
+    that was stored several times under one id is returned as often, and so are pages without an id.
     """
     kind = pa.struct([("payload", pa.binary()), ("payload_bytes", pa.int64()),
                       ("complete", pa.bool_())])

@@ -59,3 +59,13 @@ def test_no_pages(spark, scratch):
     frame = spark.createDataFrame([], "page_id bigint, html string")
     write_archives(frame, f"{scratch}/archives-none")
     assert read_archives(spark, f"{scratch}/archives-none").collect() == []
+
+
+def test_pages_that_share_an_id_or_have_none(spark, scratch):
+    pages = [(7, "a"), (7, "b" * 100_000), (7, "b" * 100_000), (None, "c"), (None, "d"), (3, "a")]
+    frame = spark.createDataFrame(pages, "page_id bigint, html string")
+    write_archives(frame, f"{scratch}/archives-shared")
+    found = read_archives(spark, f"{scratch}/archives-shared").collect()
+    assert all(r.complete for r in found)
+    assert sorted((r.page_id or 0, r.payload_bytes, r.refers_to or 0) for r in found) == [
+        (0, 1, 0), (0, 1, 0), (3, 1, 7), (7, 1, 0), (7, 100_000, 0), (7, 100_000, 0)]
