@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.utf8 import LOWER, byte_class, runs, text_blocks, text_bytes, words
@@ -31,10 +31,13 @@ WINDOW = 10
 # Bytes of text in a segment of the index.
 SEGMENT_BYTES = 4 << 20
 
-# Benchmark phrases are sent to all tasks. More than this many bytes of them are refused.
-MAX_PHRASE_BYTES = 256 << 20
+# Benchmark text is sent to all tasks, in about as many bytes. More than this is refused.
+MAX_PHRASE_BYTES = 64 << 20
 
-INDEX_SCHEMA = ("doc_ids array<long>, first_position array<long>, terms binary, "
+# Windows that a task looks up at once, in some 500 bytes each.
+WINDOWS_AT_ONCE = 1 << 16
+
+INDEX_SCHEMA = ("doc_ids array<long>, copies array<long>, first_position array<long>, terms binary, "
                 "term_ends binary, posting_ends binary, positions binary")
 
 
@@ -46,7 +49,7 @@ def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words(LOWER[data], inside, starts, ends), first
 
 
-def _segment(ids: pa.Array, texts: pa.Array, gap: int) -> pa.RecordBatch:
+def _segment(ids: pa.Array, copies: pa.Array, texts: pa.Array, gap: int) -> pa.RecordBatch:
     """One index row. Positions count the words of all its documents, with ``gap`` free places
     between two documents so that no phrase reaches from one into the next."""
     terms, first = terms_of(texts)
@@ -55,16 +58,20 @@ def _segment(ids: pa.Array, texts: pa.Array, gap: int) -> pa.RecordBatch:
     codes = found.indices.to_numpy()
     order = np.argsort(codes, kind="stable")
     lengths = np.diff(text_bytes(found.dictionary)[1])
-    row = [ids, first + np.arange(len(first)) * gap,
-           text_bytes(found.dictionary)[0].tobytes(),
+    row = [text_bytes(found.dictionary)[0].tobytes(),
            np.cumsum(lengths).astype("<i4").tobytes(),
            np.cumsum(np.bincount(codes, minlength=len(lengths))).astype("<i4").tobytes(),
            places[order].astype("<i4").tobytes()]
     return pa.RecordBatch.from_arrays([
-        pa.array([row[0].to_pylist()], pa.list_(pa.int64())),
-        pa.array([row[1].tolist()], pa.list_(pa.int64())),
-        *[pa.array([x], pa.binary()) for x in row[2:]]],
-        ["doc_ids", "first_position", "terms", "term_ends", "posting_ends", "positions"])
+        *[pa.array([numbers.tolist()], pa.list_(pa.int64()))
+          for numbers in (ids, copies, first + np.arange(len(first)) * gap)],
+        *[pa.array([x], pa.binary()) for x in row]],
+        ["doc_ids", "copies", "first_position", "terms", "term_ends", "posting_ends", "positions"])
+
+
+def _copy() -> Column:
+    """With ``doc_id``, names a row by its text, as ids can be missing or shared."""
+    return F.xxhash64("text")
 
 
 def build_index(documents: DataFrame, path: str, slop: int = 0) -> DataFrame:
@@ -72,56 +79,71 @@ def build_index(documents: DataFrame, path: str, slop: int = 0) -> DataFrame:
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_blocks(batch.column(1), SEGMENT_BYTES):
-                yield _segment(batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a),
-                               WINDOW + slop)
+            for a, b in text_blocks(batch.column(2), SEGMENT_BYTES):
+                yield _segment(*(column.slice(a, b - a) for column in batch.columns), WINDOW + slop)
 
-    (documents.select("doc_id", "text").mapInArrow(segments, INDEX_SCHEMA)
+    (documents.select("doc_id", _copy().alias("copy"), "text").mapInArrow(segments, INDEX_SCHEMA)
      .write.option("compression", "zstd").parquet(path))
     return documents.sparkSession.read.parquet(path)
 
 
 class Phrases:
     """All windows of a set of benchmark items: consecutive words, or all words of an item that
-    has fewer."""
-
-    def __init__(self, items: list[tuple[int, str]], window: int):
-        terms, first = terms_of(pa.array([text for _, text in items], pa.string()))
-        counts = np.diff(first)
-        per_item = np.where(counts > 0, np.maximum(counts - window + 1, 1), 0)
-        self.items, number = np.unique([item for item, _ in items], return_inverse=True)
-        self.item = np.repeat(number, per_item)
-        row = np.repeat(np.arange(len(items)), per_item)
-        begin = first[:-1][row] + np.arange(len(row)) - np.repeat(
-            np.cumsum(per_item) - per_item, per_item)
-        self.length = np.minimum(counts[row], window)
+    has fewer. A window is named by the place of its first word among the words of all items."""
+
+    def __init__(self, items: list[tuple[int | None, str]], window: int):
+        self.window = window
+        terms, self.first = terms_of(pa.array([text for _, text in items], pa.string()))
         found = terms.dictionary_encode()
-        self.vocabulary = found.dictionary
-        # Numbers of each window's terms, -1 after the end of a short one.
-        at = begin[:, None] + np.arange(window)
-        inside = np.arange(window) < self.length[:, None]
-        codes = found.indices.to_numpy()
-        self.terms = np.where(inside, codes[np.minimum(at, max(len(codes) - 1, 0))], -1) \
-            if len(codes) else np.zeros((0, window), np.int64)
+        self.vocabulary, self.codes = found.dictionary, found.indices.to_numpy()
+        left = np.repeat(self.first[1:], np.diff(self.first)) - np.arange(len(terms))
+        self.begins = left >= window
+        self.begins[self.first[:-1][np.diff(self.first) > 0]] = True
+        # Items in order of their ids; rows without an id are one item.
+        ids = sorted({item for item, _ in items}, key=lambda item: (item is None, item))
+        self.items, numbers = pa.array(ids, pa.int64()), {item: n for n, item in enumerate(ids)}
+        self.numbers = np.array([numbers[item] for item, _ in items], np.int64)
+
+    def _rows(self, windows: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.first, windows, side="right") - 1
+
+    def lengths(self, windows: np.ndarray) -> np.ndarray:
+        return np.minimum(self.first[self._rows(windows) + 1] - windows, self.window)
+
+    def item(self, windows: np.ndarray) -> np.ndarray:
+        """The numbers of the windows' items, which are places in ``items``."""
+        return self.numbers[self._rows(windows)]
 
 
 def find_phrases(segment: dict, phrases: Phrases, slop: int) -> tuple[np.ndarray, ...]:
-    """Occurrences in one segment: window number, first position, whether it is exact."""
+    """Occurrences in one segment: window, first position, whether it is exact."""
     term_ends = np.frombuffer(segment["term_ends"], "<i4")
     known = pa.Array.from_buffers(pa.binary(), len(term_ends), [
         None, pa.py_buffer(np.concatenate([[0], term_ends]).astype(np.int32)),
         pa.py_buffer(segment["terms"])])
     ends = np.frombuffer(segment["posting_ends"], "<i4").astype(np.int64)
-    heads = np.concatenate([[0], ends])[:-1]
     positions = np.frombuffer(segment["positions"], "<i4").astype(np.int64)
     code = pc.fill_null(pc.index_in(phrases.vocabulary, known), -1).to_numpy()
-    code = np.append(code, -2)  # for the places after a short window's end
-    terms = code[phrases.terms]
-    windows = np.flatnonzero((terms != -1).all(axis=1))
+    words = code[phrases.codes] if len(code) else phrases.codes
+    # Only windows all of whose words are in the segment are looked up.
+    missing = np.concatenate([[0], np.cumsum(words < 0, dtype=np.int32)])
+    windows = np.flatnonzero(phrases.begins)
+    windows = windows[missing[windows + phrases.lengths(windows)] == missing[windows]]
+    parts = [_intersect(words, windows[i:i + WINDOWS_AT_ONCE], phrases, ends, positions, slop)
+             for i in range(0, len(windows), WINDOWS_AT_ONCE)]
     nothing = np.zeros(0, np.int64)
-    if not len(windows):
-        return nothing, nothing, nothing.astype(bool)
-    terms = terms[windows]
+    return tuple(map(np.concatenate, zip(*parts))) if parts else \
+        (nothing, nothing, nothing.astype(bool))
+
+
+def _intersect(words: np.ndarray, windows: np.ndarray, phrases: Phrases, ends: np.ndarray,
+               positions: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
+    """Intersect the positions of each window's words, rarest first."""
+    heads = np.concatenate([[0], ends])[:-1]
+    at = windows[:, None] + np.arange(phrases.window)
+    # -2 stands after the end of a short window.
+    terms = np.where(np.arange(phrases.window) < phrases.lengths(windows)[:, None],
+                     words[np.minimum(at, len(words) - 1)], -2)
     counts = np.where(terms >= 0, (ends - heads)[terms], np.iinfo(np.int64).max)
     rarest_first = np.argsort(counts, axis=1, kind="stable")
     # Postings as one sorted list: by term, then position.
@@ -157,16 +179,17 @@ def match_phrases(index: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                   slop: int = 0) -> DataFrame:
     """Search all windows of the benchmark items (``item_id``, ``text``) in an index.
 
-    Returns one row per indexed document: ``doc_id``, ``n_words``, ``n_hit`` (words inside any
-    exact occurrence), ``items`` (sorted ids of items with an exact occurrence) and
-    ``near_items`` (of the other items with a window whose words stand up to ``slop`` places off).
+    Returns one row per indexed document: ``doc_id``, ``copy`` (a hash of its text), ``n_words``,
+    ``n_hit`` (words inside any exact occurrence), ``items`` (sorted ids of items with an exact
+    occurrence) and ``near_items`` (of the other items with a window whose words stand up to
+    ``slop`` places off). Benchmark rows without an id count as one item, listed last as null.
     """
     if window > WINDOW:
         raise ValueError(f"the index keeps documents {WINDOW} words apart")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MAX_PHRASE_BYTES:
         raise ValueError(f"{size} bytes of benchmark text; search it in parts")
-    items = [tuple(r) for r in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
+    items = [tuple(r) for r in benchmark.where("text IS NOT NULL")
              .select(F.col("item_id").cast("long"), "text").collect()]
     sent = benchmark.sparkSession.sparkContext.broadcast(Phrases(items, window))
 
@@ -176,8 +199,8 @@ def match_phrases(index: DataFrame, benchmark: DataFrame, window: int = WINDOW,
             for segment in batch.to_pylist():
                 yield _documents(segment, phrases, slop)
 
-    return index.mapInArrow(search, "doc_id long, n_words long, n_hit long, items array<long>, "
-                                    "near_items array<long>")
+    return index.mapInArrow(search, "doc_id long, copy long, n_words long, n_hit long, "
+                                    "items array<long>, near_items array<long>")
 
 
 def _documents(segment: dict, phrases: Phrases, slop: int) -> pa.RecordBatch:
@@ -187,23 +210,23 @@ def _documents(segment: dict, phrases: Phrases, slop: int) -> pa.RecordBatch:
     # Words covered by any exact occurrence: +1 where one begins, -1 behind its end.
     depth = np.zeros(first[-1] + WINDOW + slop + 1, np.int32)
     np.add.at(depth, start[exact], 1)
-    np.add.at(depth, start[exact] + phrases.length[found[exact]], -1)
+    np.add.at(depth, start[exact] + phrases.lengths(found[exact]), -1)
     covered = np.concatenate([[0], np.cumsum(np.cumsum(depth) > 0)])
     # Pairs of document and item as single numbers.
     n_items = max(len(phrases.items), 1)
-    pairs = doc * n_items + phrases.item[found]
+    pairs = doc * n_items + phrases.item(found)
     exactly = np.unique(pairs[exact])
     items = []
     for chosen in (exactly, np.setdiff1d(pairs, exactly)):
         ends = np.searchsorted(chosen, np.arange(len(first)) * n_items)
         items.append(pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()),
-            pa.array(phrases.items[chosen % n_items].astype(np.int64), pa.int64())))
+            pa.array(ends, pa.int32()), phrases.items.take(pa.array(chosen % n_items))))
     gap = WINDOW + slop
     return pa.RecordBatch.from_arrays([
-        pa.array(segment["doc_ids"], pa.int64()), pa.array(np.diff(first) - gap),
+        pa.array(segment["doc_ids"], pa.int64()), pa.array(segment["copies"], pa.int64()),
+        pa.array(np.diff(first) - gap),
         pa.array((covered[first[1:]] - covered[first[:-1]]).astype(np.int64)), *items],
-        ["doc_id", "n_words", "n_hit", "items", "near_items"])
+        ["doc_id", "copy", "n_words", "n_hit", "items", "near_items"])
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -220,7 +243,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame,
                       window: int = WINDOW) -> DataFrame:
-    """The documents, with all their columns, that hold no window of any benchmark item."""
-    found = find_contamination(documents, benchmark, window).where("n_hit > 0")
-    return documents.join(found.select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(*documents.columns)
+    """The documents, with all their columns, that hold no window of any benchmark item.
+
+    Rows are judged by their own text, also if they share an id or have none."""
+    found = (find_contamination(documents, benchmark, window).where("n_hit > 0")
+             .select(F.col("doc_id").alias("_doc_id"), F.col("copy").alias("_copy")).distinct())
+    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+                          & (_copy() == F.col("_copy")), "left_anti")

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh3_128_digest
@@ -30,9 +30,9 @@ LINE_FEED = byte_class((0x0A, 0x0A))
 BLANK = byte_class((0x20, 0x20), (0x09, 0x0D))
 
 
-def line_windows(ids: pa.Array, texts: pa.Array, size: int) -> pa.RecordBatch:
-    """One row per window of a block of texts: ``doc_id``, the numbers of its ``lines``, and its
-    hash as ``h`` and ``g``."""
+def line_windows(ids: pa.Array, copies: pa.Array, texts: pa.Array, size: int) -> pa.RecordBatch:
+    """One row per window of a block of texts: ``doc_id`` and ``copy`` of the text, the numbers of
+    its ``lines``, and its hash as ``h`` and ``g``."""
     data, offsets = text_bytes(texts)
     starts, ends, first = runs(~LINE_FEED[data], offsets)
     # A line's number is how many line feeds of its text stand before it.
@@ -49,10 +49,11 @@ def line_windows(ids: pa.Array, texts: pa.Array, size: int) -> pa.RecordBatch:
     hashes = b"".join(xxh3_128_digest(b"".join(lines[i:i + size])) for i in begin.tolist())
     h, g = np.frombuffer(hashes, np.int64).reshape(-1, 2).T
     covered = number[begin[:, None] + np.arange(size)].astype(np.int32)
+    source = pa.array(row[begin])
     return pa.RecordBatch.from_arrays([
-        ids.take(pa.array(row[begin])), pa.ListArray.from_arrays(
+        ids.take(source), copies.take(source), pa.ListArray.from_arrays(
             pa.array(np.arange(len(begin) + 1) * size, pa.int32()), pa.array(covered.reshape(-1))),
-        pa.array(h), pa.array(g)], ["doc_id", "lines", "h", "g"])
+        pa.array(h), pa.array(g)], ["doc_id", "copy", "lines", "h", "g"])
 
 
 @F.arrow_udf(StringType())
@@ -67,27 +68,32 @@ def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
+def _copy() -> Column:
+    """With ``doc_id``, names a row by its text, as ids can be missing or shared."""
+    return F.xxhash64("text")
+
+
 def repeated_lines(documents: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """``doc_id`` and ``lines``: the numbers, from 0, of lines covered by a later occurrence of a
-    window. Occurrences are ordered by ``doc_id`` and line; rows of equal ``doc_id`` count as one
-    document."""
+    """``doc_id``, ``copy`` (a hash of the text) and ``lines``: the numbers, from 0, of lines
+    covered by a later occurrence of a window. Occurrences are ordered by ``doc_id`` (missing ones
+    first), ``copy`` and line; rows that agree in id and text count as one document."""
     checkpoint_root(documents.sparkSession)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_blocks(batch.column(1)):
-                yield line_windows(batch.column(0).slice(a, b - a),
-                                   batch.column(1).slice(a, b - a), window_lines)
+            for a, b in text_blocks(batch.column(2)):
+                yield line_windows(*(column.slice(a, b - a) for column in batch.columns),
+                                   window_lines)
 
-    windows = (documents.select("doc_id", "text")
-               .mapInArrow(scan, "doc_id long, lines array<int>, h long, g long").checkpoint())
-    place = F.struct("doc_id", "lines")
+    windows = (documents.select("doc_id", _copy().alias("copy"), "text").mapInArrow(
+        scan, "doc_id long, copy long, lines array<int>, h long, g long").checkpoint())
+    place = F.struct("doc_id", "copy", "lines")
     repeated = (windows.groupBy("h", "g")
                 .agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .where(F.col("first") != F.col("last")).select("h", "g", "first"))
     later = windows.join(repeated, ["h", "g"]).where(place > F.col("first"))
-    return (later.select("doc_id", F.explode("lines").alias("line")).distinct()
-            .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
+    return (later.select("doc_id", "copy", F.explode("lines").alias("line")).distinct()
+            .groupBy("doc_id", "copy").agg(F.collect_list("line").alias("lines")))
 
 
 def remove_repeated_passages(documents: DataFrame,
@@ -97,12 +103,17 @@ def remove_repeated_passages(documents: DataFrame,
 
     Takes ``doc_id`` and ``text`` and returns all rows and columns, ``text`` shortened, with
     ``removed_lines``, the number of lines taken out (a column of that name is replaced). Null
-    texts stay null, and texts with fewer lines than a window are not touched.
+    texts stay null, and texts with fewer lines than a window are not touched. Different texts
+    may share an id or have none; rows that agree in both are shortened alike.
     """
     lines = repeated_lines(documents, window_lines).select(
-        F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines"))
+        *[F.col(c).alias(f"_{c}") for c in ("doc_id", "copy", "lines")])
     columns = [c for c in documents.columns if c.lower() != "removed_lines"]
-    return (documents.join(lines, F.col("doc_id") == F.col("_doc_id"), "left")
-            .select(*[_without_lines("text", "_lines").alias(c) if c == "text" else c
-                      for c in columns],
+    # Only texts that change go through Python.
+    changed = F.col("_lines").isNotNull()
+    text = F.when(changed, _without_lines(F.when(changed, F.col("text")), "_lines")) \
+        .otherwise(F.col("text"))
+    return (documents.join(lines, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+                           & (_copy() == F.col("_copy")), "left")
+            .select(*[text.alias(c) if c == "text" else c for c in columns],
                     F.coalesce(F.size("_lines"), F.lit(0)).alias("removed_lines")))

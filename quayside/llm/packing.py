@@ -13,7 +13,7 @@ placing work on rows of a few numbers per document; the ids move once, to be cut
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +36,8 @@ CURVE_BITS = 15
 # The last of the Latin letters, which are single code points in composed text.
 LAST_LATIN = "\u024f"
 
-# Distinct words whose ids a worker process remembers from its first texts, which have the common
-# ones, and how many others a task remembers before it starts anew.
-COMMON_WORDS = 300_000
-RECENT_WORDS = 400_000
+# Distinct words whose ids a task remembers (about 200 bytes each) before it starts anew.
+REMEMBERED_WORDS = 200_000
 
 # Tokenizers drop white space, so a text may be cut at any blank or line feed.
 BLANK = byte_class((0x20, 0x20), (0x0A, 0x0A))
@@ -71,8 +69,7 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = ByteLetters()
-        self.common: dict[bytes, bytes] = {}
-        self.recent: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _ids(self, word: bytes) -> list[int]:
         lower = word.decode().lower()
@@ -93,15 +90,13 @@ class WordTokens:
         starts, ends, first_word = runs(inside, offsets, cut)
         found = words(data, inside, starts, ends).dictionary_encode()
         distinct = found.dictionary.to_pylist()
-        if len(self.recent) > RECENT_WORDS:
-            self.recent = {}
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
         ids = []
         for word in distinct:
-            found_ids = self.common.get(word) or self.recent.get(word)
+            found_ids = self.known.get(word)
             if found_ids is None:
-                found_ids = np.array(self._ids(word), np.uint32).tobytes()
-                known = self.common if len(self.common) < COMMON_WORDS else self.recent
-                known[word] = found_ids
+                found_ids = self.known[word] = np.array(self._ids(word), np.uint32).tobytes()
             ids.append(found_ids)
         ids.append(np.uint32(END_ID).tobytes())
         sizes = np.fromiter(map(len, ids), np.int64, count=len(ids)) // 4
@@ -128,12 +123,6 @@ def lower_plain(data: np.ndarray) -> np.ndarray:
     return np.where(np.append(data[1:] < 0x80, True)[:len(data)], LOWER[data], data)
 
 
-@cache
-def word_tokens(path: str) -> WordTokens:
-    """One tokenizer, with the common words' ids, per worker process."""
-    return WordTokens(path)
-
-
 def _projection(ids: int) -> np.ndarray:
     """For each token id, its direction in the projected space: signs hashed from the id."""
     mixed = np.arange(ids, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -173,10 +162,9 @@ def tokenize(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("ids binary, n_tokens long, point array<double>")
     def tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = word_tokens(tokenizer)
+        words = WordTokens(tokenizer)  # freed with the task: later stages need the memory
         for texts in batches:
             yield map_blocks(texts, partial(block, words), kind)
-        words.recent = {}
 
     return documents.select("doc_id", tokens_of("text").alias("t")).select("doc_id", "t.*")
 
@@ -288,6 +276,6 @@ def pack(documents: DataFrame, tokenizer: str, sequence_length: int = SEQUENCE_L
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     return (tokenized.select("row", "doc_id", "n_tokens", "ids")
-            .join(places.hint("shuffle_hash"), "row").select("doc_id", "n_tokens", "ids", "place")
+            .join(places, "row").select("doc_id", "n_tokens", "ids", "place")
             .mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, "
                              "sequence_id long, offset long, ids binary"))

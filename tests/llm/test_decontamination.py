@@ -71,3 +71,33 @@ def test_contaminated_documents_go(spark, documents, benchmark):
     assert kept.columns == frame.columns
     assert drop_contaminated(frame.limit(0), table).collect() == []
     assert drop_contaminated(frame, table.limit(0)).count() == 4
+
+
+def test_rows_are_judged_by_their_text_when_ids_are_shared_or_missing(spark, documents):
+    passage = "one two three four five six seven eight nine ten"
+    frame = documents((None, "x " + passage), (None, "clean"), (5, passage), (5, "also clean"),
+                      (5, "also clean"), (None, None))
+    table = spark.createDataFrame([(None, passage), (None, "brief item"), (3, passage)],
+                                  "item_id bigint, text string")
+    kept = drop_contaminated(frame, table).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [
+        (0, ""), (0, "clean"), (5, "also clean"), (5, "also clean")]
+    found = find_contamination(frame, table).where("n_hit > 0").collect()
+    assert [(r.n_hit, r["items"]) for r in found] == [(10, [3, None])] * 2
+
+
+def test_many_windows_are_searched_in_parts(monkeypatch):
+    import pyarrow as pa
+
+    from quayside.llm import decontamination
+
+    rng = random.Random(3)
+    items = [(i, " ".join(rng.choices("abcd", k=14))) for i in range(30)]
+    texts = pa.array([" ".join(rng.choices("abcd", k=3000))])
+    numbers = pa.array([1], pa.int64())
+    segment = decontamination._segment(numbers, numbers, texts, 10).to_pylist()[0]
+    phrases = decontamination.Phrases(items, 4)
+    whole = decontamination.find_phrases(segment, phrases, 0)
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 7)
+    parts = decontamination.find_phrases(segment, phrases, 0)
+    assert sorted(zip(*whole)) == sorted(zip(*parts)) and len(whole[0]) > 100

@@ -38,3 +38,12 @@ def test_columns_and_empty_tables(documents):
     assert found.columns == ["doc_id", "text", "lang", "shard", "removed_lines"]
     assert sorted((r.text, r.removed_lines) for r in found.collect()) == [("", 3), ("a\nb\nc", 0)]
     assert remove_repeated_passages(frame.limit(0)).collect() == []
+
+
+def test_texts_that_share_an_id_or_have_none_are_told_apart(documents):
+    repeated, unique = "a\nb\nc\nown", "p\nq\nr\ns"
+    frame = documents((None, "a\nb\nc"), (5, repeated), (5, unique), (None, unique + "\nt"),
+                      (7, repeated), (7, repeated))
+    found = remove_repeated_passages(frame).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [
+        (0, "a\nb\nc"), (0, "p\nq\nr\ns\nt"), (5, ""), (5, "own"), (7, ""), (7, "")]
