@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import (decontamination, language_id, line_dedup, packing, sharding, simhash,
-                          url_filter, vector_search, web_archive)
+from quayside.llm import (decontamination, language_id, line_dedup, manifest, mixing, packing,
+                          sharding, simhash, url_filter, vector_search, web_archive, whitening)
 from quayside.session import run_location
 
 SHARDS = 40
@@ -21,6 +22,16 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Words may stand this many places off in a proximity match with a benchmark item.
 NEAR_WORDS = 2
 
+# The mix: weights of the sources in order of name, the words it takes as a share of all, and how
+# often it may take a document.
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_SHARE = 1.5
+MIX_REPEATS = 2
+
+# Components kept when vectors are whitened, and what is added to their codes to keep them positive.
+COMPONENTS = 32
+CODE_OFFSET = 1_000_000
+
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"),
              ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
@@ -107,3 +118,58 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
     return url_filter.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"),
                                  rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaf and proof of every document in a manifest, and whether a copy still fits it.
+
+    In the copy, every second document has lost its line feeds."""
+    documents = _table(spark, tables_dir, "documents")
+    lossy = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0,
+                   F.translate("text", "\n", "")).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    proofs = manifest.build_manifest(documents, manifest.leaf_digest(*fields, "text"),
+                                     manifest.leaf_digest(*fields, lossy))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.translate("proof", "*,", ""), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of half as many words again as there are."""
+    documents = _table(spark, tables_dir, "documents").select(
+        "doc_id", F.array("source").alias("sources"), F.coalesce(F.regexp_count(
+            "text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")).checkpoint()
+    sizes = dict(documents.groupBy(F.col("sources")[0]).agg(F.sum("size")).collect())
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights = {name: SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i, name in enumerate(names)}
+    targets = mixing.share_out(sizes, weights, MIX_SHARE * sum(sizes.values()), MIX_REPEATS)
+    known = spark.createDataFrame([(name, sizes[name], targets[name]) for name in names],
+                                  "source string, source_size long, target double")
+    mixed = mixing.mix(documents, targets, MIX_REPEATS)
+    return (mixed.join(F.broadcast(known), F.col("sources")[0].eqNullSafe(F.col("source")))
+            .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whitened components of every vector, with figures that tell how good the fit is."""
+    codes = whitening.usable_vectors(_table(spark, tables_dir, "embeddings"), "embedding").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + CODE_OFFSET)
+        .alias("vector")).checkpoint()
+    model = whitening.fit_whitening(codes, components=COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, "
+                                         "whitened double, explained double, identity_error double")
+    rows = whitening.whiten(codes, model).checkpoint()
+    check = whitening.moments(rows, "whitened").covariance
+    count, sums = model.moments.count, [int(x) for x in model.moments.sums]
+    # Exact in 38 digits; null if it does not fit into 64 bits.
+    apart = F.zip_with("vector", F.array(*map(F.lit, sums)), lambda x, s: (x * count - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"),
+                            lambda total, x: (total + x * x).cast("decimal(38,0)")).try_cast("long")
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return (rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(count).cast("long").alias("n"),
+                    "deviation", "whitened", explained[F.col("i")].alias("explained"),
+                    F.lit(float(abs(check - np.eye(len(check))).max(initial=0))).alias("identity_error")))

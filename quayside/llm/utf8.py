@@ -41,9 +41,14 @@ def blocks(lengths: np.ndarray, block_bytes: int) -> Iterator[tuple[int, int]]:
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of a text column that hold about ``block_bytes`` each."""
+    """Row ranges of a text column that hold about ``block_bytes`` each.
+
+    Arrow keeps what it has freed for later use. After every block that memory is given back, for
+    workers live on when their task has ended and share the executor's memory."""
     lengths = pc.fill_null(pc.binary_length(texts), 0)
-    return blocks(lengths.to_numpy(zero_copy_only=False).astype(np.int64), block_bytes)
+    for part in blocks(lengths.to_numpy(zero_copy_only=False).astype(np.int64), block_bytes):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def map_blocks(texts: pa.Array, work: Callable[[pa.Array], pa.Array],
