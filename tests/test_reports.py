@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import golden
 from comparing import assert_same_rows, duck
 
@@ -86,7 +87,8 @@ def test_current_berthings_are_reused_only_for_unchanged_tables(spark, sf001, sc
 
     from quayside.jobs.common import parsed_current_berthings
     folder = f"{scratch}/reuse"
-    shutil.copytree(sf001, folder)
+    shutil.copytree(sf001, folder, copy_function=shutil.copyfile)
+    os.chmod(folder, 0o755)  # copytree keeps the modes of read-only folders
     first = parsed_current_berthings(spark, folder)
     assert parsed_current_berthings(spark, folder) is first
     table = pq.read_table(f"{folder}/berthings.parquet")
