@@ -161,15 +161,15 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     if model is None:
         return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, "
                                          "whitened double, explained double, identity_error double")
-    rows = whitening.whiten(codes, model).checkpoint()
-    check = whitening.moments(rows, "whitened").covariance
     count, sums = model.moments.count, [int(x) for x in model.moments.sums]
     # Exact in 38 digits; null if it does not fit into 64 bits.
     apart = F.zip_with("vector", F.array(*map(F.lit, sums)), lambda x, s: (x * count - s).cast("decimal(19,0)"))
     deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"),
                             lambda total, x: (total + x * x).cast("decimal(38,0)")).try_cast("long")
+    rows = whitening.whiten(codes.withColumn("deviation", deviation), model).checkpoint()
+    check = whitening.moments(rows, "whitened").covariance
     explained = F.array(*map(F.lit, model.explained.tolist()))
-    return (rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
             .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(count).cast("long").alias("n"),
                     "deviation", "whitened", explained[F.col("i")].alias("explained"),
                     F.lit(float(abs(check - np.eye(len(check))).max(initial=0))).alias("identity_error")))
