@@ -8,6 +8,8 @@ from quayside.jobs.common import parsed_current_berthings, raw_berthings
 from quayside.operators import berthing_stats as ops
 from quayside.operators import restatement
 from quayside.operators.berthings import parse_berthings
+from quayside.operators.level_shifts import level_shifts
+from quayside.operators.waiting import wait_curve
 
 
 def wait_time_by_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,3 +80,13 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restatement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly calls and waits as first published and as known today."""
     return restatement.restatement_report(raw_berthings(spark, tables_dir))
+
+
+def wait_curve_with_open_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per terminal, the share of vessels that wait longer than each wait seen, open waits included."""
+    return wait_curve(parsed_current_berthings(spark, tables_dir))
+
+
+def wait_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months in which each terminal's waits moved to a new level, for one to four levels."""
+    return level_shifts(parsed_current_berthings(spark, tables_dir))

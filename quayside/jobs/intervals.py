@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.jobs.common import parsed_current_berthings
 from quayside.operators import intervals as ops
+from quayside.operators.berth_capacity import serve_arrivals
+from quayside.sources.tables import read_table
 
 
 def berth_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,3 +33,9 @@ def waiting_queue_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 def berth_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Idle periods of six hours or more between calls at each berth."""
     return ops.berth_idle_gaps(parsed_current_berthings(spark, tables_dir))
+
+
+def berth_capacity_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waits per terminal as recorded, served first come first served, and with one berth more."""
+    return serve_arrivals(parsed_current_berthings(spark, tables_dir),
+                          read_table(spark, tables_dir, "berths"))

@@ -10,6 +10,8 @@ from quayside.operators.cargo import enrich_cargo
 from quayside.jobs.files import READ_BERTHING_FILES_SQL, READ_CARGO_FILES_SQL
 from quayside.operators.sql_views import ENRICHED_CARGO_SQL
 from quayside.plans import refresh, scheduled, sinks
+from quayside.plans.change_log import apply_deliveries, change_log
+from quayside.plans.line_trace import line_fates
 from quayside.plans.warehouse import FACT_TABLE_COLUMNS
 from quayside.session import run_location
 from quayside.sources.tables import read_table
@@ -44,13 +46,32 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 f"{out}/processed", lake=f"{out}/lake")
 
 
-def scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One scheduled run into new locations; returns the monthly report on the delivered calls."""
+def _run_all(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """A scheduled run into new locations: its report and the names of its warehouse tables."""
     out = run_location(spark, "scheduled")
     tables = {name: f"{name}_{out[-12:]}" for name in FACT_TABLE_COLUMNS}
     return scheduled.scheduled_run(spark, read_table(spark, tables_dir, "file_lines"),
                                    f"{out}/processed", f"{out}/lake", f"{out}/warehouse",
-                                   f"{out}/steps", tables)
+                                   f"{out}/steps", tables), tables
+
+
+def scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled run into new locations; returns the monthly report on the delivered calls."""
+    return _run_all(spark, tables_dir)[0]
+
+
+def trace_delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every delivered data line in a scheduled run.
+
+    The run fails if its warehouse tables do not hold exactly the lines counted as stored."""
+    _, tables = _run_all(spark, tables_dir)
+    stored = {"Atracacao": spark.table(tables["atracacao_fato"]), "Carga": spark.table(tables["carga_fato"])}
+    fates, differences = line_fates(read_table(spark, tables_dir, "file_lines"), stored)
+    wrong = differences.groupBy("dataset", "found_in").count().collect()
+    if wrong:
+        raise ValueError("lines and warehouse differ: " + ", ".join(
+            f"{r['count']} ids of {r.dataset} only in the {r.found_in}" for r in wrong))
+    return fates
 
 
 _PROCESSED_COUNTS_SQL = "WITH " + ENRICHED_CARGO_SQL.lstrip() + """,
@@ -100,3 +121,10 @@ FROM b GROUP BY source_year
 UNION ALL
 SELECT 'Carga', source_year, count(*), count(DISTINCT IDAtracacao) FROM enriched
 GROUP BY source_year"""
+
+
+def report_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change that a delivered berthing file made to the monthly figures."""
+    location = run_location(spark, "change-log")
+    apply_deliveries(spark, read_table(spark, tables_dir, "file_lines"), location)
+    return change_log(spark, location)

@@ -87,6 +87,17 @@ def current_berthings_projected(raw: DataFrame, columns: list[str]) -> DataFrame
     return settled.unionByName(resolved.select(*needed)).select(*columns)
 
 
+def version_order(rows: DataFrame) -> Column:
+    """A struct that is greatest for the row that counts among the versions of a port call."""
+    others = [c for c, kind in rows.dtypes if kind != "string"]
+    return F.struct(
+        file_year("source_file").alias("k_year"),
+        parse_export_timestamp("Data_Desatracacao").alias("k_unberthed"),
+        F.col("Data_Desatracacao").alias("k_unberthed_text"),
+        # Text columns are compared as they are and travel once; the others follow in their type.
+        *[F.col(c).cast("string").alias(f"text_{c}") for c in rows.columns], *others)
+
+
 def current_berthings(raw: DataFrame, *keys: str) -> DataFrame:
     """One current row per port call (or per ``keys``) from export rows with repeats, late rows
     and revisions.
@@ -104,13 +115,7 @@ def current_berthings(raw: DataFrame, *keys: str) -> DataFrame:
     cols = raw.columns
     others = [c for c, kind in raw.dtypes if kind != "string"]
     distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    order_key = F.struct(
-        file_year("source_file").alias("k_year"),
-        parse_export_timestamp("Data_Desatracacao").alias("k_unberthed"),
-        F.col("Data_Desatracacao").alias("k_unberthed_text"),
-        # Text columns are compared as they are and travel once; the others follow in their type.
-        *[F.col(c).cast("string").alias(f"text_{c}") for c in cols], *others,
-    )
+    order_key = version_order(raw)
     best = (distinct_rows.groupBy(*(keys or ["IDAtracacao"]))
             .agg(F.max(order_key).alias("_best"),
                  F.sum("_copies").alias("n_rows"),

@@ -5,11 +5,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.berthings import current_berthings, parse_berthings
-from quayside.operators.cargo import current_cargo, with_tons
+from quayside.operators.cargo import with_tons
 from quayside.operators.reports import monthly_report
 from quayside.operators.sql_views import BERTHING_EXPORT_COLUMNS
 from quayside.operators.warehouse import cargo_facts, conform_to_fact
@@ -23,24 +23,31 @@ CARGO_FACT_SOURCES = ["IDAtracacao", "Origem", "Destino", "Tipo_Operacao_da_Carg
                       "Peso_Liquido", "source_file"]
 
 
+def is_warehouse_id(column: str) -> Column:
+    """Whether a value is a whole number of 32 bits, as the keys of the warehouse tables are."""
+    return F.col(column).try_cast("int").isNotNull()
+
+
 def delivered_calls(file_lines: DataFrame) -> DataFrame:
-    """The current port calls among all delivered berthing files, as exported. Rows without a
-    whole-number id are left out."""
+    """The current port calls among all delivered berthing files, as exported. Rows without an id
+    that the warehouse can hold are left out."""
     rows, _ = read_berthing_files(file_lines)
     exported = with_columns(rows, BERTHING_EXPORT_COLUMNS, {"IDAtracacao": "bigint"})
-    return current_berthings(exported.where(F.col("IDAtracacao").isNotNull()))
+    return current_berthings(exported.where(is_warehouse_id("IDAtracacao")))
 
 
 def delivered_cargo(file_lines: DataFrame) -> DataFrame:
-    """One line per delivered cargo id whose file year has a berthing file."""
+    """One line per delivered cargo id whose file year has a berthing file: of the latest year, and
+    the greatest of several different ones."""
     rows, _ = read_cargo_files(file_lines)
     years = (discover_files(file_lines).where(F.col("dataset") == "Atracacao")
              .select("source_year").distinct())
     lines = with_columns(rows.join(years, "source_year", "left_semi"),
                          ["IDCarga", *CARGO_FACT_SOURCES], {"IDCarga": "bigint",
                                                             "IDAtracacao": "bigint"})
-    return with_tons(current_cargo(lines.where(F.col("IDCarga").isNotNull()))
-                     .dropDuplicates(["IDCarga"]))
+    latest = (lines.where(is_warehouse_id("IDCarga")).groupBy("IDCarga")
+              .agg(F.max(F.struct("source_file", *CARGO_FACT_SOURCES[:-1])).alias("line")))
+    return with_tons(latest.select("IDCarga", *[f"line.{c}" for c in CARGO_FACT_SOURCES]))
 
 
 def scheduled_run(spark: SparkSession, file_lines: DataFrame, output: str, lake: str,

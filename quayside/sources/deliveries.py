@@ -120,27 +120,15 @@ def _arrow_rows(rows: list[tuple], columns: list[tuple[str, pa.DataType]]) -> pa
                      for i, (_, kind) in enumerate(columns)], names=[name for name, _ in columns])
 
 
-def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict[str, str],
-                      required: Sequence[str], sep: str = ";",
-                      files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows of the latest delivery of each export file of ``dataset``, aligned by header name.
-
-    Returns ``(rows, rejected)``. ``rows`` has ``path``, ``line_no``, ``source_file``,
-    ``source_year``, the ``required`` columns and one column per mapped header name found in any
-    file (union by name; a column missing from a file is NULL there). Empty fields are NULL;
-    values stay text, untrimmed, except ``integer_columns``. ``rejected`` lists files whose header cannot be
-    matched by name (a ``required`` column missing or a name repeated), with the reason;
-    their lines are not read.
+def matched_headers(file_lines: DataFrame, dataset: str, required: Sequence[str], sep: str = ";",
+                    files: DataFrame | None = None) -> tuple[list[tuple], list[tuple]]:
+    """The latest delivery of each export file of ``dataset``, in order of path.
 
-    One small job fetches the chosen files with their header lines (one short row per
-    file); the mapped names then travel back to the executors as a per-file table whose size
-    the planner knows, so it decides how to join it to the lines.
-    ``files`` may pass the already discovered file table (one row per delivered file).
-    """
-    spark = file_lines.sparkSession
+    One small job fetches the files with their header lines (one short row per file). Returns
+    (path, file name, year, mapped column names) of those whose header can be matched by name, and
+    (path, reasons) of the others: a ``required`` column is missing or a name repeated."""
     discovered = discover_files(file_lines) if files is None else files
     latest = latest_deliveries(discovered.where(F.col("dataset") == dataset))
-    # One small job: the chosen files with their header lines (one row per file).
     chosen = (latest.select("path", F.col("file_name").alias("source_file"), "source_year")
               .join(file_lines.where(F.col("line_no") == 1).select("path", "line"), "path",
                     "left")
@@ -155,6 +143,27 @@ def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict
             rejected.append((r["path"], reasons))
         else:
             good.append((r["path"], r["source_file"], r["source_year"], names))
+    return good, rejected
+
+
+def read_export_files(file_lines: DataFrame, dataset: str, integer_columns: dict[str, str],
+                      required: Sequence[str], sep: str = ";",
+                      files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows of the latest delivery of each export file of ``dataset``, aligned by header name.
+
+    Returns ``(rows, rejected)``. ``rows`` has ``path``, ``line_no``, ``source_file``,
+    ``source_year``, the ``required`` columns and one column per mapped header name found in any
+    file (union by name; a column missing from a file is NULL there). Empty fields are NULL;
+    values stay text, untrimmed, except ``integer_columns``. ``rejected`` lists files whose header cannot be
+    matched by name (a ``required`` column missing or a name repeated), with the reason;
+    their lines are not read.
+
+    The mapped names of :func:`matched_headers` travel back to the executors as a per-file table
+    whose size the planner knows, so it decides how to join it to the lines.
+    ``files`` may pass the already discovered file table (one row per delivered file).
+    """
+    spark = file_lines.sparkSession
+    good, rejected = matched_headers(file_lines, dataset, required, sep, files)
     n_fields = max([len(g[3]) for g in good] or [1])
     columns = sorted({*required, *(n for g in good for n in g[3])})
     per_file = spark.createDataFrame(_arrow_rows(good, [
