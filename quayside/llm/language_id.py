@@ -30,11 +30,14 @@ SAMPLE_CHARACTERS = 400
 
 # So many of the commonest letters have a column in the tables of moves; the moves by others are
 # looked up in a list.
-ALPHABET = 60
+ALPHABET = 48
 
 # Texts are read in stretches of this many letters, side by side; a phrase ends with one.
 STRETCH = 2048
 
+# A step costs the same for one stretch as for hundreds, so many are read together.
+BLOCK_BYTES = 1 << 20
+
 UNKNOWN = "und"
 
 # A language without a second labelled text to compare with is known by phrases of this many
@@ -294,7 +297,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double, phrase double")
     def predict(texts: pa.Array) -> pa.Array:
-        return map_blocks(texts, block, kind)
+        return map_blocks(texts, block, kind, BLOCK_BYTES)
 
     kept = [c for c in documents.columns if c.lower() not in ("lang_pred", "score", "phrase")]
     return (documents.select(*kept, predict("text").alias("_language"))
@@ -322,6 +325,6 @@ def keep_known_languages(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def known(texts: pa.Array) -> pa.Array:
-        return map_blocks(texts, block, pa.bool_())
+        return map_blocks(texts, block, pa.bool_(), BLOCK_BYTES)
 
     return documents.where(known("text"))

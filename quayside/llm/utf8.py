@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled in blocks of about this many bytes, so memory does not follow the size of
-# an Arrow batch. A longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+# an Arrow batch: the arrays made for a block take some 50 times as much. A longer text is a block
+# of its own.
+BLOCK_BYTES = 1 << 18
 
 # Maps A-Z to a-z and every other byte to itself.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -51,10 +52,10 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         pa.default_memory_pool().release_unused()
 
 
-def map_blocks(texts: pa.Array, work: Callable[[pa.Array], pa.Array],
-               empty: pa.DataType) -> pa.Array:
+def map_blocks(texts: pa.Array, work: Callable[[pa.Array], pa.Array], empty: pa.DataType,
+               block_bytes: int = BLOCK_BYTES) -> pa.Array:
     """Apply ``work`` to one block of texts after the other and join the results."""
-    parts = [work(texts.slice(a, b - a)) for a, b in text_blocks(texts)]
+    parts = [work(texts.slice(a, b - a)) for a, b in text_blocks(texts, block_bytes)]
     return pa.concat_arrays(parts) if parts else pa.array([], type=empty)
 
 
