@@ -51,13 +51,19 @@ FOREIGN_CHARACTERS = 40
 PASSAGE = 100
 
 
+LETTER, MARK = 1, 2
+
+
 def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased letters as code points, with one blank (0) for all between two words, and
     where each text begins."""
     joined = "\0".join(texts) + "\0"
     points = np.frombuffer(joined.lower().encode("utf-32-le", "replace"), np.uint32)
     end = points == 0
-    letter = _is_letter()[points]
+    kind = _kinds()[points]
+    # A mark belongs to the letter before it; on anything else, such as an emoji, it is none.
+    base = np.maximum.accumulate(np.where(kind == MARK, 0, np.arange(len(points))))
+    letter = (kind == LETTER) | (kind == MARK) & (kind[base] == LETTER)
     kept = letter.copy()
     kept[1:] |= letter[:-1]
     borders = np.concatenate([[0], np.flatnonzero(end) + 1])
@@ -66,10 +72,11 @@ def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def _is_letter() -> np.ndarray:
-    """For every code point, whether it is a letter or a mark on one."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool,
-                       count=0x110000)
+def _kinds() -> np.ndarray:
+    """For every code point, whether it is a letter, a combining mark or neither."""
+    kinds = {"L": LETTER, "M": MARK}
+    return np.fromiter((kinds.get(unicodedata.category(chr(c))[0], 0) for c in range(0x110000)),
+                       np.uint8, count=0x110000)
 
 
 def suffix_automaton(text: list[int]) -> list[dict[int, int]]:

@@ -56,10 +56,16 @@ def search(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries:
     query row, point row and score. ``ids`` are sorted, so that a lower row wins a tie."""
     n = len(ids)
     tree = BoxTree(points)
-    # A score and a row as one number: higher is better, and lower rows are higher.
-    best = np.full((len(queries), k), 0.0)
+    longest = np.sqrt((queries ** 2).sum(axis=1).max(initial=0) * (points ** 2).sum(axis=1).max(initial=0))
+    if longest >= 1 << 52:
+        raise ValueError("these vectors are too long for exact scores")
+    # A score and a row as one number: higher is better, and lower rows are higher. Long vectors need
+    # more digits than doubles have.
+    number = np.float64 if (longest + 1) * n < 1 << 53 else np.longdouble
+    known = known.astype(number)
+    best = np.full((len(queries), k), 0, number)
     best[:] = (known * n - 1)[:, None]
-    limits = tree.bounds(queries) * n + (n - 1 - tree.first)
+    limits = tree.bounds(queries).astype(number) * n + (n - 1 - tree.first)
     visits = np.argsort(-limits, axis=1, kind="stable")
     own = np.searchsorted(ids, query_ids)
     own = np.where((own < n) & (ids[np.minimum(own, n - 1)] == query_ids), own, -1)
@@ -70,9 +76,9 @@ def search(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries:
         active, leaf = active[going], leaf[going]
         if not len(active):
             break
-        for number in np.unique(leaf):
-            asked, rows = active[leaf == number], tree.leaves[number]
-            values = (queries[asked] @ points[rows].T) * n + (n - 1 - rows)
+        for visited in np.unique(leaf):
+            asked, rows = active[leaf == visited], tree.leaves[visited]
+            values = (queries[asked] @ points[rows].T).astype(number) * n + (n - 1 - rows)
             values[own[asked][:, None] == rows] = -np.inf
             both = np.concatenate([best[asked], values], axis=1)
             both.partition(both.shape[1] - k, axis=1)

@@ -17,6 +17,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,12 +73,13 @@ def record_name(page_id: int | None, digest: str) -> str:
     return f"<urn:page:{digest}:{'' if page_id is None else page_id}>"
 
 
-def page_records(page_id: int | None, payload: bytes, refers_to: int | None) -> Iterator[bytes]:
+def page_records(page_id: int | None, payload: bytes, refers_to: int | None,
+                 date: str) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response and its continuations."""
     digest = payload_digest(payload)
     name = record_name(page_id, digest)
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    common = {"Page-ID": page_id, "WARC-Payload-Digest": f"sha1:{digest}",
+    common = {"WARC-Date": date, "Page-ID": page_id, "WARC-Payload-Digest": f"sha1:{digest}",
               "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
         yield record({"WARC-Type": "revisit", "WARC-Record-ID": name, **common,
@@ -92,7 +94,8 @@ def page_records(page_id: int | None, payload: bytes, refers_to: int | None) ->
                   "WARC-Segment-Number": 1 if split else None}, parts[0])
     for number, part in enumerate(parts[1:], 2):
         yield record({"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>",
-                      "Page-ID": page_id, "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number,
+                      "WARC-Date": date, "Page-ID": page_id, "WARC-Segment-Origin-ID": name,
+                      "WARC-Segment-Number": number,
                       "WARC-Segment-Total-Length": len(block) if number == len(parts) else None}, part)
 
 
@@ -100,9 +103,11 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
     """Write one archived page per row of ``page_id`` and ``html`` (null: empty) to ``path``.
 
     Of pages with equal payloads of at least ``revisit_bytes`` the one with the largest id is
-    stored; the others refer to it. Other columns are ignored.
+    stored; the others refer to it. All records are dated with the time of the call. Other columns
+    are ignored.
     """
     share_package(pages.sparkSession)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     stored = (pages.select("page_id", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
               .withColumn("digest", F.sha1("payload")))
     last = stored.groupBy("digest").agg(F.max("page_id").alias("last_id"))
@@ -110,7 +115,7 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = (RECORD_END.encode().join(page_records(*row)) for row in zip(
+            lines = (RECORD_END.encode().join(page_records(*row, date)) for row in zip(
                 *(column.to_pylist() for column in batch.columns)))
             yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary())], ["record"])
 
@@ -149,7 +154,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             for content in batch.column(0):
                 data = io.BytesIO(content.as_buffer())
                 rows, size = [], 0
-                zipped = data.getvalue()[:2] == b"\x1f\x8b"
+                zipped = data.read(2) == b"\x1f\x8b"
+                data.seek(0)
                 for fields, block in parse_archive(gzip.open(data) if zipped else data):
                     kind = fields["warc-type"]
                     name = fields.get("warc-segment-origin-id", fields["warc-record-id"])

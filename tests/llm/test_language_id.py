@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,10 @@ def test_odd_texts(spark, labelled):
     assert keep_known_languages(frame.limit(0)).collect() == []
     unlabelled = frame.withColumn("lang", F.lit(None).cast("string"))
     assert keep_known_languages(unlabelled).count() == 16
+
+
+def test_marks_count_only_on_letters():
+    from quayside.llm.language_id import _letters
+
+    counts = np.diff(_letters(["❤️", "1️⃣", "e\u0301a", "\u0301", "क्षि", "- \u0308x"])[1])
+    assert counts.tolist() == [0, 0, 4, 0, 5, 2]  # a blank follows each word

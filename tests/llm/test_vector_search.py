@@ -46,3 +46,19 @@ def test_very_low_scores_count(spark, monkeypatch, shard_rows):
     frame = spark.createDataFrame(list(vectors.items()), "vec_id bigint, codes array<bigint>")
     found = vector_search.nearest(frame, "vec_id % 5 = 0", k=20).collect()
     assert sorted(map(tuple, found)) == _plain(vectors, 20)
+
+
+def test_scores_of_very_long_vectors_are_exact():
+    rng = np.random.default_rng(5)
+    points = rng.integers(-3_000_000, 3_000_000, (1500, 8))
+    row, found, score = vector_search.search(
+        np.arange(1500), points.astype(float), np.arange(40), points[:40].astype(float),
+        np.full(40, -np.inf), 20)
+    scores = points[:40] @ points.T
+    assert (score == scores[row, found]).all()
+    scores[np.arange(40), np.arange(40)] = np.iinfo(np.int64).min
+    for i in range(40):
+        assert sorted(score[row == i]) == sorted(scores[i])[-20:]
+    with pytest.raises(ValueError):
+        vector_search.search(np.arange(2), np.full((2, 2), 1e9), np.arange(1), np.full((1, 2), 1e9),
+                             np.full(1, -np.inf), 1)

@@ -7,6 +7,8 @@ import pytest
 from quayside.llm.web_archive import (chunked, dechunked, page_records, payload_digest,
                                       read_archives, write_archives)
 
+DATE = "2024-05-06T07:08:09Z"
+
 
 @pytest.mark.parametrize("size", [0, 1, 4096, 4097, 100_000])
 def test_transfer_framing_round_trip(size):
@@ -47,9 +49,9 @@ def test_small_payloads_are_stored_again_if_asked(spark, scratch):
 def test_missing_segment_is_noticed(spark, scratch):
     os.makedirs(f"{scratch}/archives-broken")
     with open(f"{scratch}/archives-broken/a.warc", "wb") as file:
-        parts = list(page_records(1, b"x" * 100_000, None))
+        parts = list(page_records(1, b"x" * 100_000, None, DATE))
         assert len(parts) > 3
-        file.write(b"\r\n\r\n".join([*parts[:1], *parts[2:], *page_records(2, b"ok", None)]))
+        file.write(b"\r\n\r\n".join([*parts[:1], *parts[2:], *page_records(2, b"ok", None, DATE)]))
     found = {r.page_id: (r.complete, r.payload)
              for r in read_archives(spark, f"{scratch}/archives-broken").collect()}
     assert found == {1: (False, None), 2: (True, bytearray(b"ok"))}
@@ -69,3 +71,11 @@ def test_pages_that_share_an_id_or_have_none(spark, scratch):
     assert all(r.complete for r in found)
     assert sorted((r.page_id or 0, r.payload_bytes, r.refers_to or 0) for r in found) == [
         (0, 1, 0), (0, 1, 0), (3, 1, 7), (7, 1, 0), (7, 100_000, 0), (7, 100_000, 0)]
+
+
+def test_every_record_has_the_fields_that_archives_need():
+    records = [*page_records(1, b"x" * 100_000, None, DATE), *page_records(2, b"x", 1, DATE)]
+    assert len(records) > 3
+    for record in records:
+        fields = {line.split(b": ")[0] for line in record.partition(b"\r\n\r\n")[0].split(b"\r\n")[1:]}
+        assert fields >= {b"WARC-Type", b"WARC-Record-ID", b"WARC-Date", b"Content-Length"}
