@@ -13,7 +13,7 @@ placing work on rows of a few numbers per document; the ids move once, to be cut
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,9 @@ CURVE_BITS = 15
 # The last of the Latin letters, which are single code points in composed text.
 LAST_LATIN = "\u024f"
 
-# Distinct words whose ids a task remembers (about 200 bytes each) before it starts anew.
+# Distinct words whose ids are remembered, in about 200 bytes each: by a worker process for all its
+# tasks (the first it meets, which have the common ones), and by a task before it starts anew.
+COMMON_WORDS = 60_000
 REMEMBERED_WORDS = 200_000
 
 # Tokenizers drop white space, so a text may be cut at any blank or line feed.
@@ -58,6 +60,12 @@ class ByteLetters(dict):
         return self[letter]
 
 
+@cache
+def common_words(path: str) -> dict[bytes, bytes]:
+    """The ids of common words by a tokenizer, kept by each worker process."""
+    return {}
+
+
 class WordTokens:
     """Token ids of texts by a tokenizer that treats words on their own.
 
@@ -69,6 +77,7 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = ByteLetters()
+        self.common = common_words(path)
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, word: bytes) -> list[int]:
@@ -94,9 +103,11 @@ class WordTokens:
             self.known = {}
         ids = []
         for word in distinct:
-            found_ids = self.known.get(word)
+            found_ids = self.common.get(word) or self.known.get(word)
             if found_ids is None:
-                found_ids = self.known[word] = np.array(self._ids(word), np.uint32).tobytes()
+                found_ids = np.array(self._ids(word), np.uint32).tobytes()
+                known = self.common if len(self.common) < COMMON_WORDS else self.known
+                known[word] = found_ids
             ids.append(found_ids)
         ids.append(np.uint32(END_ID).tobytes())
         sizes = np.fromiter(map(len, ids), np.int64, count=len(ids)) // 4
