@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEDIAN_ACCURACY = 10_000
+from quayside.operators.medians import level_medians, with_level_medians
 
 # A group of like lines is trusted when it has this many weighed ones.
 STEADY_LINES = 30
@@ -28,17 +28,8 @@ def impute_cargo_weight(cargo_tons: DataFrame, train_years=(2021, 2022),
     known = cargo_tons.where(F.col("tons").isNotNull()
                              & F.col("source_year").isin(list(train_years)))
     rows = cargo_tons.where(F.col("tons").isNull() | F.col("source_year").isin(list(test_years)))
-    median = F.percentile_approx("tons", 0.5, MEDIAN_ACCURACY)
-    estimates = []
-    for level, keys in enumerate(WEIGHT_GROUPS):
-        name = f"_m{level}"
-        if not keys:
-            estimates.append(known.agg(median).scalar())
-            continue
-        usual = (known.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
-                 .agg(median.alias(name), F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") >= STEADY_LINES).drop("_n"))
-        rows = rows.join(usual, [rows[k].eqNullSafe(usual[f"_{k}"]) for k in keys], "left") \
-            .drop(*[f"_{k}" for k in keys])
-        estimates.append(F.col(name))
-    return rows.select("IDCarga", "tons", F.coalesce(*estimates, F.lit(0.0)).alias("estimated_tons"))
+    learned = level_medians(known, WEIGHT_GROUPS, [{"usual": F.col("tons")}] * len(WEIGHT_GROUPS))
+    told = with_level_medians(rows, learned, WEIGHT_GROUPS, "m")
+    estimates = [F.when((F.col(f"m{i}.n") >= STEADY_LINES) | F.lit(not group), F.col(f"m{i}.usual"))
+                 for i, group in enumerate(WEIGHT_GROUPS)]
+    return told.select("IDCarga", "tons", F.coalesce(*estimates, F.lit(0.0)).alias("estimated_tons"))

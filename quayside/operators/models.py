@@ -12,91 +12,70 @@ from pyspark.sql import functions as F
 
 from quayside.functions.timestamps import in_calendar_years
 from quayside.operators.intervals import waiting_queue_at_arrival
-
-MEDIAN_ACCURACY = 10000
-
-
-def _median(c: str) -> Column:
-    return F.percentile_approx(c, 0.5, MEDIAN_ACCURACY)
-
+from quayside.operators.medians import level_medians, median, with_level_medians
 
 # --- waiting time ------------------------------------------------------------------------
 
-QUEUE_STEPS = 2        # buckets for each doubling of the queue
-SHRINK_WEIGHT = 30     # pseudo-count pulling a terminal's queue median to the overall one
+# Candidate settings, chosen on held-out training years: queue buckets for each doubling of the
+# queue, and the pseudo-calls that pull a terminal's median for a bucket to the bucket's overall one.
+QUEUE_STEPS = (1, 2, 3)
+SHRINK_WEIGHTS = (10, 30, 100)
 
+# What makes waits alike: the terminal, nothing, and for each kind of bucket the queue with and
+# without the terminal.
+WAIT_LEVELS = [["CDTUP"], [], *[["CDTUP", f"queue_{s}"] for s in QUEUE_STEPS],
+               *[[f"queue_{s}"] for s in QUEUE_STEPS]]
 
-# Candidate settings (queue steps, shrink weight), chosen on held-out training years.
-WAIT_MODEL_CANDIDATES = [(steps, weight) for steps in (1, 2, 3) for weight in (10, 30, 100)]
+# A vessel that has not berthed this long after its arrival no longer counts as waiting.
+LONGEST_QUEUE_DAYS = 30
 
 
 def wait_examples(current: DataFrame) -> DataFrame:
-    """Calls with a known wait and the features known at arrival: terminal and queue length
-    (vessels already waiting at the terminal)."""
-    queue = waiting_queue_at_arrival(current).select("IDAtracacao", "queue_length")
+    """Calls with a known wait and the features known at arrival: terminal and queue length.
+
+    The queue holds the vessels that arrived at the terminal in the last ``LONGEST_QUEUE_DAYS`` days
+    and had not berthed by then, whether they berthed later or not. ``queue_1`` to ``queue_3`` are
+    its buckets: they widen with the queue and have no upper end, so longer queues at busier
+    terminals stay told apart.
+    """
+    given_up = F.col("Data_Chegada") + F.expr(f"INTERVAL {LONGEST_QUEUE_DAYS} DAYS")
+    queue = waiting_queue_at_arrival(
+        current.withColumn("Data_Atracacao", F.least("Data_Atracacao", given_up)))
+    buckets = [F.floor(F.log2(F.col("queue_length") + 1) * s + 1e-9).cast("int").alias(f"queue_{s}")
+               for s in QUEUE_STEPS]
     return (current.where(F.col("TEsperaAtracacao_s").isNotNull()
                           & F.col("Data_Chegada").isNotNull())
-            .join(queue, "IDAtracacao")
-            .select("IDAtracacao", "CDTUP", F.year("Data_Chegada").alias("arrival_year"),
-                    "queue_length",
+            .join(queue.select("IDAtracacao", "queue_length"), "IDAtracacao")
+            .select("IDAtracacao", "CDTUP", F.year("Data_Chegada").alias("arrival_year"), *buckets,
                     F.col("TEsperaAtracacao_s").cast("double").alias("wait")))
 
 
-def _in_buckets(examples: DataFrame, steps: int) -> DataFrame:
-    """Add ``queue_bucket``: queues of about the same length share one. Buckets widen with the
-    queue and have no upper end, so longer queues at busier terminals stay told apart."""
-    return examples.withColumn("queue_bucket", F.floor(
-        F.log2(F.col("queue_length") + 1) * steps + 1e-9).cast("int"))
-
+def wait_estimates(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``test`` with the medians of ``train``, and one estimate of the wait per setting.
 
-def fit_wait_model(train: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
-    """Medians by (terminal, queue bucket) with counts, by queue bucket, and overall."""
-    by_terminal = train.groupBy("CDTUP", "queue_bucket").agg(
-        _median("wait").alias("m_tq"), F.count(F.lit(1)).alias("n_tq"))
-    by_queue = train.groupBy("queue_bucket").agg(_median("wait").alias("m_q"))
-    overall = train.agg(_median("wait")).scalar()
-    return by_terminal, by_queue, overall
-
-
-def predict_waits(test: DataFrame, model, weight: float = SHRINK_WEIGHT) -> DataFrame:
-    """Predicted wait: the terminal's median for the queue bucket, shrunk towards the
-    bucket's overall median by ``weight`` pseudo-calls; unseen cases fall back."""
-    by_terminal, by_queue, overall = model
-    fallback = F.coalesce(F.col("m_q"), overall)
-    n = F.coalesce(F.col("n_tq"), F.lit(0))
-    blended = (n * F.coalesce(F.col("m_tq"), F.lit(0.0)) + weight * fallback) / (n + weight)
-    return (test.join(by_terminal, ["CDTUP", "queue_bucket"], "left")
-            .join(by_queue, "queue_bucket", "left")
-            .select("IDAtracacao",
-                    F.greatest(F.coalesce(blended, fallback), F.lit(0.0)).alias("predicted_wait")))
-
-
-def _terminal_medians(train: DataFrame, test: DataFrame) -> DataFrame:
-    per_terminal = train.groupBy("CDTUP").agg(_median("wait").alias("m_t"))
-    overall = train.agg(_median("wait")).scalar()
-    return (test.join(per_terminal, "CDTUP", "left")
-            .select("IDAtracacao", F.coalesce(F.col("m_t"), overall).alias("predicted_wait")))
-
-
-def _mae(predicted: DataFrame, truth: DataFrame) -> float:
-    joined = predicted.join(truth.select("IDAtracacao", "wait"), "IDAtracacao")
-    value = joined.agg(F.avg(F.abs(F.col("predicted_wait") - F.col("wait")))).collect()[0][0]
-    return float("inf") if value is None else float(value)
-
-
-def choose_wait_settings(examples: DataFrame, fit_years, check_years):
-    """The (steps, weight) with the lowest error on ``check_years`` when fitted on
-    ``fit_years``, or ``None`` when the plain terminal median does at least as well there.
-    Each candidate costs one small aggregation; only error scalars reach the driver."""
-    fit = examples.where(F.col("arrival_year").isin(list(fit_years)))
-    check = examples.where(F.col("arrival_year").isin(list(check_years)))
-    best, best_error = None, _mae(_terminal_medians(fit, check), check)
-    for steps, weight in WAIT_MODEL_CANDIDATES:
-        error = _mae(predict_waits(_in_buckets(check, steps), fit_wait_model(_in_buckets(fit, steps)),
-                                   weight), check)
-        if error < best_error:
-            best, best_error = (steps, weight), error
-    return best
+    The first is the terminal's median. The others take the terminal's median for the queue bucket,
+    shrunk towards the bucket's overall median. Unseen cases fall back to wider groups.
+    """
+    learned = level_medians(train, WAIT_LEVELS, [{"usual": F.col("wait")}] * len(WAIT_LEVELS))
+    told = with_level_medians(test, learned, WAIT_LEVELS, "m")
+    overall = F.coalesce("m1.usual", F.lit(0.0))
+    estimates = [F.coalesce("m0.usual", overall)]
+    for i in range(len(QUEUE_STEPS)):
+        narrow, wide = f"m{2 + i}", f"m{2 + len(QUEUE_STEPS) + i}"
+        fallback = F.coalesce(f"{wide}.usual", overall)
+        n = F.coalesce(f"{narrow}.n", F.lit(0))
+        for weight in SHRINK_WEIGHTS:
+            estimates.append((n * F.coalesce(f"{narrow}.usual", F.lit(0.0)) + weight * fallback)
+                             / (n + weight))
+    return told, [F.greatest(e, F.lit(0.0)) for e in estimates]
+
+
+def choose_wait_setting(fit: DataFrame, check: DataFrame) -> int:
+    """The position of the estimate with the lowest mean error on ``check`` when learned from
+    ``fit``: the first of equals, and the terminal's median where there is nothing to check."""
+    told, estimates = wait_estimates(fit, check)
+    errors = told.agg(*[F.avg(F.abs(e - F.col("wait"))) for e in estimates]).first()
+    return 0 if errors[0] is None else errors.index(min(errors))
 
 
 def predict_wait_time(current: DataFrame, train_years=(2021, 2022),
@@ -104,19 +83,18 @@ def predict_wait_time(current: DataFrame, train_years=(2021, 2022),
     """Learn waits from calls arriving in ``train_years``; predict those arriving in
     ``test_years``. Returns ``IDAtracacao``, ``predicted_wait`` (seconds, not negative).
 
-    Settings are chosen by fitting on the earlier training years and checking on the last
-    one; the chosen model is then refitted on all training years.
+    The setting is chosen by fitting on the earlier training years and checking on the last one; the
+    chosen model is then refitted on all training years.
     """
     years = sorted(train_years)
-    examples = wait_examples(current).cache()
-    choice = (choose_wait_settings(examples, years[:-1], years[-1:]) if len(years) > 1
-              else (QUEUE_STEPS, SHRINK_WEIGHT))
-    train = examples.where(F.col("arrival_year").isin(years))
-    test = examples.where(F.col("arrival_year").isin(list(test_years)))
-    if choice is None:
-        return _terminal_medians(train, test)
-    steps, weight = choice
-    return predict_waits(_in_buckets(test, steps), fit_wait_model(_in_buckets(train, steps)), weight)
+    examples = wait_examples(current).checkpoint()
+
+    def arrived(among) -> DataFrame:
+        return examples.where(F.col("arrival_year").isin(list(among)))
+
+    chosen = choose_wait_setting(arrived(years[:-1]), arrived(years[-1:]))
+    told, estimates = wait_estimates(arrived(years), arrived(test_years))
+    return told.select("IDAtracacao", estimates[chosen].alias("predicted_wait"))
 
 
 def terminal_median_baseline(current: DataFrame, train_years=(2021, 2022),
@@ -125,7 +103,10 @@ def terminal_median_baseline(current: DataFrame, train_years=(2021, 2022),
     examples = wait_examples(current)
     train = examples.where(F.col("arrival_year").isin(list(train_years)))
     test = examples.where(F.col("arrival_year").isin(list(test_years)))
-    return _terminal_medians(train, test)
+    per_terminal = train.groupBy("CDTUP").agg(median("wait").alias("m_t"))
+    overall = train.agg(median("wait")).scalar()
+    return (test.join(per_terminal, "CDTUP", "left")
+            .select("IDAtracacao", F.coalesce(F.col("m_t"), overall).alias("predicted_wait")))
 
 
 # --- monthly calls -----------------------------------------------------------------------
@@ -182,8 +163,8 @@ ANOMALY_THRESHOLD = 3.5   # robust z-score beyond which a duration is flagged
 STEADY_GROUP_SIZE = 10    # smaller groups are judged by the next wider one
 LEAST_SPREAD = 0.05       # spread of log seconds assumed where all durations are alike
 
-# Groups a duration can be compared with, from the narrowest to all calls.
-ANOMALY_GROUPS = [["CDTUP", "navegacao"], ["navegacao"], []]
+# What a stage's duration can be compared with, from the narrowest group to all calls.
+ANOMALY_LEVELS = [["CDTUP", "navegacao", "stage"], ["navegacao", "stage"], ["stage"]]
 
 
 def score_durations(current: DataFrame, stages=ANOMALY_STAGES,
@@ -200,28 +181,27 @@ def score_durations(current: DataFrame, stages=ANOMALY_STAGES,
     cells = F.array(*[F.struct(F.lit(s).alias("stage"),
                                F.col(f"{s}_s").cast("double").alias("seconds"))
                       for s in stages])
-    scored = (current.select("IDAtracacao", "CDTUP",
-                             F.col("Tipo_de_Navegacao_da_Atracacao").alias("navegacao"),
-                             F.explode(cells).alias("c"))
-              .select("IDAtracacao", "CDTUP", "navegacao", "c.stage", "c.seconds")
-              .where(F.col("seconds").isNotNull())
-              .withColumn("x", F.log1p("seconds")))
+    rows = (current.select("IDAtracacao", "CDTUP",
+                           F.col("Tipo_de_Navegacao_da_Atracacao").alias("navegacao"),
+                           F.explode(cells).alias("c"))
+            .select("IDAtracacao", "CDTUP", "navegacao", "c.stage", "c.seconds")
+            .where(F.col("seconds").isNotNull())
+            .withColumn("x", F.log1p("seconds")))
+    levels = range(len(ANOMALY_LEVELS))
+    centres = level_medians(rows, ANOMALY_LEVELS,
+                            [{"m": F.col("x"), "s": F.col("seconds")} for _ in levels])
+    rows = with_level_medians(rows, centres, ANOMALY_LEVELS, "centre")
+    spreads = level_medians(rows, ANOMALY_LEVELS,
+                            [{"mad": F.abs(F.col("x") - F.col(f"centre{i}.m"))} for i in levels])
+    rows = with_level_medians(rows, spreads, ANOMALY_LEVELS, "spread")
     usual = []
-    for level, group in enumerate(ANOMALY_GROUPS):
-        keys = [*group, "stage"]
-        centre = scored.groupBy(*keys).agg(_median("x").alias("m"),
-                                           _median("seconds").alias("s"),
-                                           F.count(F.lit(1)).alias("n"))
-        scored = _join_nulls(scored, centre, keys, f"_c{level}")
-        apart = scored.withColumn("dev", F.abs(F.col("x") - F.col(f"_c{level}.m")))
-        spread = apart.groupBy(*keys).agg(_median("dev").alias("mad"))
-        scored = _join_nulls(scored, spread, keys, f"_d{level}")
-        fits = (F.col(f"_c{level}.n") >= steady_group) & (F.col(f"_d{level}.mad") > 0)
-        told = F.struct(F.col(f"_c{level}.m").alias("m"), F.col(f"_c{level}.s").alias("s"),
-                        F.greatest(F.col(f"_d{level}.mad"), F.lit(LEAST_SPREAD if not group else 0.0))
-                        .alias("mad"))
-        usual.append(F.when(fits, told) if group else told)
-    return (scored.withColumn("usual", F.coalesce(*usual))
+    for i in levels:
+        widest = i == levels[-1]
+        mad = F.col(f"spread{i}.mad")
+        told = F.struct(F.col(f"centre{i}.m").alias("m"), F.col(f"centre{i}.s").alias("s"),
+                        F.greatest(mad, F.lit(LEAST_SPREAD if widest else 0.0)).alias("mad"))
+        usual.append(told if widest else F.when((F.col(f"centre{i}.n") >= steady_group) & (mad > 0), told))
+    return (rows.withColumn("usual", F.coalesce(*usual))
             .select("IDAtracacao", "CDTUP", "navegacao", "stage",
                     F.col("seconds").cast("bigint").alias("seconds"),
                     F.col("usual.s").cast("bigint").alias("median_seconds"),
@@ -229,15 +209,6 @@ def score_durations(current: DataFrame, stages=ANOMALY_STAGES,
                     .alias("robust_z")))
 
 
-def _join_nulls(rows: DataFrame, groups: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add a group's statistics to its rows as struct ``name``; NULL keys match each other."""
-    values = [c for c in groups.columns if c not in keys]
-    groups = groups.select(*[F.col(k).alias(f"_{k}") for k in keys],
-                           F.struct(*values).alias(name))
-    same = [rows[k].eqNullSafe(groups[f"_{k}"]) for k in keys]
-    return rows.join(groups, same, "left").drop(*[f"_{k}" for k in keys])
-
-
 def duration_anomaly_detection(current: DataFrame, stages=ANOMALY_STAGES,
                                threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """The stage durations whose ``robust_z`` (see :func:`score_durations`) is over
