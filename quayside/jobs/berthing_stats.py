@@ -9,7 +9,10 @@ from quayside.operators import berthing_stats as ops
 from quayside.operators import restatement
 from quayside.operators.berthings import parse_berthings
 from quayside.operators.level_shifts import level_shifts
+from quayside.operators.wait_sketches import wait_quantiles, wait_sketches
 from quayside.operators.waiting import wait_curve
+from quayside.session import run_location
+from quayside.sources.tables import read_table
 
 
 def wait_time_by_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +93,11 @@ def wait_curve_with_open_calls(spark: SparkSession, tables_dir: str) -> DataFram
 def wait_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The months in which each terminal's waits moved to a new level, for one to four levels."""
     return level_shifts(parsed_current_berthings(spark, tables_dir))
+
+
+def wait_quantiles_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waits of terminals, states, regions and the country by month, quarter and year, merged from
+    stored monthly sketches."""
+    stored = run_location(spark, "wait-sketches")
+    wait_sketches(parsed_current_berthings(spark, tables_dir)).write.parquet(stored)
+    return wait_quantiles(spark.read.parquet(stored), read_table(spark, tables_dir, "terminals"))
