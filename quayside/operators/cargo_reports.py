@@ -51,8 +51,7 @@ def commodity_ranking(cargo_tons: DataFrame, current: DataFrame, commodities: Da
     year_total = F.sum("tons").over(Window.partitionBy("Ano"))
     ranked = _top_per_year(totals.withColumn("_year_tons", year_total),
                            "tons", "CDMercadoria", top)
-    # The commodity list is a fixed reference table (it does not grow), safe to broadcast.
-    names = F.broadcast(commodities.select("CDMercadoria", "Descricao"))
+    names = commodities.select("CDMercadoria", "Descricao")
     return (ranked.join(names, "CDMercadoria", "left")
             .select(F.col("Ano").cast("int"), "rank", "CDMercadoria", "Descricao",
                     F.col("tons").cast("double"), F.col("n_lines").cast("bigint"),

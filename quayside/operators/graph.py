@@ -18,8 +18,7 @@ ROUNDS_PER_JOB = 12
 
 
 def _terminal_codes(terminals: DataFrame) -> DataFrame:
-    # The terminal list is a fixed reference table (it does not grow): safe to broadcast.
-    return F.broadcast(terminals.select(F.col("CDTUP").alias("code")).distinct())
+    return terminals.select(F.col("CDTUP").alias("code")).distinct()
 
 
 def _between_terminals(lines: DataFrame, terminals: DataFrame) -> DataFrame:
