@@ -123,7 +123,8 @@ def find_phrases(segment: dict, phrases: Phrases, slop: int) -> tuple[np.ndarray
         pa.py_buffer(segment["terms"])])
     ends = np.frombuffer(segment["posting_ends"], "<i4").astype(np.int64)
     positions = np.frombuffer(segment["positions"], "<i4").astype(np.int64)
-    code = pc.fill_null(pc.index_in(phrases.vocabulary, known), -1).to_numpy()
+    # Long, as codes are multiplied with positions.
+    code = pc.fill_null(pc.index_in(phrases.vocabulary, known), -1).to_numpy().astype(np.int64)
     words = code[phrases.codes] if len(code) else phrases.codes
     # Only windows all of whose words are in the segment are looked up.
     missing = np.concatenate([[0], np.cumsum(words < 0, dtype=np.int32)])

@@ -53,6 +53,15 @@ def test_hits_match_a_plain_search(documents, benchmark, slop):
     assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in rows) == _brute(texts, items)
 
 
+def test_passages_are_found_among_many_different_words(spark, documents):
+    filler = " ".join(f"w{i}" for i in range(60_000))
+    item = " ".join(f"w{i}" for i in range(59_000, 59_990, 99))
+    table = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    rows = find_contamination(documents(f"{filler} {item}", filler), table, slop=2).collect()
+    assert sorted((r.n_words, r.n_hit, r["items"]) for r in rows) == [
+        (60_000, 0, []), (60_010, 10, [7])]
+
+
 def test_words_a_little_off_their_place_are_near_matches(spark, documents):
     item = "one two three four five six seven eight nine ten"
     table = spark.createDataFrame([(7, item)], "item_id bigint, text string")
