@@ -37,16 +37,30 @@ MAX_PHRASE_BYTES = 64 << 20
 # Windows that a task looks up at once, in some 500 bytes each.
 WINDOWS_AT_ONCE = 1 << 16
 
+# Places in the text that are compared with those windows at once, in some 100 bytes each. A frequent
+# word has many times more places than there are windows.
+PLACES_AT_ONCE = 1 << 18
+
+# An index row holds megabytes. Parquet looks at the size of what it gathers only after 100 rows, and
+# its reader takes a whole row group at once, so both are told to work in small steps.
+SEGMENT_STORAGE = {"compression": "zstd", "parquet.block.size": 4 * SEGMENT_BYTES,
+                   "parquet.page.size.row.check.min": 1}
+
 INDEX_SCHEMA = ("doc_ids array<long>, copies array<long>, first_position array<long>, terms binary, "
                 "term_ends binary, posting_ends binary, positions binary")
 
 
 def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-cased words of a block of texts, and each row's first word."""
-    data, offsets = text_bytes(texts)
-    inside = WORD[data]
-    starts, ends, first = runs(inside, offsets)
-    return words(LOWER[data], inside, starts, ends), first
+    """The lower-cased words of a column of texts, and each row's first word."""
+    parts, firsts, n = [pa.array([], pa.binary())], [np.zeros(1, np.int64)], 0
+    for a, b in text_blocks(texts):
+        data, offsets = text_bytes(texts.slice(a, b - a))
+        inside = WORD[data]
+        starts, ends, first = runs(inside, offsets)
+        parts.append(words(LOWER[data], inside, starts, ends))
+        firsts.append(first[1:] + n)
+        n += len(starts)
+    return pa.concat_arrays(parts), np.concatenate(firsts)
 
 
 def _segment(ids: pa.Array, copies: pa.Array, texts: pa.Array, gap: int) -> pa.RecordBatch:
@@ -83,7 +97,7 @@ def build_index(documents: DataFrame, path: str, slop: int = 0) -> DataFrame:
                 yield _segment(*(column.slice(a, b - a) for column in batch.columns), WINDOW + slop)
 
     (documents.select("doc_id", _copy().alias("copy"), "text").mapInArrow(segments, INDEX_SCHEMA)
-     .write.option("compression", "zstd").parquet(path))
+     .write.options(**SEGMENT_STORAGE).parquet(path))
     return documents.sparkSession.read.parquet(path)
 
 
@@ -116,7 +130,13 @@ class Phrases:
 
 
 def find_phrases(segment: dict, phrases: Phrases, slop: int) -> tuple[np.ndarray, ...]:
-    """Occurrences in one segment: window, first position, whether it is exact."""
+    """All occurrences in one segment: window, first position, whether it is exact."""
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+    return tuple(map(np.concatenate, zip(nothing, *occurrences(segment, phrases, slop))))
+
+
+def occurrences(segment: dict, phrases: Phrases, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The result of :func:`find_phrases` in parts of bounded size."""
     term_ends = np.frombuffer(segment["term_ends"], "<i4")
     known = pa.Array.from_buffers(pa.binary(), len(term_ends), [
         None, pa.py_buffer(np.concatenate([[0], term_ends]).astype(np.int32)),
@@ -130,15 +150,17 @@ def find_phrases(segment: dict, phrases: Phrases, slop: int) -> tuple[np.ndarray
     missing = np.concatenate([[0], np.cumsum(words < 0, dtype=np.int32)])
     windows = np.flatnonzero(phrases.begins)
     windows = windows[missing[windows + phrases.lengths(windows)] == missing[windows]]
-    parts = [_intersect(words, windows[i:i + WINDOWS_AT_ONCE], phrases, ends, positions, slop)
-             for i in range(0, len(windows), WINDOWS_AT_ONCE)]
-    nothing = np.zeros(0, np.int64)
-    return tuple(map(np.concatenate, zip(*parts))) if parts else \
-        (nothing, nothing, nothing.astype(bool))
+    # Postings as one sorted list: by term, then position.
+    reach = int(positions.max(initial=0)) + 4 * WINDOW + slop + 2
+    listed = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)) * reach + positions
+    for i in range(0, len(windows), WINDOWS_AT_ONCE):
+        yield from _intersect(words, windows[i:i + WINDOWS_AT_ONCE], phrases, ends, positions,
+                              listed, reach, slop)
 
 
 def _intersect(words: np.ndarray, windows: np.ndarray, phrases: Phrases, ends: np.ndarray,
-               positions: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
+               positions: np.ndarray, listed: np.ndarray, reach: int,
+               slop: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Intersect the positions of each window's words, rarest first."""
     heads = np.concatenate([[0], ends])[:-1]
     at = windows[:, None] + np.arange(phrases.window)
@@ -147,33 +169,35 @@ def _intersect(words: np.ndarray, windows: np.ndarray, phrases: Phrases, ends: n
                      words[np.minimum(at, len(words) - 1)], -2)
     counts = np.where(terms >= 0, (ends - heads)[terms], np.iinfo(np.int64).max)
     rarest_first = np.argsort(counts, axis=1, kind="stable")
-    # Postings as one sorted list: by term, then position.
-    reach = int(positions.max()) + 4 * WINDOW + slop + 2
-    listed = np.repeat(np.arange(len(ends)), ends - heads) * reach + positions
-    rarest = rarest_first[:, 0]
-    term = terms[np.arange(len(windows)), rarest]
-    size = (ends - heads)[term]
-    window = np.repeat(np.arange(len(windows)), size)
-    start = positions[np.repeat(heads[term] - np.cumsum(size) + size, size)
-                      + np.arange(int(size.sum()))] - rarest[window]
-    # The rarest term may itself stand off its place, by as much as any other.
-    shift = np.tile(np.arange(-slop, slop + 1), len(start))
-    window, start = np.repeat(window, 2 * slop + 1), np.repeat(start, 2 * slop + 1) + shift
-    exact = shift == 0
-    window, start, exact = window[start >= 0], start[start >= 0], exact[start >= 0]
-    for rank in range(1, terms.shape[1]):
+
+    def stands(window: np.ndarray, start: np.ndarray, rank: int, off: int) -> np.ndarray:
+        """Whether the word of that rank is at most ``off`` places off in the windows."""
         offset = rarest_first[window, rank]
         term = terms[window, offset]
         place = term * reach + start + offset
-        near = np.searchsorted(listed, np.maximum(place - slop, term * reach))
-        there = np.append(listed, np.iinfo(np.int64).max)[near]
-        open_end = term < 0
-        hit = open_end | (there <= place + slop)
-        if slop:
-            same = np.append(listed, -1)[np.searchsorted(listed, place)] == place
-            exact &= open_end | same
-        window, start, exact = window[hit], start[hit], exact[hit]
-    return windows[window], start, exact
+        near = np.searchsorted(listed, np.maximum(place - off, term * reach))
+        return (term < 0) | (np.append(listed, np.iinfo(np.int64).max)[near] <= place + off)
+
+    rarest = rarest_first[:, 0]
+    term = terms[np.arange(len(windows)), rarest]
+    last = np.cumsum((ends - heads)[term])
+    for i in range(0, int(last[-1]), PLACES_AT_ONCE):
+        numbers = np.arange(i, min(i + PLACES_AT_ONCE, int(last[-1])))
+        window = np.searchsorted(last, numbers, side="right")
+        start = positions[ends[term[window]] - last[window] + numbers] - rarest[window]
+        # The rarest term may itself stand off its place, by as much as any other.
+        for rank in range(1, terms.shape[1]):
+            hit = stands(window, start, rank, 2 * slop)
+            window, start = window[hit], start[hit]
+        shift = np.tile(np.arange(-slop, slop + 1), len(start))
+        window, start = np.repeat(window, 2 * slop + 1), np.repeat(start, 2 * slop + 1) + shift
+        exact = shift == 0
+        window, start, exact = window[start >= 0], start[start >= 0], exact[start >= 0]
+        for rank in range(1, terms.shape[1]) if slop else ():
+            hit = stands(window, start, rank, slop)
+            exact &= stands(window, start, rank, 0)
+            window, start, exact = window[hit], start[hit], exact[hit]
+        yield windows[window], start, exact
 
 
 def match_phrases(index: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -197,26 +221,27 @@ def match_phrases(index: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = sent.value
         for batch in batches:
-            for segment in batch.to_pylist():
-                yield _documents(segment, phrases, slop)
+            for row in range(batch.num_rows):
+                yield _documents(batch.slice(row, 1).to_pylist()[0], phrases, slop)
 
     return index.mapInArrow(search, "doc_id long, copy long, n_words long, n_hit long, "
                                     "items array<long>, near_items array<long>")
 
 
 def _documents(segment: dict, phrases: Phrases, slop: int) -> pa.RecordBatch:
-    found, start, exact = find_phrases(segment, phrases, slop)
     first = np.array(segment["first_position"])
-    doc = np.searchsorted(first, start, side="right") - 1
     # Words covered by any exact occurrence: +1 where one begins, -1 behind its end.
-    depth = np.zeros(first[-1] + WINDOW + slop + 1, np.int32)
-    np.add.at(depth, start[exact], 1)
-    np.add.at(depth, start[exact] + phrases.lengths(found[exact]), -1)
-    covered = np.concatenate([[0], np.cumsum(np.cumsum(depth) > 0)])
+    depth = np.zeros(first[-1] + WINDOW + slop + 1, np.int64)
     # Pairs of document and item as single numbers.
     n_items = max(len(phrases.items), 1)
-    pairs = doc * n_items + phrases.item(found)
-    exactly = np.unique(pairs[exact])
+    exactly = pairs = np.zeros(0, np.int64)
+    for found, start, exact in occurrences(segment, phrases, slop):
+        np.add.at(depth, start[exact], 1)
+        np.add.at(depth, start[exact] + phrases.lengths(found[exact]), -1)
+        doc = np.searchsorted(first, start, side="right") - 1
+        here = doc * n_items + phrases.item(found)
+        exactly, pairs = np.union1d(exactly, here[exact]), np.union1d(pairs, here)
+    covered = np.concatenate([[0], np.cumsum(np.cumsum(depth) > 0)])
     items = []
     for chosen in (exactly, np.setdiff1d(pairs, exactly)):
         ends = np.searchsorted(chosen, np.arange(len(first)) * n_items)

@@ -110,3 +110,34 @@ def test_many_windows_are_searched_in_parts(monkeypatch):
     monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 7)
     parts = decontamination.find_phrases(segment, phrases, 0)
     assert sorted(zip(*whole)) == sorted(zip(*parts)) and len(whole[0]) > 100
+
+
+def test_memory_does_not_follow_the_frequency_of_words():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from quayside.llm import decontamination
+
+    numbers = pa.array([1], pa.int64())
+    segment = decontamination._segment(
+        numbers, numbers, pa.array(["the " * 200_000]), 12).to_pylist()[0]
+    phrases = decontamination.Phrases([(1, "the " * 30)], 10)
+    tracemalloc.start()
+    found = decontamination._documents(segment, phrases, 2).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(r["n_hit"], r["items"]) for r in found] == [(200_000, [1])]
+    assert peak < 200 << 20
+
+
+def test_index_is_stored_in_small_row_groups(spark, documents, tmp_path):
+    import pyarrow.parquet as pq
+
+    from quayside.llm import decontamination
+
+    text = " ".join(f"w{i}" for i in range(700_000))
+    decontamination.build_index(documents(*[text] * 12).coalesce(1), str(tmp_path / "index"))
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    sizes = [m.row_group(i).total_byte_size for m in files for i in range(m.num_row_groups)]
+    assert sum(m.num_rows for m in files) == 12 and max(sizes) < 40 << 20
