@@ -5,8 +5,8 @@ are from that follows from counting values together: in every group of the forme
 those of the commonest value of the latter are exceptions.
 
 Setting the exceptions aside also leaves any part of the rows consistent, so a part never has more
-of them than the whole. Most combinations have so many in a twentieth of the rows already that they
-need not be counted in full.
+of them than the whole. Most combinations have so many in a twentieth of the rows already, and most
+others in a third, that they need not be counted in full.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 # At most one row in so many may be an exception.
 ROWS_PER_EXCEPTION = 100
 
-# The first look takes one row in so many.
+# The first look takes one row in so many, the second more of them.
 FIRST_LOOK = 20
+SECOND_LOOK = 3
 
 # Combinations of columns that one job counts.
 COUNTED_TOGETHER = 500
@@ -33,12 +34,12 @@ def _exceptions(hashes: DataFrame, tries: list[tuple[int, int, int]]) -> dict[tu
     found = {}
     for at in range(0, len(tries), COUNTED_TOGETHER):
         part = tries[at:at + COUNTED_TOGETHER]
-        listed = F.array(*[F.struct(*[F.lit(x).alias(name) for name, x in zip("iabc", (i, *columns))])
-                           for i, columns in enumerate(part)])
-        values = F.transform(listed, lambda t: F.struct(
-            t["i"].alias("i"), F.xxhash64(F.get("h", t["a"]), F.get("h", t["b"])).alias("key"),
-            F.get("h", t["c"]).alias("value")))
-        sums = (hashes.select(F.explode(values).alias("v")).groupBy("v.i", "v.key", "v.value").count()
+        listed = hashes.sparkSession.createDataFrame(
+            [(i, *columns) for i, columns in enumerate(part)], "i int, a int, b int, c int")
+        sums = (hashes.crossJoin(F.broadcast(listed.coalesce(1)))
+                .select("i", F.xxhash64(F.get("h", "a"), F.get("h", "b")).alias("key"),
+                        F.get("h", "c").alias("value"))
+                .groupBy("i", "key", "value").count()
                 .groupBy("i", "key").agg((F.sum("count") - F.max("count")).alias("n"))
                 .groupBy("i").agg(F.sum("n").alias("n")))
         found |= {part[r.i]: r.n for r in sums.collect()}
@@ -56,12 +57,14 @@ def column_dependencies(rows: DataFrame) -> DataFrame:
     hashes = rows.select(F.array(*[F.xxhash64(F.struct(c)) for c in names]).alias("h")).checkpoint()
     limit = hashes.count() // ROWS_PER_EXCEPTION
     # Rows are dealt by their content, so a rerun takes the same ones.
-    few = hashes.where(F.pmod(F.xxhash64("h"), F.lit(FIRST_LOOK)) == 0).checkpoint()
+    few, more = (hashes.where(F.pmod(F.xxhash64("h"), F.lit(n)) == 0).checkpoint()
+                 for n in (FIRST_LOOK, SECOND_LOOK))
 
     def determined(tries: list[tuple[int, int, int]]) -> dict[tuple[int, int, int], int]:
-        seen = _exceptions(few, tries)
-        counted = _exceptions(hashes, [t for t in tries if seen.get(t, 0) <= limit])
-        return {t: n for t, n in counted.items() if n <= limit}
+        for part in (few, more):
+            seen = _exceptions(part, tries)
+            tries = [t for t in tries if seen.get(t, 0) <= limit]
+        return {t: n for t, n in _exceptions(hashes, tries).items() if n <= limit}
 
     columns = range(len(names))
     single = determined([(a, a, c) for a in columns for c in columns if a != c])

@@ -50,6 +50,22 @@ def test_dependencies_match_a_plain_count(spark, monkeypatch, first_look):
     assert dependencies.column_dependencies(frame.limit(0)).collect() == []
 
 
+def test_few_combinations_are_counted_in_full(spark, monkeypatch):
+    counted, count = [], dependencies._exceptions
+
+    def noted(hashes, tries):
+        counted.append((hashes.count(), set(tries)))
+        return count(hashes, tries)
+
+    monkeypatch.setattr(dependencies, "_exceptions", noted)
+    # One row in twelve breaks the rule that a determines b.
+    frame = spark.range(6000).selectExpr("id % 10 a", "IF(id % 12 = 0, id, id % 10) b")
+    assert [tuple(r) for r in dependencies.column_dependencies(frame).collect()] == [
+        ("b", None, "a", 0)]
+    in_full = [tries for n, tries in counted if n == 6000]
+    assert (0, 0, 1) in counted[0][1] and (0, 0, 1) not in set().union(*in_full)
+
+
 def _every_cut(months, n_runs):
     """The best of all cuts into so many runs, found by trying each."""
     best = None
