@@ -306,14 +306,19 @@ def load_processed(spark: SparkSession, batches: dict[str, DataFrame], years: It
     ``location/violations``. One audit row per table and year goes to ``location/audit``.
     Returns the fact tables, read back.
     """
-    audit, stored = [], {}
+    audit, stored, years = [], {}, list(years)
     for table, rows in batches.items():
+        # All years are worked out once and stored apart, so that a batch reads its own rows only.
+        prepared = f"{location}/prepared/{table}/run={uuid.uuid4().hex[:12]}"
+        fit_text(rows.where(F.col("source_year").isin(years))).write.partitionBy(
+            "source_year").parquet(prepared)
+        rows = spark.read.schema(rows.schema).parquet(prepared)
         key, target = FACT_KEYS[table], fact_target(spark, table, f"{location}/facts")
         out_of_range = [(c, "out_of_range", ~F.col(c).between(INT32_MIN, INT32_MAX))
                         for c, kind in rows.dtypes if kind == "bigint"]
         for year in years:
             run = f"{location}/violations/{table}/year={year}/run={uuid.uuid4().hex[:12]}"
-            batch = fit_text(rows.where(F.col("source_year") == year).drop("source_year"))
+            batch = rows.where(F.col("source_year") == year).drop("source_year")
             batch.write.parquet(f"{run}/rows")
             batch = spark.read.parquet(f"{run}/rows")
             _store_violations(batch, _loaded_keys(target, key), key, out_of_range, run)
