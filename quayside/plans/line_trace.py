@@ -25,7 +25,7 @@ def line_fates(file_lines: DataFrame, warehouse: dict[str, DataFrame]) -> tuple[
     (``dataset``, ``source_year``, ``fate``, ``n_lines``) and the ids that only the ``lines`` or
     only the ``warehouse`` table of a ``dataset`` has (``id``, ``found_in``).
     """
-    files = discover_files(file_lines)
+    files = discover_files(file_lines).checkpoint()
     latest = latest_deliveries(files).select("path", F.lit(True).alias("latest"))
     data = (file_lines.where((F.col("line_no") > 1) & (F.col("line") != "")).groupBy("path").count()
             .join(files, "path").join(latest, "path", "left")
@@ -34,13 +34,15 @@ def line_fates(file_lines: DataFrame, warehouse: dict[str, DataFrame]) -> tuple[
     berthing_years = files.where("dataset = 'Atracacao'").select("source_year").distinct()
     counts, differences = [], []
     for dataset, (reader, key) in KEYS.items():
-        rows = reader(file_lines, files)[0].where(is_warehouse_id(key)).select(
-            "source_year", F.col(key).alias("id"))
-        used = rows.join(berthing_years, "source_year", "left_semi")
-        stored = used.groupBy("id").agg(F.max("source_year").alias("source_year")).checkpoint()
-        for part, name in ((rows, "valid"), (used, "used"), (stored, "stored")):
+        # The lines are parsed once; every count follows from the lines per id and file year.
+        valid = (reader(file_lines, files)[0].where(is_warehouse_id(key))
+                 .groupBy(F.col(key).alias("id"), "source_year").agg(F.count("*").alias("n")).checkpoint())
+        used = valid.join(berthing_years, "source_year", "left_semi")
+        stored = used.groupBy("id").agg(F.max("source_year").alias("source_year"),
+                                        F.lit(1).alias("n")).checkpoint()
+        for part, name in ((valid, "valid"), (used, "used"), (stored, "stored")):
             counts.append(part.groupBy(F.lit(dataset).alias("dataset"), "source_year").agg(
-                F.count("*").alias("n")).withColumn("name", F.lit(name)))
+                F.sum("n").alias("n")).withColumn("name", F.lit(name)))
         held = warehouse[dataset].select(F.col(key).cast("long").alias("id"))
         for one, other, place in ((stored, held, "lines"), (held, stored, "warehouse")):
             differences.append(one.join(other, "id", "left_anti").select(

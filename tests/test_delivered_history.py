@@ -16,6 +16,7 @@ from quayside.operators.berthings import parse_berthings
 from quayside.operators.column_types import infer_types, typed_value
 from quayside.plans.line_trace import line_fates
 from quayside.plans.versions import publish, published_versions, read_version
+from quayside.sources.deliveries import read_berthing_files
 
 
 def test_types_match_sql(spark, sf001):
@@ -103,6 +104,21 @@ def test_fates_of_lines(spark):
     assert [tuple(r) for r in differences.collect()] == [("Carga", 8, "warehouse")]
 
 
+def test_lines_are_parsed_once(spark, capsys):
+    frame = spark.createDataFrame(
+        [("a/x/2021Atracacao.txt", i, line, datetime(2024, 1, 1)) for i, line in enumerate(
+            ["IDAtracacao;CDTUP;UF", '1;"a;b";', "2;c", "x;;d"], 1)],
+        "path string, line_no long, line string, received_at timestamp")
+    rows = read_berthing_files(frame)[0].where(F.col("IDAtracacao").isNotNull()).select("IDAtracacao", "CDTUP", "UF")
+    assert_same_rows(rows.collect(), [(1, "a;b", None), (2, "c", None)])
+    rows.explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "from_csv" in line]
+    assert steps and all(line.count("from_csv") == 1 for line in steps)
+    calls, cargo = (spark.createDataFrame([], f"{key} int") for key in ("IDAtracacao", "IDCarga"))
+    line_fates(frame, {"Atracacao": calls, "Carga": cargo})[0].explain()
+    assert "from_csv" not in capsys.readouterr().out
+
+
 def test_all_delivered_lines_are_accounted_for(spark, sf001):
     found = publishing.trace_delivered_lines(spark, sf001).collect()
     total = duck(sf001).sql(r"""SELECT count(*) FROM file_lines WHERE line_no > 1 AND line <> ''
